@@ -23,10 +23,20 @@ def json_object(text: Column) -> Column:
     trailing token then breaks the array or adds a second element.
     """
     arr = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.try_variant_get(arr, "$[0]", "variant")
-    second = F.try_variant_get(arr, "$[1]", "variant")
-    is_object = F.coalesce(type_name(first).startswith("OBJECT"), F.lit(False))
-    return F.when(is_object & second.isNull(), first)
+    single = F.try_variant_get(arr, "$[1]", "variant").isNull()
+    first = F.try_variant_get(F.when(single, arr), "$[0]", "variant")
+    return F.when(F.coalesce(type_name(first).startswith("OBJECT"), F.lit(False)), first)
+
+
+def keep_where(df, flag: str):
+    """Rows of ``df`` whose boolean column ``flag`` is true.
+
+    A plain ``filter`` on a computed column is pushed below the projection
+    that computes it by substituting the expression, so every parse feeding
+    the flag would run again inside the scan filter. A generator is not
+    pushed through, so the projection is evaluated once per row.
+    """
+    return df.select(F.inline(F.when(F.col(flag), F.array(F.struct(*[F.col(c) for c in df.columns])))))
 
 
 def field(obj: Column, key: str) -> Column:
@@ -56,26 +66,28 @@ def _is_number(t: Column) -> Column:
     return t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | (t == F.lit("DOUBLE")) | (t == F.lit("FLOAT"))
 
 
-def whole_number(value: Column) -> Column:
-    """The number as bigint when it is a JSON number with no fraction, else null."""
-    t = type_name(value)
+def whole_number(value: Column, t: Column | None = None) -> Column:
+    """The number as bigint when it is a JSON number with no fraction, else null.
+    ``t`` is the value's type name when already computed."""
+    t = type_name(value) if t is None else t
     as_long = F.try_variant_get(value, "$", "bigint")
     as_double = F.try_variant_get(value, "$", "double")
     return F.when(_is_number(t) & (as_long.cast("double") == as_double), as_long)
 
 
-def lenient_integer(value: Column) -> Column:
+def lenient_integer(value: Column, t: Column | None = None) -> Column:
     """Integer in the payload schema's lax sense, as bigint, else null.
 
     Accepts a JSON integer, a number with zero fraction, true or false (1, 0)
-    and a string of ASCII digits with an optional sign.
+    and a string of ASCII digits with an optional sign. ``t`` is the value's
+    type name when already computed.
     """
-    t = type_name(value)
+    t = type_name(value) if t is None else t
     text = F.try_variant_get(value, "$", "string")
     return (
         F.when(t == F.lit("BOOLEAN"), F.try_variant_get(value, "$", "boolean").cast("bigint"))
         .when(t == F.lit("STRING"), _digits_to_long(text))
-        .otherwise(whole_number(value))
+        .otherwise(whole_number(value, t))
     )
 
 
@@ -102,12 +114,12 @@ def object_or_empty(text: Column) -> Column:
 TOKEN_KEYS = ["prompt_tokens", "completion_tokens", "total_tokens"]
 
 
-def usage_counts(usage_text: Column) -> list[Column]:
-    """prompt, completion and total token counts from usage JSON text.
+def usage_counts(usage_obj: Column) -> list[Column]:
+    """prompt, completion and total token counts from a parsed usage object
+    (see ``json_object``; parse once into a column and pass that column).
 
     Each is the top-level key's value when it is an integer (zero fraction
     allowed); anything else, and any key not named exactly, gives null.
     Provider-specific names such as ``input_tokens`` are not mapped.
     """
-    obj = json_object(usage_text)
-    return [whole_number(field(obj, key)).alias(key) for key in TOKEN_KEYS]
+    return [whole_number(field(usage_obj, key)).alias(key) for key in TOKEN_KEYS]
