@@ -25,6 +25,7 @@ DEFAULT_MAX_ROWS = 2_000_000
 
 BLOCK = "_block"
 HALO = "_halo"
+SPLIT = "_split"
 
 
 def split_hot_keys(df: DataFrame, key: str, order: str, lookback: int,
@@ -43,7 +44,7 @@ def split_hot_keys(df: DataFrame, key: str, order: str, lookback: int,
     tagged = df.join(F.broadcast(stats), on=key, how="left")
     span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / F.col("_pieces")
     block = F.coalesce(F.floor((F.col(order) - F.col("_lo")).cast("double") / span), F.lit(0)).cast("long")
-    tagged = tagged.withColumn(BLOCK, block)
+    tagged = tagged.withColumn(BLOCK, block).withColumn(SPLIT, F.col("_pieces").isNotNull())
     base = tagged.drop("_lo", "_hi", "_pieces").withColumn(HALO, F.lit(False))
     if lookback <= 0:
         return base
@@ -78,7 +79,7 @@ def key_window(key: str, order: str) -> Window:
 
 def own_rows(df: DataFrame) -> DataFrame:
     """Drop halo copies and the helper columns."""
-    return df.filter(~F.col(HALO)).drop(HALO, BLOCK)
+    return df.filter(~F.col(HALO)).drop(HALO, BLOCK, SPLIT)
 
 
 def last_n(arr: Column, n: int) -> Column:
@@ -102,5 +103,32 @@ def positions(df: DataFrame, key: str, order: str, max_rows: int = DEFAULT_MAX_R
     return (
         numbered.join(offsets, on=[key, BLOCK], how="inner")
         .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("int"))
-        .drop("_offset", "_rn", BLOCK, HALO)
+        .drop("_offset", "_rn", BLOCK, HALO, SPLIT)
+    )
+
+
+def last_before(blocked: DataFrame, key: str, order: str, values: dict[str, Column]) -> DataFrame:
+    """For each row, the last non-null value of each expression among the
+    earlier rows (by ``order``) of the same key, as columns named by
+    ``values``' keys.
+
+    ``blocked`` comes from ``split_hot_keys`` with no look-back. Each block
+    is scanned on its own; a split key's later blocks take a carry-in, the
+    last non-null value of the blocks before them, computed from one summary
+    row per block (bounded by rows / max_rows, so it is broadcast).
+    """
+    staged = blocked.select("*", *[e.alias(f"_e_{n}") for n, e in values.items()])
+    earlier = Window.partitionBy(key, BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = staged.select("*", *[F.last(f"_e_{n}", ignorenulls=True).over(earlier).alias(f"_l_{n}") for n in values])
+    summary = staged.filter(F.col(SPLIT)).groupBy(key, BLOCK).agg(
+        *[F.max_by(f"_e_{n}", F.when(F.col(f"_e_{n}").isNotNull(), F.col(order))).alias(f"_s_{n}") for n in values]
+    )
+    previous = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        key, BLOCK, *[F.last(f"_s_{n}", ignorenulls=True).over(previous).alias(f"_c_{n}") for n in values]
+    ).filter(F.col(BLOCK) > 0)
+    joined = local.join(F.broadcast(carry), on=[key, BLOCK], how="left")
+    return joined.select(
+        *blocked.columns,
+        *[F.coalesce(F.col(f"_l_{n}"), F.col(f"_c_{n}")).alias(n) for n in values],
     )
