@@ -78,3 +78,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def ship_by_value(module) -> None:
+    """Serialise ``module``'s functions by value into Python tasks.
+
+    Functions that run in Python workers (grouped-state and batch-map
+    functions) then work whether or not the package is installed on the
+    executors.
+    """
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
