@@ -247,3 +247,86 @@ def ingest_lag_by_hour(logs: DataFrame, late_seconds: int = 3600) -> DataFrame:
             F.count(F.when(F.col("_lag") > late_seconds, 1)).alias("late_logs"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over a view named inference_logs.
+DASHBOARD_TOTALS_SQL = """
+SELECT count(*) AS total_logs,
+       sum(CASE WHEN status = 'success' THEN 1 ELSE 0 END) AS successes,
+       sum(CASE WHEN status = 'error' THEN 1 ELSE 0 END) AS errors,
+       avg(latency_ms) AS avg_latency,
+       CAST(sum(coalesce(total_tokens, 0)) AS BIGINT) AS total_tokens
+FROM inference_logs
+"""
+
+PROVIDER_MIX_SQL = """
+SELECT provider, count(*) AS count, avg(latency_ms) AS avg_latency,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, provider ASC NULLS FIRST) AS INTEGER) AS rank
+FROM inference_logs
+GROUP BY provider
+"""
+
+HOURLY_THROUGHPUT_SQL = """
+SELECT strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS hour_bucket,
+       count(*) AS count, avg(latency_ms) AS avg_latency
+FROM inference_logs
+GROUP BY 1
+"""
+
+SUMMARY_CARDS_SQL = """
+SELECT count(*) AS logs,
+       coalesce(sum(CASE WHEN status = 'success' THEN 1 ELSE 0 END), 0) AS successes,
+       coalesce(sum(CASE WHEN status = 'error' THEN 1 ELSE 0 END), 0) AS errors,
+       CAST(coalesce(floor(avg(latency_ms) + 0.5), 0) AS BIGINT) AS mean_latency
+FROM inference_logs
+"""
+
+RECENT_LOGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id DESC) AS INTEGER) AS rank,
+       request_id, conversation_id, provider, model, status, latency_ms, created_at
+FROM inference_logs
+ORDER BY id DESC
+LIMIT 10
+"""
+
+ERROR_RATE_BY_HOUR_SQL = """
+SELECT strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS hour_bucket, provider,
+       count(*) AS calls,
+       count(*) FILTER (WHERE status = 'error') AS errors,
+       count(*) FILTER (WHERE status IS DISTINCT FROM 'success') AS non_success,
+       (count(*) FILTER (WHERE status = 'error'))::DOUBLE / count(*) AS error_rate
+FROM inference_logs
+GROUP BY 1, 2
+"""
+
+TOKEN_USAGE_BY_MODEL_DAY_SQL = """
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, provider, model,
+       count(*) AS calls,
+       CAST(sum(coalesce(prompt_tokens, 0)) AS BIGINT) AS prompt_tokens,
+       CAST(sum(coalesce(completion_tokens, 0)) AS BIGINT) AS completion_tokens,
+       CAST(sum(coalesce(total_tokens, 0)) AS BIGINT) AS total_tokens,
+       count(*) FILTER (WHERE total_tokens IS NULL) AS calls_without_usage
+FROM inference_logs
+GROUP BY 1, 2, 3
+"""
+
+TOP_CONVERSATIONS_BY_TOKENS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total_tokens DESC, conversation_id ASC NULLS FIRST) AS INTEGER) AS rank,
+       conversation_id, calls, total_tokens, errors
+FROM (
+  SELECT conversation_id, count(*) AS calls,
+         CAST(sum(coalesce(total_tokens, 0)) AS BIGINT) AS total_tokens,
+         count(*) FILTER (WHERE status = 'error') AS errors
+  FROM inference_logs GROUP BY conversation_id
+)
+ORDER BY rank
+LIMIT 20
+"""
+
+ERROR_BREAKDOWN_SQL = """
+SELECT provider, status, error_type, count(*) AS calls, avg(latency_ms) AS avg_latency,
+       max(created_at) AS last_created_at
+FROM inference_logs
+WHERE status IS DISTINCT FROM 'success'
+GROUP BY 1, 2, 3
+"""

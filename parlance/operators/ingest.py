@@ -228,3 +228,16 @@ def audit_reconciliation(logs: DataFrame, audit: DataFrame) -> DataFrame:
         F.coalesce(F.col("audit_rows"), F.lit(0)).cast("long").alias("audit_rows"),
     )
     return joined.filter((F.col("in_logs") & (F.col("audit_rows") != 1)) | (~F.col("in_logs") & (F.col("audit_rows") > 0)))
+
+
+# Reference SQL (DuckDB) over views named inference_logs and ingest_events.
+AUDIT_RECONCILIATION_SQL = """
+WITH l AS (SELECT DISTINCT request_id, true AS present FROM inference_logs),
+     a AS (SELECT request_id, count(*) AS audit_rows FROM ingest_events GROUP BY request_id)
+SELECT coalesce(l.request_id, a.request_id) AS request_id,
+       coalesce(l.present, false) AS in_logs,
+       coalesce(a.audit_rows, 0) AS audit_rows
+FROM l FULL OUTER JOIN a ON l.request_id IS NOT DISTINCT FROM a.request_id
+WHERE (coalesce(l.present, false) AND coalesce(a.audit_rows, 0) <> 1)
+   OR (NOT coalesce(l.present, false) AND coalesce(a.audit_rows, 0) > 0)
+"""

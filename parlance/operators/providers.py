@@ -61,20 +61,32 @@ def anthropic_body(model: Column, context: Column) -> Column:
     ), {"ignoreNullFields": "false"})
 
 
+def inference_contexts(messages: DataFrame, threads: DataFrame, n: int = 8,
+                       max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Per user turn: ``id``, ``conversation_id``, the thread's stored
+    ``provider`` and ``model``, its ``route`` ('not_found' when the
+    conversation does not exist) and the model ``context``."""
+    ctx = context_windows(messages, n, max_rows=max_rows)
+    t = threads.select(F.col("id").alias("conversation_id"), "provider", "model",
+                       route(F.col("provider")).alias("_route"))
+    joined = ctx.join(t, on="conversation_id", how="left")
+    return joined.select(
+        "id", "conversation_id", "provider", "model",
+        F.coalesce(F.col("_route"), F.lit(NOT_FOUND)).alias("route"), "context",
+    )
+
+
 def prepare_provider_requests(messages: DataFrame, threads: DataFrame, n: int = 8,
                               max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Per user turn: its route ('not_found' without a thread) and the
     request body for openai or anthropic (null for mock and not_found)."""
-    ctx = context_windows(messages, n, max_rows=max_rows)
-    t = threads.select(F.col("id").alias("conversation_id"), F.col("model").alias("_model"),
-                       route(F.col("provider")).alias("_route"))
-    joined = ctx.join(t, on="conversation_id", how="left")
-    r = F.coalesce(F.col("_route"), F.lit(NOT_FOUND))
+    ctx = inference_contexts(messages, threads, n, max_rows)
+    r = F.col("route")
     body = (
-        F.when(r == "openai", openai_body(F.col("_model"), F.col("context")))
-        .when(r == "anthropic", anthropic_body(F.col("_model"), F.col("context")))
+        F.when(r == "openai", openai_body(F.col("model"), F.col("context")))
+        .when(r == "anthropic", anthropic_body(F.col("model"), F.col("context")))
     )
-    return joined.select("id", "conversation_id", r.alias("route"), body.alias("body"))
+    return ctx.select("id", "conversation_id", "route", body.alias("body"))
 
 
 def requests_for(prepared: DataFrame, provider_route: str) -> DataFrame:

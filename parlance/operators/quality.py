@@ -88,3 +88,30 @@ def telemetry_loss_report(calls: DataFrame, logs: DataFrame) -> DataFrame:
         .withColumn("lost", F.col("calls") - F.col("delivered"))
         .select("day", "provider", "calls", "delivered", "lost")
     )
+
+
+# Reference SQL (DuckDB) over views named as the tables.
+ORPHAN_RECORDS_SQL = """
+SELECT 'chat_messages' AS table_name, conversation_id, count(*) AS rows FROM chat_messages
+WHERE conversation_id IS NULL OR conversation_id NOT IN (SELECT id FROM chat_threads WHERE id IS NOT NULL)
+GROUP BY conversation_id
+UNION ALL
+SELECT 'inference_logs', conversation_id, count(*) FROM inference_logs
+WHERE conversation_id IS NULL OR conversation_id NOT IN (SELECT id FROM chat_threads WHERE id IS NOT NULL)
+GROUP BY conversation_id
+UNION ALL
+SELECT 'model_calls', conversation_id, count(*) FROM model_calls
+WHERE conversation_id IS NULL OR conversation_id NOT IN (SELECT id FROM chat_threads WHERE id IS NOT NULL)
+GROUP BY conversation_id
+"""
+
+TELEMETRY_LOSS_REPORT_SQL = """
+SELECT CAST(c.started_at AT TIME ZONE 'UTC' AS DATE) AS day, c.provider,
+       count(*) AS calls,
+       count(*) FILTER (WHERE d.request_id IS NOT NULL) AS delivered,
+       count(*) FILTER (WHERE d.request_id IS NULL) AS lost
+FROM model_calls c
+LEFT JOIN (SELECT DISTINCT request_id FROM inference_logs WHERE request_id IS NOT NULL) d
+  ON c.request_id = d.request_id
+GROUP BY 1, 2
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlance.operators.windows import DEFAULT_MAX_ROWS, positions
+from parlance.operators.windows import DEFAULT_MAX_ROWS, global_rank
 
 
 def get_conversation(threads: DataFrame, conversation_id: str) -> DataFrame:
@@ -15,23 +15,6 @@ def get_conversation(threads: DataFrame, conversation_id: str) -> DataFrame:
 
 def list_conversations(threads: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """All conversations, cancelled included, with ``rank`` 1 for the latest
-    ``updated_at`` (ties by id).
-
-    The rank is global, so it is numbered in blocks of update time: rows are
-    cut into about ``rows / max_rows`` time ranges, each numbered on its own
-    and offset by the row counts of the later ranges.
-    """
-    keyed = threads.withColumn("_all", F.lit(0)).withColumn(
-        "_order", -F.coalesce(F.unix_micros("updated_at"), F.lit(-(2 ** 62)))
-    )
-    ranked = positions(keyed, "_all", "_order", max_rows, name="_pos_by_time")
-    # Ties in time are ordered by id inside a block; re-number within equal
-    # times to respect that.
-    from pyspark.sql import Window
-
-    tie = Window.partitionBy("_all", "_order").orderBy("id")
-    first_of_time = Window.partitionBy("_all", "_order")
-    return ranked.withColumn(
-        "rank",
-        (F.min("_pos_by_time").over(first_of_time) + F.row_number().over(tie) - F.lit(1)).cast("int"),
-    ).drop("_all", "_order", "_pos_by_time")
+    ``updated_at`` (ties by id), numbered without a single-task sort."""
+    newest_first = -F.coalesce(F.unix_micros("updated_at"), F.lit(-(2 ** 62)))
+    return global_rank(threads, newest_first, ["id"], max_rows)

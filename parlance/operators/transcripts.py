@@ -275,3 +275,27 @@ def attach_conversation(messages: DataFrame, threads: DataFrame) -> DataFrame:
     return users.join(t, on=KEY, how="left").select(
         ORDER, KEY, F.coalesce(F.col("found"), F.lit(False)).alias("found"), "provider", "model", "status"
     )
+
+
+# Reference SQL (DuckDB) over views named chat_messages and chat_threads.
+ATTACH_CONVERSATION_SQL = """
+SELECT m.id, m.conversation_id, t.id IS NOT NULL AS found, t.provider, t.model, t.status
+FROM chat_messages m LEFT JOIN chat_threads t ON m.conversation_id = t.id
+WHERE m.role = 'user'
+"""
+
+UNANSWERED_USER_TURNS_SQL = """
+SELECT id, conversation_id, created_at, next_role FROM (
+  SELECT id, conversation_id, role, created_at,
+         lead(role) OVER (PARTITION BY conversation_id ORDER BY id) AS next_role
+  FROM chat_messages)
+WHERE role = 'user' AND (next_role IS NULL OR next_role <> 'assistant')
+"""
+
+RECENT_MESSAGES_SQL = """
+SELECT conversation_id, id, role, content,
+       CAST(row_number() OVER (PARTITION BY conversation_id ORDER BY id) AS INTEGER) AS position
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY conversation_id ORDER BY id DESC) AS rn FROM chat_messages)
+WHERE rn <= 8
+"""

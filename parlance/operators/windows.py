@@ -132,3 +132,22 @@ def last_before(blocked: DataFrame, key: str, order: str, values: dict[str, Colu
         *blocked.columns,
         *[F.coalesce(F.col(f"_l_{n}"), F.col(f"_c_{n}")).alias(n) for n in values],
     )
+
+
+def global_rank(df: DataFrame, order: Column, ties: list[str], max_rows: int = DEFAULT_MAX_ROWS,
+                name: str = "rank") -> DataFrame:
+    """Add ``name``: 1 for the smallest ``order`` (a numeric column
+    expression), ties broken by ``ties`` ascending, rising by one.
+
+    Rows are numbered in ranges of ``order`` of about ``max_rows`` rows each,
+    offset by the counts of the earlier ranges, so no task holds the whole
+    table. Rows sharing an ``order`` value are then renumbered by ``ties``
+    inside their run.
+    """
+    keyed = df.withColumn("_all", F.lit(0)).withColumn("_order", order)
+    ranked = positions(keyed, "_all", "_order", max_rows, name="_pos")
+    same = Window.partitionBy("_all", "_order")
+    return ranked.withColumn(
+        name,
+        (F.min("_pos").over(same) + F.row_number().over(same.orderBy(*ties)) - F.lit(1)).cast("int"),
+    ).drop("_all", "_order", "_pos")
