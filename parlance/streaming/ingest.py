@@ -115,4 +115,5 @@ def stored_output(spark: SparkSession, out: str, name: str = "logs") -> DataFram
     folder = os.path.join(out, name)
     if not _path_exists(spark, folder):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder)
+    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
+    return spark.read.schema(schema).parquet(folder).select(*columns)
