@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 
 from parlance.operators.transcripts import CONTEXT_MESSAGES, SYSTEM_PROMPT, summary_text, with_system_prompt
 from parlance.operators.windows import (
+    BLOCK,
     DEFAULT_MAX_ROWS,
+    HALO,
+    SPLIT,
+    hot_keys,
     key_window,
     last_before,
     own_rows,
@@ -47,6 +51,10 @@ def _kind(k: str) -> Column:
 
 
 def fold_events(events: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    return _fold(events, max_rows)[0]
+
+
+def _fold(events: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """Each distinct event with the state in force just before it.
 
     Adds ``created_before`` (a create with a smaller seq exists),
@@ -57,11 +65,12 @@ def fold_events(events: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFram
     messages: 'invalid', 'not_found', 'cancelled' or 'accepted'.
     """
     e = distinct_events(events)
-    blocked = split_hot_keys(e, KEY, ORDER, 0, max_rows)
+    hot = hot_keys(e, KEY, ORDER, max_rows)
+    blocked = split_hot_keys(e, KEY, ORDER, 0, max_rows, hot=hot)
     step1 = last_before(blocked, KEY, ORDER, {
         "_created": F.when(_kind("create"), F.lit(True)),
         "last_switch_kind": F.when(F.col("kind").isin("create", "cancel", "resume"), F.col("kind")),
-    })
+    }, split=hot is not None)
     created = F.coalesce(F.col("_created"), F.lit(False))
     step1 = step1.withColumn("created_before", created).withColumn("first_create", _kind("create") & ~created)
     applied_switch = (
@@ -69,14 +78,15 @@ def fold_events(events: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFram
         .when(F.col("created_before") & _kind("cancel"), F.lit(CANCELLED))
         .when(F.col("created_before") & _kind("resume"), F.lit(ACTIVE))
     )
-    step2 = last_before(step1, KEY, ORDER, {"status_before": applied_switch})
+    step2 = last_before(step1, KEY, ORDER, {"status_before": applied_switch}, split=hot is not None)
     outcome = (
         F.when(F.col("content").isNull(), F.lit(INVALID))
         .when(~F.col("created_before"), F.lit(NOT_FOUND))
         .when(F.col("last_switch_kind") == F.lit("cancel"), F.lit(CANCELLED))
         .otherwise(F.lit(ACCEPTED))
     )
-    return step2.withColumn("outcome", F.when(_kind("message"), outcome)).drop("_created")
+    folded = step2.withColumn("outcome", F.when(_kind("message"), outcome)).drop("_created", BLOCK, HALO, SPLIT)
+    return folded, hot
 
 
 def gate_messages(events: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
@@ -97,6 +107,16 @@ def create_conversations(events: DataFrame) -> DataFrame:
     """New active conversations from each id's first create event."""
     creates = distinct_events(events).filter(_kind("create"))
     first = creates.groupBy(KEY).agg(F.min(F.struct(ORDER, "ts", "title", "provider", "model")).alias("c"))
+    return _new_thread(first)
+
+
+def _created_from_fold(folded: DataFrame) -> DataFrame:
+    """The creating event of each conversation, already marked by the fold."""
+    first = folded.filter(F.col("first_create")).select(KEY, F.struct(ORDER, "ts", "title", "provider", "model").alias("c"))
+    return _new_thread(first)
+
+
+def _new_thread(first: DataFrame) -> DataFrame:
     return first.select(
         F.col(KEY).alias("id"),
         F.when(F.col("c.title").isNull() | (F.col("c.title") == F.lit("")), F.lit(DEFAULT_TITLE)).otherwise(F.col("c.title")).alias("title"),
@@ -155,13 +175,15 @@ def stored_turns(folded: DataFrame, threads: DataFrame) -> DataFrame:
 
 def messages_from_events(events: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     folded = fold_events(events, max_rows)
-    return stored_turns(folded, create_conversations(events)).drop("_ts")
+    return stored_turns(folded, _created_from_fold(folded)).drop("_ts")
 
 
-def _reply_summaries(turns: DataFrame, n: int, max_rows: int) -> DataFrame:
+def _reply_summaries(turns: DataFrame, n: int, max_rows: int, hot) -> DataFrame:
     """Summary after each reply from the ``n`` stored turns before it."""
     t = turns.select(F.col(ORDER).alias("_o"), KEY, "role", "content")
-    blocked = split_hot_keys(t, KEY, "_o", n, max_rows)
+    if hot is not None and hot is not True:
+        hot = hot.withColumnRenamed(ORDER, "_o")
+    blocked = split_hot_keys(t, KEY, "_o", n, max_rows, hot=hot)
     frame = key_window(KEY, "_o").rowsBetween(-n, 0)
     with_turns = blocked.withColumn("_turns", F.collect_list(F.struct("role", "content")).over(frame))
     return (
@@ -172,13 +194,13 @@ def _reply_summaries(turns: DataFrame, n: int, max_rows: int) -> DataFrame:
 
 def conversation_snapshot(events: DataFrame, n: int = CONTEXT_MESSAGES, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """The current conversations table folded from the whole event log."""
-    folded = fold_events(events, max_rows)
-    created = create_conversations(events)
-    return _fold_into(created, folded, stored_turns(folded, created), n, max_rows)
+    folded, hot = _fold(events, max_rows)
+    created = _created_from_fold(folded)
+    return _fold_into(created, folded, stored_turns(folded, created), n, max_rows, hot=hot)
 
 
 def _fold_into(threads: DataFrame, folded: DataFrame, turns: DataFrame, n: int, max_rows: int,
-               prior_turns: DataFrame | None = None) -> DataFrame:
+               prior_turns: DataFrame | None = None, hot=True) -> DataFrame:
     """Apply the folded events to ``threads`` (one row per conversation)."""
     applies = F.col("created_before") & (
         F.col("kind").isin("cancel", "resume", "reply") | _accepted_in_snapshot()
@@ -193,7 +215,7 @@ def _fold_into(threads: DataFrame, folded: DataFrame, turns: DataFrame, n: int,
     if prior_turns is not None:
         summary_turns = prior_turns.unionByName(summary_turns)
     replies = turns.filter(F.col("role") == "assistant").select(ORDER)
-    summaries = _reply_summaries(summary_turns, n, max_rows).join(replies, on=ORDER, how="left_semi")
+    summaries = _reply_summaries(summary_turns, n, max_rows, hot).join(replies, on=ORDER, how="left_semi")
     last_summary = summaries.groupBy(KEY).agg(F.max_by("summary", ORDER).alias("_summary"))
     out = threads.join(changes.withColumnRenamed(KEY, "id"), on="id", how="left").join(
         last_summary.withColumnRenamed(KEY, "id"), on="id", how="left"
@@ -243,11 +265,12 @@ def _fold_with_start(evts: DataFrame, max_rows: int) -> DataFrame:
     """``fold_events`` for conversations that may already exist: stored ones
     (``_known``) begin created, with their stored status."""
     known = F.coalesce(F.col("_known"), F.lit(False))
-    blocked = split_hot_keys(evts, KEY, ORDER, 0, max_rows)
+    hot = hot_keys(evts, KEY, ORDER, max_rows)
+    blocked = split_hot_keys(evts, KEY, ORDER, 0, max_rows, hot=hot)
     step1 = last_before(blocked, KEY, ORDER, {
         "_created": F.when(_kind("create"), F.lit(True)),
         "last_switch_kind": F.when(F.col("kind").isin("create", "cancel", "resume"), F.col("kind")),
-    })
+    }, split=hot is not None)
     created = known | F.coalesce(F.col("_created"), F.lit(False))
     step1 = step1.withColumn("created_before", created).withColumn("first_create", _kind("create") & ~created)
     applied_switch = (
@@ -255,10 +278,10 @@ def _fold_with_start(evts: DataFrame, max_rows: int) -> DataFrame:
         .when(F.col("created_before") & _kind("cancel"), F.lit(CANCELLED))
         .when(F.col("created_before") & _kind("resume"), F.lit(ACTIVE))
     )
-    step2 = last_before(step1, KEY, ORDER, {"_switch_before": applied_switch})
+    step2 = last_before(step1, KEY, ORDER, {"_switch_before": applied_switch}, split=hot is not None)
     return step2.withColumn(
         "status_before", F.coalesce(F.col("_switch_before"), F.col("_stored_status"))
-    ).drop("_created", "_switch_before", "_known", "_stored_status")
+    ).drop("_created", "_switch_before", "_known", "_stored_status", BLOCK, HALO, SPLIT)
 
 
 def stream_context(turns: DataFrame, n: int = CONTEXT_MESSAGES, system_prompt: str = SYSTEM_PROMPT) -> Column:

@@ -28,11 +28,13 @@ HALO = "_halo"
 SPLIT = "_split"
 
 
-def split_hot_keys(df: DataFrame, key: str, order: str, lookback: int,
-                   max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``df`` plus ``_block`` and ``_halo`` columns, with halo rows added.
+def hot_keys(df: DataFrame, key: str, order: str, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame | None:
+    """Keys with more than ``max_rows`` rows, with their ``order`` range and
+    number of blocks; None when no key is that large.
 
-    ``order`` must be a numeric column that is unique within a key.
+    Deciding this once, when the plan is built, keeps the plan of ordinary
+    data free of the splitting steps. The table has at most
+    ``rows / max_rows`` rows, which bounds the broadcast that uses it.
     """
     stats = (
         df.groupBy(key)
@@ -40,7 +42,22 @@ def split_hot_keys(df: DataFrame, key: str, order: str, lookback: int,
         .filter(F.col("_n") > F.lit(max_rows))
         .select(key, "_lo", "_hi", F.ceil(F.col("_n") / F.lit(max_rows)).alias("_pieces"))
     )
-    # At most rows / max_rows keys qualify, so the broadcast side is bounded.
+    return None if stats.isEmpty() else stats
+
+
+def split_hot_keys(df: DataFrame, key: str, order: str, lookback: int,
+                   max_rows: int = DEFAULT_MAX_ROWS, hot: DataFrame | None | bool = True) -> DataFrame:
+    """``df`` plus ``_block``, ``_halo`` and ``_split`` columns, with halo rows added.
+
+    ``order`` must be numeric and unique within a key. ``hot`` is the result
+    of ``hot_keys`` when already known (None: no hot keys); by default it is
+    computed here.
+    """
+    if hot is True:
+        hot = hot_keys(df, key, order, max_rows)
+    if hot is None:
+        return df.withColumn(BLOCK, F.lit(0).cast("long")).withColumn(HALO, F.lit(False)).withColumn(SPLIT, F.lit(False))
+    stats = hot
     tagged = df.join(F.broadcast(stats), on=key, how="left")
     span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / F.col("_pieces")
     block = F.coalesce(F.floor((F.col(order) - F.col("_lo")).cast("double") / span), F.lit(0)).cast("long")
@@ -49,10 +66,10 @@ def split_hot_keys(df: DataFrame, key: str, order: str, lookback: int,
     if lookback <= 0:
         return base
 
-    hot = tagged.filter(F.col("_pieces").isNotNull()).drop("_lo", "_hi", "_pieces")
+    hot_rows = tagged.filter(F.col("_pieces").isNotNull()).drop("_lo", "_hi", "_pieces")
     in_block = Window.partitionBy(key, BLOCK).orderBy(F.col(order).desc())
-    tails = hot.withColumn("_from_end", F.row_number().over(in_block)).filter(F.col("_from_end") <= lookback)
-    counts = hot.groupBy(key, BLOCK).agg(F.count(F.lit(1)).alias("_rows"))
+    tails = hot_rows.withColumn("_from_end", F.row_number().over(in_block)).filter(F.col("_from_end") <= lookback)
+    counts = hot_rows.groupBy(key, BLOCK).agg(F.count(F.lit(1)).alias("_rows"))
     following = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(1, lookback)
     nxt = counts.withColumn(
         "_next", F.collect_list(F.struct(F.col(BLOCK).alias("b"), F.col("_rows").alias("n"))).over(following)
@@ -107,12 +124,13 @@ def positions(df: DataFrame, key: str, order: str, max_rows: int = DEFAULT_MAX_R
     )
 
 
-def last_before(blocked: DataFrame, key: str, order: str, values: dict[str, Column]) -> DataFrame:
+def last_before(blocked: DataFrame, key: str, order: str, values: dict[str, Column], split: bool = True) -> DataFrame:
     """For each row, the last non-null value of each expression among the
     earlier rows (by ``order``) of the same key, as columns named by
     ``values``' keys.
 
-    ``blocked`` comes from ``split_hot_keys`` with no look-back. Each block
+    ``blocked`` comes from ``split_hot_keys`` with no look-back; ``split``
+    is False when no key was split, which skips the carry. Each block
     is scanned on its own; a split key's later blocks take a carry-in, the
     last non-null value of the blocks before them, computed from one summary
     row per block (bounded by rows / max_rows, so it is broadcast).
@@ -120,6 +138,8 @@ def last_before(blocked: DataFrame, key: str, order: str, values: dict[str, Colu
     staged = blocked.select("*", *[e.alias(f"_e_{n}") for n, e in values.items()])
     earlier = Window.partitionBy(key, BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = staged.select("*", *[F.last(f"_e_{n}", ignorenulls=True).over(earlier).alias(f"_l_{n}") for n in values])
+    if not split:
+        return local.select(*blocked.columns, *[F.col(f"_l_{n}").alias(n) for n in values])
     summary = staged.filter(F.col(SPLIT)).groupBy(key, BLOCK).agg(
         *[F.max_by(f"_e_{n}", F.when(F.col(f"_e_{n}").isNotNull(), F.col(order))).alias(f"_s_{n}") for n in values]
     )
