@@ -240,13 +240,7 @@ def apply_conversation_events(threads: DataFrame, messages: DataFrame, events: D
     most ``n`` turns, so only each conversation's last ``n`` stored turns are
     carried in.
     """
-    stored = threads.select(F.col("id").alias(KEY), F.lit(True).alias("_known"), F.col("status").alias("_stored_status"))
-    evts = distinct_events(events).join(stored, on=KEY, how="left")
-    created_new = create_conversations(evts.filter(F.col("_known").isNull()).drop("_known", "_stored_status"))
-    base = threads.select(*THREAD_COLUMNS).unionByName(created_new)
-
-    folded = _fold_with_start(evts, max_rows)
-    turns = stored_turns(folded, base)
+    base, folded, hot, turns = _events_on_store(threads, events, max_rows)
     min_seq = distinct_events(events).agg(F.coalesce(F.min(ORDER), F.lit(0)).alias("_m"))
     newest = Window.partitionBy(KEY).orderBy(F.col("id").desc())
     prior = (
@@ -258,7 +252,24 @@ def apply_conversation_events(threads: DataFrame, messages: DataFrame, events: D
         # Order stored turns below every event, keeping their id order.
         .select((F.col("_m") - F.col("_rn")).alias(ORDER), KEY, "role", "content")
     )
-    return _fold_into(base, folded, turns, n, max_rows, prior_turns=prior)
+    return _fold_into(base, folded, turns, n, max_rows, prior_turns=prior, hot=hot)
+
+
+def _events_on_store(threads: DataFrame, events: DataFrame, max_rows: int):
+    """(threads plus created ones, folded events, hot keys, stored turns) for
+    events applied on top of stored conversations."""
+    stored = threads.select(F.col("id").alias(KEY), F.lit(True).alias("_known"), F.col("status").alias("_stored_status"))
+    evts = distinct_events(events).join(stored, on=KEY, how="left")
+    created_new = create_conversations(evts.filter(F.col("_known").isNull()).drop("_known", "_stored_status"))
+    base = threads.select(*THREAD_COLUMNS).unionByName(created_new)
+    folded, hot = _fold_with_start(evts, max_rows)
+    return base, folded, hot, stored_turns(folded, base)
+
+
+def event_turns(threads: DataFrame, events: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Turns the events store for stored or newly created conversations
+    (``id`` = the event's seq)."""
+    return _events_on_store(threads, events, max_rows)[3].drop("_ts")
 
 
 def _fold_with_start(evts: DataFrame, max_rows: int) -> DataFrame:
@@ -279,9 +290,10 @@ def _fold_with_start(evts: DataFrame, max_rows: int) -> DataFrame:
         .when(F.col("created_before") & _kind("resume"), F.lit(ACTIVE))
     )
     step2 = last_before(step1, KEY, ORDER, {"_switch_before": applied_switch}, split=hot is not None)
-    return step2.withColumn(
+    folded = step2.withColumn(
         "status_before", F.coalesce(F.col("_switch_before"), F.col("_stored_status"))
     ).drop("_created", "_switch_before", "_known", "_stored_status", BLOCK, HALO, SPLIT)
+    return folded, hot
 
 
 def stream_context(turns: DataFrame, n: int = CONTEXT_MESSAGES, system_prompt: str = SYSTEM_PROMPT) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlance.functions import jsonval as J
+from parlance.operators.parallel import spread
 
 REQUIRED_TEXT = ["request_id", "conversation_id", "session_id", "provider", "model", "status", "started_at", "finished_at"]
 OPTIONAL_INT = ["prompt_tokens", "completion_tokens", "total_tokens"]
@@ -39,7 +40,7 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
     The body is parsed once and each field extracted once, in separate
     projections, so the type checks read columns instead of re-parsing.
     """
-    objs = raw.select("arrival_seq", "arrived_at", "body", J.json_object(F.col("body")).alias("_obj"))
+    objs = spread(raw).select("arrival_seq", "arrived_at", "body", J.json_object(F.col("body")).alias("_obj"))
     fields = objs.select(
         "arrival_seq", "arrived_at", "body", "_obj",
         *[J.field(F.col("_obj"), name).alias(f"_v_{name}") for name in PAYLOAD_FIELDS],

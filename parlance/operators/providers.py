@@ -94,7 +94,8 @@ def requests_for(prepared: DataFrame, provider_route: str) -> DataFrame:
 
 
 def _dedup_archive(responses: DataFrame) -> DataFrame:
-    """Archived copies repeat a request_id with identical rows; keep one."""
+    """Archived copies repeat a request_id with identical rows; keep one.
+    The dedup shuffle also spreads the parsing that follows over all tasks."""
     return responses.dropDuplicates(["request_id"])
 
 

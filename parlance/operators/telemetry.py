@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from parlance.functions import jsonval as J
 from parlance.functions.redaction import RULE_NAMES, matches_rule, preview, redact, redaction_stages
 from parlance.functions.text import iso_utc
+from parlance.operators.parallel import spread
 
 PREVIEW_CHARS = 180
 
@@ -43,6 +44,7 @@ def _raw_payload(status: Column, usage: Column) -> Column:
 def _payload(calls: DataFrame, success: bool, n: int) -> DataFrame:
     """Payload columns for successful (``success``) or failed calls;
     ``raw_payload`` is kept as a struct holding the usage variant."""
+    calls = spread(calls)
     if success:
         calls = calls.withColumn("_usage_obj", J.json_object(F.col("usage")))
         usage = F.coalesce(F.col("_usage_obj"), F.parse_json(F.lit("{}")))
@@ -105,7 +107,7 @@ def extract_usage(calls: DataFrame) -> DataFrame:
 
 def redact_pii(calls: DataFrame) -> DataFrame:
     """Input, output and error texts fully redacted; null stays null."""
-    return calls.select(
+    return spread(calls).select(
         "request_id",
         *[redact(F.col(c)).alias(c) for c in ("input_text", "output_text", "error_message")],
     )
@@ -113,7 +115,7 @@ def redact_pii(calls: DataFrame) -> DataFrame:
 
 def redacted_previews(calls: DataFrame, n: int = PREVIEW_CHARS) -> DataFrame:
     """The first ``n`` code points of the redacted input and output texts."""
-    return calls.select(
+    return spread(calls).select(
         "request_id",
         preview(F.col("input_text"), n).alias("input_preview"),
         preview(F.col("output_text"), n).alias("output_preview"),
@@ -127,7 +129,7 @@ def redact_documents(documents: DataFrame) -> DataFrame:
     count = F.lit(0).cast("long")
     for _, _, c in stages:
         count = count + F.coalesce(c, F.lit(0)).cast("long")
-    return documents.select("doc_id", redact(F.col("text")).alias("text_redacted"), count.alias("redactions"))
+    return spread(documents).select("doc_id", redact(F.col("text")).alias("text_redacted"), count.alias("redactions"))
 
 
 def pii_exposure_audit(logs: DataFrame) -> DataFrame:
@@ -139,6 +141,6 @@ def pii_exposure_audit(logs: DataFrame) -> DataFrame:
         for c in columns
         for rule in RULE_NAMES
     ]
-    wide = logs.agg(*aggs)
+    wide = spread(logs).agg(*aggs)
     pairs = ", ".join(f"'{c}', '{rule}', `{c}|{rule}`" for c in columns for rule in RULE_NAMES)
     return wide.selectExpr(f"stack({len(columns) * len(RULE_NAMES)}, {pairs}) AS (column_name, rule, rows_matched)")

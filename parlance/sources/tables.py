@@ -79,7 +79,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    # Partitioned tables add their partition columns; keep the declared ones.
+    return spark.read.schema(schema).parquet(path).select(*column_names(name))
+
+
+def column_names(name: str) -> list[str]:
+    """Declared column names of table ``name``, in order."""
+    return [part.strip().split(" ")[0] for part in SCHEMAS[name].split(",")]
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
