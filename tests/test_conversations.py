@@ -110,3 +110,20 @@ def test_apply_events_to_stored_conversation(spark):
     assert row["title"] == "T" and row["status"] == "cancelled" and row["updated_at"] == _t(3)
     assert row["summary"] == "User topics: ['earlier'] | Assistant replies: ['answer']"
     assert row["last_message_at"] is None
+
+
+def test_second_create_after_cancel(spark):
+    events = spark.createDataFrame([
+        (1, "c", "create", _t(1), "first", None, None, None),
+        (2, "c", "cancel", _t(2), None, None, None, None),
+        (3, "c", "create", _t(3), "second", None, None, None),
+        (4, "c", "message", _t(4), None, None, None, "hello"),
+    ], SCHEMA)
+    # The gate treats the latest create as re-opening the conversation ...
+    assert {r["seq"]: r["outcome"] for r in C.gate_messages(events).collect()} == {4: "accepted"}
+    # ... while the snapshot ignores creates after the first, so it stays cancelled.
+    (snap,) = C.conversation_snapshot(events).collect()
+    assert snap["title"] == "first" and snap["status"] == "cancelled" and snap["last_message_at"] is None
+    assert C.messages_from_events(events).count() == 0
+    (status,) = C.conversation_status(events).collect()
+    assert status["status"] == "cancelled" and status["changes"] == 1
