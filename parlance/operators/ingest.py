@@ -219,12 +219,24 @@ def payload_resend_conflicts(parsed: DataFrame) -> DataFrame:
 
 def audit_reconciliation(logs: DataFrame, audit: DataFrame) -> DataFrame:
     """Request ids stored without exactly one audit row, or audited without
-    a stored log. Both sides are reduced to one row per id before the join,
-    and a null id is one value."""
-    stored = logs.groupBy(F.col("request_id").alias("_log_id")).agg(F.lit(True).alias("in_logs"))
-    audited = audit.groupBy(F.col("request_id").alias("_audit_id")).agg(F.count(F.lit(1)).alias("audit_rows"))
-    joined = stored.join(audited, F.col("_log_id").eqNullSafe(F.col("_audit_id")), "full_outer").select(
-        F.coalesce(F.col("_log_id"), F.col("_audit_id")).alias("request_id"),
+    a stored log; a null id counts as one value.
+
+    Both sides are reduced to one row per id before the join. Non-null ids
+    join on plain equality, which reuses the aggregations' partitioning; the
+    single null-id group of each side is matched separately.
+    """
+    stored = logs.groupBy("request_id").agg(F.lit(True).alias("in_logs"))
+    audited = audit.groupBy("request_id").agg(F.count(F.lit(1)).alias("audit_rows"))
+    known = stored.filter(F.col("request_id").isNotNull()).join(
+        audited.filter(F.col("request_id").isNotNull()), on="request_id", how="full_outer"
+    )
+    null_side = (
+        stored.filter(F.col("request_id").isNull()).select("request_id", "in_logs", F.lit(None).cast("long").alias("audit_rows"))
+        .unionByName(audited.filter(F.col("request_id").isNull()).select("request_id", F.lit(None).cast("boolean").alias("in_logs"), "audit_rows"))
+        .groupBy("request_id").agg(F.max("in_logs").alias("in_logs"), F.max("audit_rows").alias("audit_rows"))
+    )
+    joined = known.unionByName(null_side).select(
+        "request_id",
         F.coalesce(F.col("in_logs"), F.lit(False)).alias("in_logs"),
         F.coalesce(F.col("audit_rows"), F.lit(0)).cast("long").alias("audit_rows"),
     )
