@@ -53,3 +53,7 @@ def list_conversations(spark: SparkSession, root: str) -> DataFrame:
     from parlance.operators.threads import list_conversations as listing
 
     return listing(read_table(spark, root, "chat_threads"))
+
+
+def conversation_turn_latency(spark: SparkSession, root: str) -> DataFrame:
+    return ops.conversation_turn_latency(_events(spark, root))

@@ -42,3 +42,7 @@ def redact_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def pii_exposure_audit(spark: SparkSession, root: str) -> DataFrame:
     return ops.pii_exposure_audit(read_table(spark, root, "inference_logs"))
+
+
+def provider_error_messages(spark: SparkSession, root: str) -> DataFrame:
+    return ops.provider_error_messages(_calls(spark, root))

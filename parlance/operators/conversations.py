@@ -296,5 +296,26 @@ def _fold_with_start(evts: DataFrame, max_rows: int) -> DataFrame:
     return folded, hot
 
 
+def conversation_turn_latency(events: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """How long each reply took: for every stored reply whose previous stored
+    turn is a user message, the seconds between the two events' times.
+
+    A negative wait means the reply's event time precedes the message's
+    (client clocks are not checked)."""
+    folded, hot = _fold(events, max_rows)
+    turns = stored_turns(folded, _created_from_fold(folded)).select(ORDER, KEY, "role", "_ts")
+    blocked = split_hot_keys(turns, KEY, ORDER, 1, max_rows, hot=hot)
+    w = key_window(KEY, ORDER)
+    paired = own_rows(
+        blocked.withColumn("_prev_role", F.lag("role").over(w))
+        .withColumn("_prev_seq", F.lag(ORDER).over(w))
+        .withColumn("_prev_ts", F.lag("_ts").over(w))
+    )
+    return paired.filter((F.col("role") == "assistant") & (F.col("_prev_role") == "user")).select(
+        ORDER, KEY, F.col("_prev_seq").alias("message_seq"),
+        ((F.unix_micros("_ts") - F.unix_micros("_prev_ts")) / F.lit(1_000_000.0)).alias("wait_seconds"),
+    )
+
+
 def stream_context(turns: DataFrame, n: int = CONTEXT_MESSAGES, system_prompt: str = SYSTEM_PROMPT) -> Column:
     return with_system_prompt(turns, system_prompt)

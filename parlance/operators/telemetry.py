@@ -144,3 +144,22 @@ def pii_exposure_audit(logs: DataFrame) -> DataFrame:
     wide = spread(logs).agg(*aggs)
     pairs = ", ".join(f"'{c}', '{rule}', `{c}|{rule}`" for c in columns for rule in RULE_NAMES)
     return wide.selectExpr(f"stack({len(columns) * len(RULE_NAMES)}, {pairs}) AS (column_name, rule, rows_matched)")
+
+
+def provider_error_messages(calls: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent redacted error messages per stored provider
+    name and error type among failed calls, ties by message.
+
+    Messages are redacted before grouping so that calls failing for the
+    same reason group together whatever personal data they carried.
+    """
+    from pyspark.sql import Window
+
+    failed = spread(calls).filter(~_is_success())
+    per = failed.groupBy(
+        "provider", "error_type", redact(F.nullif(F.col("error_message"), F.lit(""))).alias("error_message")
+    ).agg(F.count(F.lit(1)).alias("calls"), F.min("started_at").alias("first_at"), F.max("started_at").alias("last_at"))
+    w = Window.partitionBy("provider", "error_type").orderBy(F.col("calls").desc(), F.col("error_message").asc_nulls_first())
+    return per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
+        "provider", "error_type", "rank", "error_message", "calls", "first_at", "last_at"
+    )

@@ -56,3 +56,13 @@ def quarantined(spark: SparkSession, store: str) -> DataFrame:
 
 
 __all__ = ["ingest_lines", "ingest_telemetry", "quarantined", "SCHEMAS"]
+
+
+def ingest_files(spark: SparkSession, path: str, store: str) -> DataFrame:
+    """Ingest JSON-lines telemetry files under ``path`` (see
+    ``sources.lines``) into ``store``; returns the receipts."""
+    from parlance.session import ensure_checkpoint_dir
+    from parlance.sources.lines import read_payload_lines
+
+    ensure_checkpoint_dir(spark)
+    return ingest_lines(spark, read_payload_lines(spark, path), store)

@@ -83,3 +83,30 @@ def refresh_summaries(spark: SparkSession, root: str, out: str) -> None:
         "summary", F.coalesce(F.col("_new"), F.col("summary"))
     ).drop("_new")
     write_new(updated.select(*threads.columns), out, "chat_threads")
+
+
+def append_created_conversations(spark: SparkSession, root: str, store: str) -> None:
+    """Append the conversations that create events make and ``store`` does
+    not hold yet to its ``chat_threads``; a rerun appends nothing."""
+    created = conv_ops.create_conversations(read_table(spark, root, "conversation_events"))
+    known = read_table(spark, store, "chat_threads").select("id")
+    append(created.join(known, on="id", how="left_anti"), store, "chat_threads")
+
+
+def append_event_turns(spark: SparkSession, root: str, store: str) -> None:
+    """Append the turns the events store (accepted messages and replies of
+    stored or created conversations) to ``chat_messages`` under ``store``,
+    with ids above the stored ones; rejected messages write nothing."""
+    threads = read_table(spark, store, "chat_threads")
+    messages = read_table(spark, store, "chat_messages")
+    events = read_table(spark, root, "conversation_events")
+    turns = conv_ops.event_turns(threads, events)
+    base = messages.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    first = turns.agg(F.min("seq").alias("_first"))
+    rows = turns.crossJoin(F.broadcast(base)).crossJoin(F.broadcast(first)).select(
+        (F.col("_base") + F.lit(1) + F.col("seq") - F.col("_first")).alias("id"),
+        "conversation_id", "role", "content", "created_at", "provider", "model",
+        F.lit(None).cast("long").alias("token_count"), F.lit(None).cast("long").alias("latency_ms"),
+        F.lit("{}").alias("metadata_json"),
+    )
+    append(rows, store, "chat_messages")

@@ -127,3 +127,19 @@ def test_second_create_after_cancel(spark):
     assert C.messages_from_events(events).count() == 0
     (status,) = C.conversation_status(events).collect()
     assert status["status"] == "cancelled" and status["changes"] == 1
+
+
+def test_turn_latency_matches_plain_fold(spark, sf001):
+    events = read_table(spark, sf001, "conversation_events")
+    rows = _events_rows(spark, sf001)
+    _, turns, _ = plain.fold(rows)
+    ts = {r["seq"]: r["ts"] for r in rows}
+    expected = {}
+    for cid, conv in turns.items():
+        for (r1, _, s1), (r2, _, s2) in zip(conv, conv[1:]):
+            if r1 == "user" and r2 == "assistant":
+                expected[s2] = (s1, (ts[s2] - ts[s1]).total_seconds())
+    for max_rows in (5, 1_000_000):
+        got = {r["seq"]: (r["message_seq"], r["wait_seconds"]) for r in C.conversation_turn_latency(events, max_rows).collect()}
+        assert got.keys() == expected.keys()
+        assert all(got[k][0] == v[0] and abs(got[k][1] - v[1]) < 1e-6 for k, v in expected.items())

@@ -75,3 +75,32 @@ def test_apply_events_writes_new_tables(spark, sf001, tmp_path):
     assert messages.count() >= read_table(spark, sf001, "chat_messages").count()
     outputs.refresh_summaries(spark, sf001, str(tmp_path / "refreshed"))
     assert read_table(spark, str(tmp_path / "refreshed"), "chat_threads").count() == read_table(spark, sf001, "chat_threads").count()
+
+
+def test_payload_lines_keep_file_and_line_order(spark, tmp_path):
+    import time
+
+    from parlance.sources.lines import read_payload_lines
+
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    (folder / "b.jsonl").write_text('{"n": 1}\n{"n": 2}\n\n')
+    time.sleep(1.1)
+    (folder / "a.jsonl").write_text('{"n": 3}\n  \n{"n": 4}')
+    rows = read_payload_lines(spark, str(folder)).orderBy("arrival_seq").collect()
+    assert [json.loads(r["body"])["n"] for r in rows] == [1, 2, 3, 4]
+    assert len({r["arrival_seq"] for r in rows}) == 4
+
+
+def test_event_appends_are_rerun_safe(spark, sf001, tmp_path):
+    store = _store(spark, sf001, tmp_path, ["chat_threads", "chat_messages"])
+    before = read_table(spark, store, "chat_threads").count()
+    outputs.append_created_conversations(spark, sf001, store)
+    after = read_table(spark, store, "chat_threads").count()
+    outputs.append_created_conversations(spark, sf001, store)
+    assert read_table(spark, store, "chat_threads").count() == after >= before
+    n_messages = read_table(spark, store, "chat_messages").count()
+    outputs.append_event_turns(spark, sf001, store)
+    messages = read_table(spark, store, "chat_messages")
+    assert messages.count() > n_messages
+    assert messages.select("id").distinct().count() == messages.count()

@@ -74,3 +74,18 @@ def test_exposure_audit_counts(spark, sf001):
         for name, (pattern, _) in zip(names, plain.RULES):
             expected = sum(1 for r in rows if r[col] is not None and pattern.search(r[col]))
             assert got[(col, name)] == expected, (col, name)
+
+
+def test_error_messages_grouped_after_redaction(spark, sf001):
+    import collections
+
+    calls = read_table(spark, sf001, "model_calls")
+    got = TL.provider_error_messages(calls).collect()
+    counts = collections.Counter()
+    for r in calls.collect():
+        if r["status"] != "success":
+            msg = plain.redact(r["error_message"]) if r["error_message"] else None
+            counts[(r["provider"], r["error_type"], msg)] += 1
+    for r in got:
+        assert counts[(r["provider"], r["error_type"], r["error_message"])] == r["calls"]
+        assert 1 <= r["rank"] <= 5
