@@ -32,7 +32,18 @@ CALL_SCHEMA = (
 )
 
 
-def _call_partition(clients: Mapping[str, Callable[[], ModelFn]]):
+def _plain(value):
+    """Arrow-friendly Python value for a passed-through column."""
+    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
+        value = value.tolist()
+    if isinstance(value, list):
+        return [_plain(v) for v in value]
+    return value
+
+
+def _call_partition(clients: Mapping[str, Callable[[], ModelFn]], keep: list[str] = ()):
+    columns = [c.split()[0] for c in CALL_SCHEMA.split(", ")] + list(keep)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         made: dict[str, ModelFn] = {}
         for pdf in batches:
@@ -56,6 +67,7 @@ def _call_partition(clients: Mapping[str, Callable[[], ModelFn]]):
                 latency = int((time.perf_counter() - t0) * 1000)
                 finished = datetime.now(timezone.utc)
                 out.append({
+                    **{k: _plain(getattr(row, k)) for k in keep},
                     "request_id": row.request_id,
                     "conversation_id": row.conversation_id,
                     "provider": row.provider,
@@ -70,7 +82,7 @@ def _call_partition(clients: Mapping[str, Callable[[], ModelFn]]):
                     "error_message": error,
                     "error_type": error_type,
                 })
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in CALL_SCHEMA.split(", ")])
+            yield pd.DataFrame(out, columns=columns)
 
     return run
 
@@ -82,24 +94,29 @@ def request_id(conversation_id, message_id):
     return F.concat_ws("-", *parts)
 
 
-def batch_infer(contexts: DataFrame, clients: Mapping[str, Callable[[], ModelFn]]) -> DataFrame:
+def batch_infer(contexts: DataFrame, clients: Mapping[str, Callable[[], ModelFn]],
+                keep: list[str] = ()) -> DataFrame:
     """Model-call results for prepared contexts.
 
     ``contexts`` holds ``id`` (the user message), ``conversation_id``,
     ``provider`` (as stored), ``model``, ``route`` and ``context``;
     ``clients`` maps each route to a factory making that route's model
-    function once per partition.
+    function once per partition. Columns named in ``keep`` pass through
+    to the result unchanged.
     """
     import sys
 
     from parlance.session import ship_by_value
 
     ship_by_value(sys.modules[__name__])
+    keep = list(keep)
     prepared = contexts.select(
         request_id(F.col("conversation_id"), F.col("id")).alias("request_id"),
-        "conversation_id", "provider", "model", "route", "context",
+        "conversation_id", "provider", "model", "route", "context", *keep,
     )
-    return prepared.mapInPandas(_call_partition(dict(clients)), CALL_SCHEMA)
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in prepared.schema.fields if f.name in keep)
+    schema = CALL_SCHEMA + (", " + kept if kept else "")
+    return prepared.mapInPandas(_call_partition(dict(clients), keep), schema)
 
 
 def append_assistant_messages(calls: DataFrame, messages: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:

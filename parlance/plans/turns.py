@@ -31,7 +31,6 @@ from parlance.operators.transcripts import CONTEXT_MESSAGES, SYSTEM_PROMPT, summ
 from parlance.operators.windows import positions
 from parlance.sources import read_table
 
-RECENT_SCHEMA = "conversation_id string, pos long, role string, content string"
 
 
 def _recent_from_messages(messages: DataFrame, n: int) -> DataFrame:
@@ -85,50 +84,39 @@ def process_turns(spark: SparkSession, root: str, out: str,
     rounds = pending.agg(F.max("round")).first()[0] or 0
 
     # A summary reads the n turns before a reply and the reply itself, so
-    # n + 1 recent turns are kept; a context uses the last n - 1 of them.
+    # n + 1 recent turns are carried; a context uses the last n - 1 of them.
+    # A conversation in round r + 1 was also in round r (its pending turns
+    # are numbered 1, 2, ...), so each round's output row carries that
+    # conversation's recent turns into the next round.
     keep = n + 1
-    recent_path = os.path.join(out, "recent", "round=0")
-    _recent_from_messages(messages, keep).write.mode("overwrite").parquet(recent_path)
+    turn_type = "array<struct<role:string,content:string>>"
+    state = _turn_array(_recent_from_messages(messages, keep))
     for r in range(1, rounds + 1):
-        recent = spark.read.schema(RECENT_SCHEMA).parquet(recent_path)
         turn = pending.filter(F.col("round") == r)
-        ctx = turn.join(_turn_array(recent), on="conversation_id", how="left").select(
-            F.col("seq").alias("id"), "conversation_id", "provider", "model", "route",
-            with_system_prompt(
-                F.concat(
-                    F.slice(F.coalesce(F.col("_turns"), F.array().cast("array<struct<role:string,content:string>>")),
-                            F.greatest(F.size(F.coalesce(F.col("_turns"), F.array())) - F.lit(n - 2), F.lit(1)), n - 1),
-                    F.array(F.struct(F.lit("user").alias("role"), F.col("content").alias("content"))),
-                ),
-                system_prompt,
-            ).alias("context"),
-        )
-        calls_path = os.path.join(out, "calls", f"round={r}")
-        inf_ops.batch_infer(ctx, clients).withColumn("seq", F.lit(None).cast("long")).write.mode("overwrite").parquet(calls_path)
-        calls = spark.read.parquet(calls_path)
-        with_ids = calls.join(
-            ctx.select(inf_ops.request_id(F.col("conversation_id"), F.col("id")).alias("request_id"), F.col("id").alias("_seq")),
-            on="request_id",
-        )
-        step = (
-            turn.select("conversation_id", (F.col("seq") * 2).alias("pos"), F.lit("user").alias("role"), "content")
-            .unionByName(
-                with_ids.filter(F.col("status") == "success").select(
-                    "conversation_id", (F.col("_seq") * 2 + 1).alias("pos"), F.lit("assistant").alias("role"),
-                    F.col("output_text").alias("content"),
-                )
+        if r > 1:
+            state = spark.read.parquet(os.path.join(out, "rounds", f"round={r - 1}")).select(
+                "conversation_id", F.col("recent").alias("_turns")
             )
+        turns = F.coalesce(F.col("_turns"), F.array().cast(turn_type))
+        ctx = turn.join(state, on="conversation_id", how="left").select(
+            F.col("seq").alias("id"), "conversation_id", "provider", "model", "route",
+            turns.alias("carry_turns"),
+            F.struct(F.lit("user").alias("role"), F.col("content").alias("content")).alias("carry_user"),
+        ).withColumn(
+            "context",
+            with_system_prompt(F.concat(_last(F.col("carry_turns"), n - 1), F.array(F.col("carry_user"))), system_prompt),
         )
-        newest = Window.partitionBy("conversation_id").orderBy(F.col("pos").desc())
-        next_recent = (
-            recent.unionByName(step).withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= keep).drop("_rn")
-        )
-        recent_path = os.path.join(out, "recent", f"round={r}")
-        next_recent.write.mode("overwrite").parquet(recent_path)
+        results = inf_ops.batch_infer(ctx, clients, keep=["carry_turns", "carry_user"])
+        reply = F.when(
+            F.col("status") == "success",
+            F.array(F.struct(F.lit("assistant").alias("role"), F.col("output_text").alias("content"))),
+        ).otherwise(F.array().cast(turn_type))
+        results.withColumn(
+            "recent", _last(F.concat(F.col("carry_turns"), F.array(F.col("carry_user")), reply), keep)
+        ).drop("carry_turns", "carry_user").write.mode("overwrite").parquet(os.path.join(out, "rounds", f"round={r}"))
 
-    calls_root = os.path.join(out, "calls")
     call_columns = [c.split()[0] for c in inf_ops.CALL_SCHEMA.split(", ")]
-    calls = (spark.read.schema(inf_ops.CALL_SCHEMA).parquet(calls_root).select(*call_columns) if rounds else
+    calls = (spark.read.parquet(os.path.join(out, "rounds")).select(*call_columns) if rounds else
              spark.createDataFrame([], inf_ops.CALL_SCHEMA))
     telemetry = tel_ops.call_telemetry_lines(calls)
     telemetry.select("line").write.mode("overwrite").text(os.path.join(out, "telemetry"))
@@ -157,29 +145,28 @@ def _new_messages(pending: DataFrame, calls: DataFrame, messages: DataFrame) ->
     return users.unionByName(replies)
 
 
+def _last(arr, k: int):
+    return F.slice(arr, F.greatest(F.size(arr) - F.lit(k - 1), F.lit(1)), k)
+
+
 def _updated_threads(base: DataFrame, folded: DataFrame, spark: SparkSession, out: str, n: int,
                      rounds: int, calls: DataFrame) -> DataFrame:
     """Threads with status and times from the events and, where a call
-    succeeded, the summary and time of the last reply: the summary is read
-    from the recent turns stored after that reply's round."""
+    succeeded, the summary and time of the last reply, read from the recent
+    turns carried out of that reply's round."""
     no_turns = spark.createDataFrame([], "seq long, conversation_id string, role string, content string")
     folded_threads = conv_ops._fold_into(base, folded, no_turns, n, 1 << 62, hot=None)
     if not rounds:
         return folded_threads
-    pending = spark.read.parquet(os.path.join(out, "pending")).select(
-        inf_ops.request_id(F.col("conversation_id"), F.col("seq")).alias("request_id"), "round"
-    )
-    last_ok = (
-        calls.filter(F.col("status") == "success").join(pending, on="request_id")
-        .groupBy("conversation_id").agg(F.max_by(F.struct("round", "finished_at"), "round").alias("_last"))
-        .select("conversation_id", F.col("_last.round").alias("round"), F.col("_last.finished_at").alias("replied_at"))
-    )
-    recent = spark.read.schema(RECENT_SCHEMA + ", round int").parquet(os.path.join(out, "recent"))
-    at_reply = recent.join(last_ok.select("conversation_id", "round"), on=["conversation_id", "round"], how="left_semi")
-    summaries = _turn_array(at_reply).join(last_ok, on="conversation_id").select(
-        F.col("conversation_id").alias("id"), summary_text(F.col("_turns")).alias("_summary"), "replied_at"
+    done = spark.read.parquet(os.path.join(out, "rounds")).filter(F.col("status") == "success")
+    last = done.groupBy("conversation_id").agg(
+        F.max_by(F.struct("recent", "finished_at"), "round").alias("_last")
+    ).select(
+        F.col("conversation_id").alias("id"),
+        summary_text(F.col("_last.recent")).alias("_summary"),
+        F.col("_last.finished_at").alias("replied_at"),
     )
-    return folded_threads.join(summaries, on="id", how="left").select(
+    return folded_threads.join(last, on="id", how="left").select(
         "id", "title", "provider", "model", "status",
         F.coalesce(F.col("_summary"), F.col("summary")).alias("summary"),
         "created_at",
