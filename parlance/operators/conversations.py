@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parlance.session import materialize
 from parlance.operators.transcripts import CONTEXT_MESSAGES, SYSTEM_PROMPT, summary_text, with_system_prompt
 from parlance.operators.windows import (
     BLOCK,
@@ -195,6 +196,7 @@ def _reply_summaries(turns: DataFrame, n: int, max_rows: int, hot) -> DataFrame:
 def conversation_snapshot(events: DataFrame, n: int = CONTEXT_MESSAGES, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """The current conversations table folded from the whole event log."""
     folded, hot = _fold(events, max_rows)
+    folded = materialize(folded)
     created = _created_from_fold(folded)
     return _fold_into(created, folded, stored_turns(folded, created), n, max_rows, hot=hot)
 
@@ -241,7 +243,7 @@ def apply_conversation_events(threads: DataFrame, messages: DataFrame, events: D
     carried in.
     """
     base, folded, hot, turns = _events_on_store(threads, events, max_rows)
-    min_seq = distinct_events(events).agg(F.coalesce(F.min(ORDER), F.lit(0)).alias("_m"))
+    min_seq = folded.agg(F.coalesce(F.min(ORDER), F.lit(0)).alias("_m"))
     newest = Window.partitionBy(KEY).orderBy(F.col("id").desc())
     prior = (
         messages.join(threads.select(F.col("id").alias(KEY)), on=KEY, how="left_semi")
@@ -260,9 +262,11 @@ def _events_on_store(threads: DataFrame, events: DataFrame, max_rows: int):
     events applied on top of stored conversations."""
     stored = threads.select(F.col("id").alias(KEY), F.lit(True).alias("_known"), F.col("status").alias("_stored_status"))
     evts = distinct_events(events).join(stored, on=KEY, how="left")
-    created_new = create_conversations(evts.filter(F.col("_known").isNull()).drop("_known", "_stored_status"))
-    base = threads.select(*THREAD_COLUMNS).unionByName(created_new)
     folded, hot = _fold_with_start(evts, max_rows)
+    folded = materialize(folded)
+    # Stored conversations count as created, so the fold marks a creating
+    # event only for conversations the events themselves create.
+    base = threads.select(*THREAD_COLUMNS).unionByName(_created_from_fold(folded))
     return base, folded, hot, stored_turns(folded, base)
 
 

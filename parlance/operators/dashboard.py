@@ -86,57 +86,44 @@ def recent_logs(logs: DataFrame, k: int = RECENT_LOGS) -> DataFrame:
 
 
 def dashboard_summary(logs: DataFrame, k: int = RECENT_LOGS) -> DataFrame:
-    """The whole dashboard as one row from one read of the logs.
+    """The whole dashboard as one row: totals, provider mix, hourly points
+    and the ``k`` most recent logs.
 
-    Totals, the provider mix and hourly points come from a single
-    aggregation by (provider, hour) that is rolled up twice; the recent logs
-    are a top-k on the same scan. Counts and latency sums are additive, so
-    the roll-ups equal direct aggregation.
+    One ``cube`` over (provider, hour) yields the totals, the per-provider
+    and the per-hour groups in a single scan with map-side partial
+    aggregation; a second aggregation over that small result assembles the
+    row. The recent logs are a top-k over the same table.
     """
-    cells = logs.groupBy("provider", hour_bucket(F.col("created_at")).alias("hour_bucket")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count("latency_ms").alias("n_latency"),
-        F.sum("latency_ms").alias("latency_sum"),
-        _flag_sum(_is("success")).alias("successes"),
-        _flag_sum(_is("error")).alias("errors"),
-        F.sum(F.coalesce(F.col("total_tokens"), F.lit(0))).cast("long").alias("tokens"),
+    cube = logs.cube("provider", hour_bucket(F.col("created_at")).alias("hour_bucket")).agg(
+        F.grouping_id().alias("gid"), *_totals_aggs()
     )
-
-    def mean() -> Column:
-        return (F.sum("latency_sum") / F.sum("n_latency")).cast("double")
-
-    totals = cells.agg(
-        F.struct(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_logs"),
-            F.sum("successes").cast("long").alias("successes"),
-            F.sum("errors").cast("long").alias("errors"),
-            mean().alias("avg_latency"),
-            F.sum("tokens").cast("long").alias("total_tokens"),
-        ).alias("totals")
+    # grouping_id bits: provider rolled up = 2, hour rolled up = 1.
+    by_provider, by_hour, everything = F.col("gid") == 1, F.col("gid") == 2, F.col("gid") == 3
+    totals = F.struct(
+        F.coalesce(F.max(F.when(everything, F.col("total_logs"))), F.lit(0)).cast("long").alias("total_logs"),
+        F.max(F.when(everything, F.col("successes"))).alias("successes"),
+        F.max(F.when(everything, F.col("errors"))).alias("errors"),
+        F.max(F.when(everything, F.col("avg_latency"))).alias("avg_latency"),
+        F.max(F.when(everything, F.col("total_tokens"))).alias("total_tokens"),
     )
-    by_provider = cells.groupBy("provider").agg(F.sum("n").cast("long").alias("count"), mean().alias("avg_latency")).agg(
-        F.transform(
-            F.array_sort(
-                F.collect_list(F.struct(
-                    (-F.col("count")).alias("k1"), F.col("provider").alias("k2"),
-                    F.struct("provider", "count", "avg_latency").alias("v"),
-                ))
-            ),
-            lambda x: x["v"],
-        ).alias("by_provider")
-    )
-    points = cells.groupBy("hour_bucket").agg(F.sum("n").cast("long").alias("count"), mean().alias("avg_latency")).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("hour_bucket", "count", "avg_latency"))), lambda x: x
-        ).alias("latency_points")
+    providers = F.transform(
+        F.array_sort(F.collect_list(F.when(by_provider, F.struct(
+            (-F.col("total_logs")).alias("k1"), F.col("provider").alias("k2"),
+            F.struct("provider", F.col("total_logs").alias("count"), "avg_latency").alias("v"),
+        )))),
+        lambda x: x["v"],
     )
+    points = F.array_sort(F.collect_list(F.when(by_hour, F.struct(
+        "hour_bucket", F.col("total_logs").alias("count"), "avg_latency"
+    ))))
+    summary = cube.agg(totals.alias("totals"), providers.alias("by_provider"), points.alias("latency_points"))
     recent = logs.select("id", *RECENT_COLUMNS).orderBy(F.col("id").desc()).limit(k).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct((-F.col("id")).alias("k"), F.struct(*RECENT_COLUMNS).alias("v")))),
             lambda x: x["v"],
         ).alias("recent_logs")
     )
-    return totals.crossJoin(by_provider).crossJoin(points).crossJoin(recent)
+    return summary.crossJoin(recent)
 
 
 def error_breakdown(logs: DataFrame) -> DataFrame:

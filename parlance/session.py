@@ -93,3 +93,18 @@ def ship_by_value(module) -> None:
         cloudpickle.register_pickle_by_value(module)
     except ValueError:
         pass
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it back, when the
+    session names one; otherwise return ``df`` unchanged.
+
+    Used where several branches of one job read the same expensive
+    intermediate (column pruning makes each branch's plan differ, so Spark
+    would otherwise compute it once per branch). This also cuts the lineage.
+    """
+    spark = df.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        return df
+    ensure_checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
