@@ -57,3 +57,9 @@ def list_conversations(spark: SparkSession, root: str) -> DataFrame:
 
 def conversation_turn_latency(spark: SparkSession, root: str) -> DataFrame:
     return ops.conversation_turn_latency(_events(spark, root))
+
+
+def append_user_messages(spark: SparkSession, root: str) -> DataFrame:
+    return ops.append_user_messages(
+        read_table(spark, root, "chat_threads"), read_table(spark, root, "chat_messages"), _events(spark, root)
+    )

@@ -300,6 +300,23 @@ def _fold_with_start(evts: DataFrame, max_rows: int) -> DataFrame:
     return folded, hot
 
 
+def append_user_messages(threads: DataFrame, messages: DataFrame, events: DataFrame,
+                         max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """The user turns that accepted messages add to ``chat_messages``: null
+    provider, model, token count and latency, ``{}`` metadata, and ids above
+    every stored id rising with the event seq. Rejected messages add nothing."""
+    users = event_turns(threads, events, max_rows).filter(F.col("role") == "user")
+    base = messages.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    first = users.agg(F.min(ORDER).alias("_first"))
+    return users.crossJoin(F.broadcast(base)).crossJoin(F.broadcast(first)).select(
+        (F.col("_base") + F.lit(1) + F.col(ORDER) - F.col("_first")).alias("id"),
+        KEY, "role", "content", "created_at",
+        F.lit(None).cast("string").alias("provider"), F.lit(None).cast("string").alias("model"),
+        F.lit(None).cast("long").alias("token_count"), F.lit(None).cast("long").alias("latency_ms"),
+        F.lit("{}").alias("metadata_json"),
+    )
+
+
 def conversation_turn_latency(events: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """How long each reply took: for every stored reply whose previous stored
     turn is a user message, the seconds between the two events' times.

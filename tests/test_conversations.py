@@ -143,3 +143,19 @@ def test_turn_latency_matches_plain_fold(spark, sf001):
         got = {r["seq"]: (r["message_seq"], r["wait_seconds"]) for r in C.conversation_turn_latency(events, max_rows).collect()}
         assert got.keys() == expected.keys()
         assert all(got[k][0] == v[0] and abs(got[k][1] - v[1]) < 1e-6 for k, v in expected.items())
+
+
+def test_append_user_messages_layout(spark, sf001):
+    threads = read_table(spark, sf001, "chat_threads")
+    messages = read_table(spark, sf001, "chat_messages")
+    events = read_table(spark, sf001, "conversation_events")
+    rows = C.append_user_messages(threads, messages, events).collect()
+    max_id = max(r["id"] for r in messages.select("id").collect())
+    assert rows and all(r["role"] == "user" and r["metadata_json"] == "{}" and r["provider"] is None for r in rows)
+    assert min(r["id"] for r in rows) > max_id and len({r["id"] for r in rows}) == len(rows)
+    # Every appended turn is an accepted message of a stored or created conversation.
+    gate = {r["seq"]: r for r in C.fold_events(events).collect()}
+    stored = {r["id"] for r in threads.select("id").collect()}
+    contents = {(r["conversation_id"], r["content"]) for r in rows}
+    for (cid, content) in contents:
+        assert cid in stored or any(g["conversation_id"] == cid and g["kind"] == "create" for g in gate.values())
