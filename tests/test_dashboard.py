@@ -74,3 +74,35 @@ def test_distinct_conversations_within_error(spark, sf001):
     for r in D.distinct_conversations_by_hour(logs).collect():
         e = len(exact[r["hour_bucket"]])
         assert abs(r["conversations"] - e) <= max(1, 0.05 * e)
+
+
+def _parse_iso_plain(text):
+    import re
+
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?", text or "")
+    if not m:
+        return None
+    y, mo, d, h, mi, s, frac, off = m.groups()
+    try:
+        micros = int((frac or ".")[1:].ljust(6, "0") or 0)
+        value = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s), micros)
+    except ValueError:
+        return None
+    if off and off != "Z":
+        sign = 1 if off[0] == "+" else -1
+        value -= sign * dt.timedelta(hours=int(off[1:3]), minutes=int(off[4:6]))
+    return value
+
+
+def test_client_time_parsing(spark, sf001, odd_dir):
+    from pyspark.sql import functions as F
+
+    from parlance.functions.text import parse_iso
+
+    extra = ["2026-03-02 10:00:00", "2026-02-30T00:00:00Z", "2026-03-02T10:00:00.1234567+00:00", "soon", "",
+             "2026-03-02T24:00:00", "2026-03-02T10:00:00-05:30", "2026-03-02T10:00:00.5Z", "2026-03-02T10:00"]
+    for root in (sf001, odd_dir):
+        values = [r[0] for r in read_table(spark, root, "inference_logs").select("finished_at").collect()] + extra
+        df = spark.createDataFrame([(v,) for v in values], "t string")
+        got = [r[0] for r in df.select(parse_iso(F.col("t"))).collect()]
+        assert got == [_parse_iso_plain(v) for v in values]
