@@ -205,7 +205,9 @@ def payload_resend_conflicts(parsed: DataFrame) -> DataFrame:
     valid = valid_lines(parsed)
     canon = valid.select("request_id", *[_canonical(c).alias(c) for c in PAYLOAD_FIELDS if c != "request_id"])
     compared = [c for c in PAYLOAD_FIELDS if c != "request_id"]
-    whole = F.to_json(F.array(*[F.col(c) for c in compared]))
+    # Versions are counted on a digest of the canonical payload, so the
+    # distinct count shuffles 64 characters per line, not the payload.
+    whole = F.sha2(F.to_json(F.array(*[F.col(c) for c in compared])), 256)
     agg = canon.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("arrivals"),
         F.count_distinct(whole).alias("versions"),
