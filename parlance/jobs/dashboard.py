@@ -66,3 +66,11 @@ def slowest_calls(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_lag_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return ops.ingest_lag_by_hour(_logs(spark, root))
+
+
+def latency_percentiles_by_model_day(spark: SparkSession, root: str) -> DataFrame:
+    return ops.latency_percentiles_by_model_day(_logs(spark, root))
+
+
+def session_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+    return ops.session_mismatch_report(_logs(spark, root))

@@ -236,6 +236,33 @@ def ingest_lag_by_hour(logs: DataFrame, late_seconds: int = 3600) -> DataFrame:
     )
 
 
+def latency_percentiles_by_model_day(logs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate p50, p95 and p99 latency per ingest day, provider and
+    model as stored, with exact call counts, to follow tail latency over
+    time. Same sketch as ``latency_percentiles_by_provider``."""
+    pct = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
+    return logs.groupBy(F.to_date("created_at").alias("day"), "provider", "model").agg(
+        F.count(F.lit(1)).alias("calls"), pct.alias("_p")
+    ).select(
+        "day", "provider", "model", "calls",
+        F.col("_p")[0].cast("long").alias("p50_latency"),
+        F.col("_p")[1].cast("long").alias("p95_latency"),
+        F.col("_p")[2].cast("long").alias("p99_latency"),
+    )
+
+
+def session_mismatch_report(logs: DataFrame) -> DataFrame:
+    """Stored logs whose session id differs from their conversation id (the
+    client sends the conversation id as the session), grouped by provider
+    and ingest day, with an example request id per group."""
+    odd = ~F.coalesce(F.col("session_id") == F.col("conversation_id"), F.lit(False))
+    return logs.filter(odd).groupBy(F.to_date("created_at").alias("day"), "provider").agg(
+        F.count(F.lit(1)).alias("logs"),
+        F.count_distinct("conversation_id").alias("conversations"),
+        F.min("request_id").alias("example_request_id"),
+    )
+
+
 # Reference SQL (DuckDB) for the reports above, over a view named inference_logs.
 DASHBOARD_TOTALS_SQL = """
 SELECT count(*) AS total_logs,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parlance.operators import ingest as ops
 from parlance.plans.store import append
+from parlance.session import materialize
 from parlance.sources import read_table, table_path
 from parlance.sources.tables import SCHEMAS
 
@@ -25,11 +26,11 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame
     again on the same lines appends no log or audit row.
     """
     lines = lines.select("arrival_seq", "arrived_at", "body")
-    parsed = ops.parse_payloads(lines).checkpoint(eager=True)
+    parsed = materialize(ops.parse_payloads(lines))
     logs = read_table(spark, store, "inference_logs")
     audit = read_table(spark, store, "ingest_events")
     base_seq = lines.agg(F.min("arrival_seq").alias("_base_seq"))
-    fresh = ops.new_arrivals(parsed, logs).checkpoint(eager=True)
+    fresh = materialize(ops.new_arrivals(parsed, logs))
     new_logs = ops.log_rows(ops.assign_ids(fresh, logs.agg(ops.id_base(logs).alias("_base_id")), base_seq))
     new_audit = ops.audit_rows(ops.assign_ids(fresh, audit.agg(ops.id_base(audit).alias("_base_id")), base_seq))
     ops.rejected_lines(parsed).write.mode("append").parquet(table_path(store, QUARANTINE))

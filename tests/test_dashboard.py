@@ -106,3 +106,15 @@ def test_client_time_parsing(spark, sf001, odd_dir):
         df = spark.createDataFrame([(v,) for v in values], "t string")
         got = [r[0] for r in df.select(parse_iso(F.col("t"))).collect()]
         assert got == [_parse_iso_plain(v) for v in values]
+
+
+def test_session_mismatch_and_model_day_percentiles(spark, sf001):
+    logs = read_table(spark, sf001, "inference_logs")
+    rows = logs.collect()
+    odd = [r for r in rows if r["session_id"] != r["conversation_id"]]
+    got = D.session_mismatch_report(logs).collect()
+    assert sum(r["logs"] for r in got) == len(odd)
+    per = D.latency_percentiles_by_model_day(logs).collect()
+    assert sum(r["calls"] for r in per) == len(rows)
+    for r in per:
+        assert r["p50_latency"] <= r["p95_latency"] <= r["p99_latency"]
