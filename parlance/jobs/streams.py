@@ -38,10 +38,7 @@ def stream_dashboard(spark: SparkSession, root: str) -> DataFrame:
     cells = os.path.join(work, "cells")
     q = dash_stream.start_stream_dashboard(_stream(spark, root, "inference_logs"), cells, os.path.join(work, "checkpoint"))
     q.awaitTermination()
-    from parlance.streaming.ingest import _path_exists
-
-    stored = spark.read.parquet(cells) if _path_exists(spark, cells) else spark.createDataFrame([], dash_stream.CELL_SCHEMA)
-    return dash_stream.sections(stored)
+    return dash_stream.sections(dash_stream.latest_cells(spark, cells))
 
 
 def stream_conversations(spark: SparkSession, root: str) -> DataFrame:

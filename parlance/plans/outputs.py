@@ -21,11 +21,12 @@ ROUTED = ["openai", "anthropic"]
 
 
 def write_request_tables(spark: SparkSession, root: str, out: str) -> None:
-    """One request table per provider route under ``out``
-    (``<route>_requests``); mock and not_found turns get none."""
+    """One request table per provider route under ``out/provider_requests``
+    (a ``route=<name>`` folder each); mock and not_found turns get none.
+    The target must not exist yet."""
     prepared = prov_ops.prepare_provider_requests(read_table(spark, root, "chat_messages"), read_table(spark, root, "chat_threads"))
     prepared = prepared.filter(F.col("route").isin(*ROUTED))
-    prepared.write.mode("overwrite").partitionBy("route").parquet(os.path.join(out, "provider_requests"))
+    prepared.write.partitionBy("route").parquet(os.path.join(out, "provider_requests"))
 
 
 def request_table(spark: SparkSession, out: str, route: str) -> DataFrame:
@@ -34,18 +35,27 @@ def request_table(spark: SparkSession, out: str, route: str) -> DataFrame:
 
 def write_normalised_responses(spark: SparkSession, root: str, out: str) -> None:
     """The normalised results of archived responses, and the rows that are
-    not ok in a separate error table."""
+    not ok in a separate error table. The targets must not exist yet."""
     normalised = prov_ops.normalise_archived_responses(read_table(spark, root, "provider_responses"))
-    normalised.write.mode("overwrite").parquet(os.path.join(out, "normalised_responses"))
+    normalised.write.parquet(os.path.join(out, "normalised_responses"))
     stored = spark.read.parquet(os.path.join(out, "normalised_responses"))
-    stored.filter(~F.col("ok")).write.mode("overwrite").parquet(os.path.join(out, "response_errors"))
+    stored.filter(~F.col("ok")).write.parquet(os.path.join(out, "response_errors"))
 
 
 def emit_call_telemetry(spark: SparkSession, root: str, folder: str) -> None:
-    """One telemetry JSON line per model call, written as text files to
-    ``folder``; a rerun replaces the folder's lines instead of adding more."""
+    """One telemetry JSON line per model call, appended as text files to
+    ``folder``. Calls whose request id already has a line there are skipped,
+    so a rerun adds nothing and nothing is ever removed."""
+    from parlance.functions import jsonval as J
+    from parlance.streaming.ingest import _path_exists
+
     lines = tel_ops.call_telemetry_lines(read_table(spark, root, "model_calls"))
-    lines.select("line").write.mode("overwrite").text(folder)
+    if _path_exists(spark, folder):
+        written = spark.read.text(folder).select(
+            F.try_variant_get(J.json_object(F.col("value")), "$.request_id", "string").alias("request_id")
+        ).filter(F.col("request_id").isNotNull())
+        lines = lines.join(written, on="request_id", how="left_anti")
+    lines.select("line").write.mode("append").text(folder)
 
 
 def apply_events(spark: SparkSession, root: str, out: str) -> None:

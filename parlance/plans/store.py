@@ -38,12 +38,11 @@ def append(df: DataFrame, store: str, name: str) -> None:
 
 
 def write_new(df: DataFrame, store: str, name: str) -> None:
-    """Write a table to a store, replacing any earlier version in that store.
-
-    ``store`` must not be the folder the rows are read from.
-    """
+    """Write a new version of a table into ``store``, where it must not exist
+    yet (nothing is replaced or removed). ``store`` must not be the folder
+    the rows are read from."""
     rows, parts = _laid_out(df, name)
-    writer = rows.write.mode("overwrite")
+    writer = rows.write.mode("errorifexists")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(table_path(store, name))

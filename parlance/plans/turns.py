@@ -57,7 +57,8 @@ def process_turns(spark: SparkSession, root: str, out: str,
                   clients: Mapping[str, Callable[[], inf_ops.ModelFn]],
                   n: int = CONTEXT_MESSAGES, system_prompt: str = SYSTEM_PROMPT) -> dict[str, DataFrame]:
     """Process the message events under ``root`` against its stored
-    conversations; writes under ``out`` and returns the new tables:
+    conversations; writes under ``out``, a folder that must not exist yet,
+    and returns the new tables:
     ``outcomes`` (gate result per message), ``calls`` (model results),
     ``telemetry`` (payload lines), ``messages`` (new user and assistant
     turns) and ``threads`` (the updated conversations)."""
@@ -72,14 +73,14 @@ def process_turns(spark: SparkSession, root: str, out: str,
         .when(F.coalesce(F.col("status_before"), F.lit("active")) == "cancelled", F.lit("cancelled"))
         .otherwise(F.lit("accepted")).alias("outcome"),
     )
-    outcomes.write.mode("overwrite").parquet(os.path.join(out, "outcomes"))
+    outcomes.write.parquet(os.path.join(out, "outcomes"))
     routing = base.select(F.col("id").alias("conversation_id"), "provider", "model", route(F.col("provider")).alias("route"))
     pending = positions(
         turns.filter(F.col("role") == "user").select("seq", "conversation_id", "content", "created_at"),
         "conversation_id", "seq", name="round",
     ).join(routing, on="conversation_id", how="inner")
     pending_path = os.path.join(out, "pending")
-    pending.write.mode("overwrite").parquet(pending_path)
+    pending.write.parquet(pending_path)
     pending = spark.read.parquet(pending_path)
     rounds = pending.agg(F.max("round")).first()[0] or 0
 
@@ -113,13 +114,13 @@ def process_turns(spark: SparkSession, root: str, out: str,
         ).otherwise(F.array().cast(turn_type))
         results.withColumn(
             "recent", _last(F.concat(F.col("carry_turns"), F.array(F.col("carry_user")), reply), keep)
-        ).drop("carry_turns", "carry_user").write.mode("overwrite").parquet(os.path.join(out, "rounds", f"round={r}"))
+        ).drop("carry_turns", "carry_user").write.parquet(os.path.join(out, "rounds", f"round={r}"))
 
     call_columns = [c.split()[0] for c in inf_ops.CALL_SCHEMA.split(", ")]
     calls = (spark.read.parquet(os.path.join(out, "rounds")).select(*call_columns) if rounds else
              spark.createDataFrame([], inf_ops.CALL_SCHEMA))
     telemetry = tel_ops.call_telemetry_lines(calls)
-    telemetry.select("line").write.mode("overwrite").text(os.path.join(out, "telemetry"))
+    telemetry.select("line").write.text(os.path.join(out, "telemetry"))
     return {
         "outcomes": spark.read.parquet(os.path.join(out, "outcomes")),
         "calls": calls,

@@ -59,13 +59,30 @@ def sections(cells: DataFrame) -> DataFrame:
 
 class CellsSink:
     """``foreachBatch`` target for the complete-mode cells: each micro-batch
-    replaces the stored cells with the full current aggregate."""
+    writes the full current aggregate to its own ``batch=<id>`` folder; the
+    latest committed folder is the current dashboard (``latest_cells``)."""
 
     def __init__(self, out: str):
         self.out = out
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(self.out)
+        from parlance.streaming.ingest import _path_exists
+
+        folder = f"{self.out}/batch={batch_id}"
+        if _path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+            return
+        batch.write.mode("overwrite").parquet(folder)
+
+
+def latest_cells(spark, out: str) -> DataFrame:
+    """The cells the stream wrote last (empty before its first batch)."""
+    from parlance.streaming.ingest import _path_exists
+
+    if not _path_exists(spark, out):
+        return spark.createDataFrame([], CELL_SCHEMA)
+    cells = spark.read.schema(CELL_SCHEMA + ", batch BIGINT").parquet(out)
+    last = cells.agg(F.max("batch").alias("batch"))
+    return cells.join(F.broadcast(last), on="batch").drop("batch")
 
 
 def start_stream_dashboard(logs_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):

@@ -4,8 +4,9 @@ Lines are read as a stream in arrival order. Each micro-batch is validated,
 reduced to first valid arrivals, anti-joined against the initial stored logs
 and every earlier micro-batch's output, and written to its own batch folder
 (logs, audit rows, receipts, quarantine). A micro-batch that runs again
-after a failure overwrites only its own folders and reads only earlier ones,
-so restarts neither lose nor repeat rows. A request id is stored once however
+after a failure skips the folders its earlier attempt committed, rewrites
+only its own uncommitted ones and reads only earlier batches, so restarts
+neither lose nor repeat rows. A request id is stored once however
 late its resend arrives, because the anti-join covers all earlier output,
 not a watermark window.
 
@@ -37,7 +38,7 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
 
 
 def _batches_before(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
@@ -88,7 +89,11 @@ class IngestSink:
             ("receipts", ops.ingest_receipts(parsed)),
             ("quarantine", ops.rejected_lines(parsed)),
         ):
-            df.write.mode("overwrite").parquet(os.path.join(self.out, name, f"batch={batch_id}"))
+            folder = os.path.join(self.out, name, f"batch={batch_id}")
+            if _path_exists(spark, os.path.join(folder, "_SUCCESS")):
+                continue
+            # An uncommitted folder can only be this batch's own earlier attempt.
+            df.write.mode("overwrite").parquet(folder)
         batch.unpersist()
 
 

@@ -55,6 +55,7 @@ def test_request_and_response_tables(spark, sf001, tmp_path):
 def test_emitted_lines_rerun_and_ingest(spark, sf001, tmp_path):
     folder = str(tmp_path / "lines")
     outputs.emit_call_telemetry(spark, sf001, folder)
+    # A rerun adds no line for a call already written.
     outputs.emit_call_telemetry(spark, sf001, folder)
     lines = spark.read.text(folder)
     calls = read_table(spark, sf001, "model_calls").count()

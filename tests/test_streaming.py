@@ -71,7 +71,7 @@ def test_stream_dashboard_equals_batch(spark, sf001, tmp_path):
     _arrive(staged[1], target, 1)
     _arrive(staged[2], target, 2)
     DS.start_stream_dashboard(read_stream(spark, root, "inference_logs", 1), cells, ckpt).awaitTermination()
-    got = {(r["section"], r["group_key"]): r for r in DS.sections(spark.read.parquet(cells)).collect()}
+    got = {(r["section"], r["group_key"]): r for r in DS.sections(DS.latest_cells(spark, cells)).collect()}
     totals = D.dashboard_totals(logs).first()
     t = got[("totals", None)]
     assert (t["count"], t["successes"], t["errors"], t["total_tokens"]) == (
