@@ -96,19 +96,10 @@ def _digits_to_long(text: Column) -> Column:
     return digits.try_cast("bigint")
 
 
-def as_text(value: Column) -> Column:
-    """The string when the variant is a JSON string, else null."""
-    return F.when(is_string(value), F.try_variant_get(value, "$", "string"))
 
 
-def to_json_text(value: Column) -> Column:
-    """Compact JSON text of a variant."""
-    return F.to_json(value)
 
 
-def object_or_empty(text: Column) -> Column:
-    """The JSON object in ``text`` as a variant, or ``{}`` when null, not JSON or not an object."""
-    return F.coalesce(json_object(text), F.parse_json(F.lit("{}")))
 
 
 TOKEN_KEYS = ["prompt_tokens", "completion_tokens", "total_tokens"]

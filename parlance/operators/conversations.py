@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlance.session import materialize
-from parlance.operators.transcripts import CONTEXT_MESSAGES, SYSTEM_PROMPT, summary_text, with_system_prompt
+from parlance.operators.transcripts import CONTEXT_MESSAGES, summary_text
 from parlance.operators.windows import (
     BLOCK,
     DEFAULT_MAX_ROWS,
@@ -336,7 +336,3 @@ def conversation_turn_latency(events: DataFrame, max_rows: int = DEFAULT_MAX_ROW
         ORDER, KEY, F.col("_prev_seq").alias("message_seq"),
         ((F.unix_micros("_ts") - F.unix_micros("_prev_ts")) / F.lit(1_000_000.0)).alias("wait_seconds"),
     )
-
-
-def stream_context(turns: DataFrame, n: int = CONTEXT_MESSAGES, system_prompt: str = SYSTEM_PROMPT) -> Column:
-    return with_system_prompt(turns, system_prompt)
