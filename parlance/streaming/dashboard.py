@@ -2,7 +2,9 @@
 
 One stateful aggregation by (provider, ingest hour) keeps counts, latency
 sums, successes, errors and tokens; its state is checkpointed, so a restart
-resumes without counting a row twice. Totals, provider rows and hour rows
+resumes without counting a row twice. In update mode each micro-batch emits
+only the cells it changed, so the stored output grows with activity, not
+with the number of batches. Totals, provider rows and hour rows
 are additive roll-ups of those cells.
 """
 
@@ -58,9 +60,9 @@ def sections(cells: DataFrame) -> DataFrame:
 
 
 class CellsSink:
-    """``foreachBatch`` target for the complete-mode cells: each micro-batch
-    writes the full current aggregate to its own ``batch=<id>`` folder; the
-    latest committed folder is the current dashboard (``latest_cells``)."""
+    """``foreachBatch`` target for the update-mode cells: each micro-batch
+    writes the cells it changed to its own ``batch=<id>`` folder; the newest
+    version of every cell is the current dashboard (``latest_cells``)."""
 
     def __init__(self, out: str):
         self.out = out
@@ -75,18 +77,20 @@ class CellsSink:
 
 
 def latest_cells(spark, out: str) -> DataFrame:
-    """The cells the stream wrote last (empty before its first batch)."""
+    """The newest version of every cell the stream wrote (empty before its
+    first batch)."""
     from parlance.streaming.ingest import _path_exists
 
     if not _path_exists(spark, out):
         return spark.createDataFrame([], CELL_SCHEMA)
     cells = spark.read.schema(CELL_SCHEMA + ", batch BIGINT").parquet(out)
-    last = cells.agg(F.max("batch").alias("batch"))
-    return cells.join(F.broadcast(last), on="batch").drop("batch")
+    values = [c for c in cells.columns if c not in ("provider", "hour_bucket", "batch")]
+    newest = cells.groupBy("provider", "hour_bucket").agg(F.max_by(F.struct(*values), "batch").alias("_v"))
+    return newest.select("provider", "hour_bucket", *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def start_stream_dashboard(logs_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    writer = dashboard_cells(logs_stream).writeStream.outputMode("complete").foreachBatch(CellsSink(out)).option(
+    writer = dashboard_cells(logs_stream).writeStream.outputMode("update").foreachBatch(CellsSink(out)).option(
         "checkpointLocation", checkpoint
     )
     if available_now:
