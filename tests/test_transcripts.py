@@ -137,3 +137,15 @@ def test_activity_stats_and_positions(spark, sf001):
     got = T.conversation_messages(msgs, cid, max_rows=4).orderBy("position").collect()
     assert [r["id"] for r in got] == sorted(m["id"] for m in rows if m["conversation_id"] == cid)
     assert [r["position"] for r in got] == list(range(1, len(got) + 1))
+
+
+def test_refresh_summaries_use_latest_reply(spark, sf001):
+    msgs = _messages(spark, sf001)
+    threads = read_table(spark, sf001, "chat_threads")
+    per_reply = {r["id"]: r["summary"] for r in T.rolling_summary(msgs).collect()}
+    latest = {}
+    for r in msgs.filter(F.col("role") == "assistant").select("id", "conversation_id").collect():
+        latest[r["conversation_id"]] = max(latest.get(r["conversation_id"], r["id"]), r["id"])
+    thread_ids = {r["id"] for r in threads.select("id").collect()}
+    got = {r["id"]: r["summary"] for r in T.refresh_thread_summaries(threads, msgs).collect()}
+    assert got == {cid: per_reply[mid] for cid, mid in latest.items() if cid in thread_ids}
