@@ -52,20 +52,27 @@ def _kind(k: str) -> Column:
 
 
 def fold_events(events: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    return _fold(events, max_rows)[0]
+    """Each distinct event with the state in force just before it.
 
+    Adds ``created_before`` (the conversation exists: a create with a smaller
+    seq, or a stored thread), ``first_create`` (this is the conversation's
+    creating event), ``status_before`` (status after the applied events
+    before it, null before creation), ``last_switch_kind`` (kind of the
+    latest create, cancel or resume with a smaller seq, creates included) and
+    ``outcome`` for messages: 'invalid', 'not_found', 'cancelled' or
+    'accepted'.
+    """
+    return _fold(distinct_events(events), max_rows)[0]
 
-def _fold(events: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """Each distinct event with the state in force just before it.
 
-    Adds ``created_before`` (a create with a smaller seq exists),
-    ``first_create`` (this is the conversation's creating event),
-    ``status_before`` (status after the applied events before it, null
-    before creation), ``last_switch_kind`` (kind of the latest create, cancel
-    or resume with a smaller seq, creates included) and ``outcome`` for
-    messages: 'invalid', 'not_found', 'cancelled' or 'accepted'.
+def _fold(e: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """``fold_events`` over distinct events, also returning the hot-key table.
+
+    When ``e`` carries ``_known`` and ``_stored_status`` (events joined to
+    stored threads), a stored conversation starts created with its stored
+    status.
     """
-    e = distinct_events(events)
+    stored = "_known" in e.columns
     hot = hot_keys(e, KEY, ORDER, max_rows)
     blocked = split_hot_keys(e, KEY, ORDER, 0, max_rows, hot=hot)
     step1 = last_before(blocked, KEY, ORDER, {
@@ -73,20 +80,30 @@ def _fold(events: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame | None
         "last_switch_kind": F.when(F.col("kind").isin("create", "cancel", "resume"), F.col("kind")),
     }, split=hot is not None)
     created = F.coalesce(F.col("_created"), F.lit(False))
-    step1 = step1.withColumn("created_before", created).withColumn("first_create", _kind("create") & ~created)
+    if stored:
+        created = created | F.coalesce(F.col("_known"), F.lit(False))
+    step1 = step1.withColumn("created_before", created).withColumn("first_create", _kind("create") & ~F.col("created_before"))
     applied_switch = (
         F.when(F.col("first_create"), F.lit(ACTIVE))
         .when(F.col("created_before") & _kind("cancel"), F.lit(CANCELLED))
         .when(F.col("created_before") & _kind("resume"), F.lit(ACTIVE))
     )
     step2 = last_before(step1, KEY, ORDER, {"status_before": applied_switch}, split=hot is not None)
+    if stored:
+        step2 = step2.withColumn("status_before", F.coalesce(F.col("status_before"), F.col("_stored_status")))
+    cancelled = F.col("last_switch_kind") == F.lit("cancel")
+    if stored:
+        # Without a switch event of its own, a stored thread keeps its stored status.
+        cancelled = F.coalesce(cancelled, F.col("_stored_status") == F.lit(CANCELLED))
     outcome = (
         F.when(F.col("content").isNull(), F.lit(INVALID))
         .when(~F.col("created_before"), F.lit(NOT_FOUND))
-        .when(F.col("last_switch_kind") == F.lit("cancel"), F.lit(CANCELLED))
+        .when(F.coalesce(cancelled, F.lit(False)), F.lit(CANCELLED))
         .otherwise(F.lit(ACCEPTED))
     )
-    folded = step2.withColumn("outcome", F.when(_kind("message"), outcome)).drop("_created", BLOCK, HALO, SPLIT)
+    folded = step2.withColumn("outcome", F.when(_kind("message"), outcome)).drop(
+        "_created", "_known", "_stored_status", BLOCK, HALO, SPLIT
+    )
     return folded, hot
 
 
@@ -182,8 +199,6 @@ def messages_from_events(events: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) ->
 def _reply_summaries(turns: DataFrame, n: int, max_rows: int, hot) -> DataFrame:
     """Summary after each reply from the ``n`` stored turns before it."""
     t = turns.select(F.col(ORDER).alias("_o"), KEY, "role", "content")
-    if hot is not None and hot is not True:
-        hot = hot.withColumnRenamed(ORDER, "_o")
     blocked = split_hot_keys(t, KEY, "_o", n, max_rows, hot=hot)
     frame = key_window(KEY, "_o").rowsBetween(-n, 0)
     with_turns = blocked.withColumn("_turns", F.collect_list(F.struct("role", "content")).over(frame))
@@ -195,7 +210,7 @@ def _reply_summaries(turns: DataFrame, n: int, max_rows: int, hot) -> DataFrame:
 
 def conversation_snapshot(events: DataFrame, n: int = CONTEXT_MESSAGES, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """The current conversations table folded from the whole event log."""
-    folded, hot = _fold(events, max_rows)
+    folded, hot = _fold(distinct_events(events), max_rows)
     folded = materialize(folded)
     created = _created_from_fold(folded)
     return _fold_into(created, folded, stored_turns(folded, created), n, max_rows, hot=hot)
@@ -262,7 +277,7 @@ def _events_on_store(threads: DataFrame, events: DataFrame, max_rows: int):
     events applied on top of stored conversations."""
     stored = threads.select(F.col("id").alias(KEY), F.lit(True).alias("_known"), F.col("status").alias("_stored_status"))
     evts = distinct_events(events).join(stored, on=KEY, how="left")
-    folded, hot = _fold_with_start(evts, max_rows)
+    folded, hot = _fold(evts, max_rows)
     folded = materialize(folded)
     # Stored conversations count as created, so the fold marks a creating
     # event only for conversations the events themselves create.
@@ -276,30 +291,6 @@ def event_turns(threads: DataFrame, events: DataFrame, max_rows: int = DEFAULT_M
     return _events_on_store(threads, events, max_rows)[3].drop("_ts")
 
 
-def _fold_with_start(evts: DataFrame, max_rows: int) -> DataFrame:
-    """``fold_events`` for conversations that may already exist: stored ones
-    (``_known``) begin created, with their stored status."""
-    known = F.coalesce(F.col("_known"), F.lit(False))
-    hot = hot_keys(evts, KEY, ORDER, max_rows)
-    blocked = split_hot_keys(evts, KEY, ORDER, 0, max_rows, hot=hot)
-    step1 = last_before(blocked, KEY, ORDER, {
-        "_created": F.when(_kind("create"), F.lit(True)),
-        "last_switch_kind": F.when(F.col("kind").isin("create", "cancel", "resume"), F.col("kind")),
-    }, split=hot is not None)
-    created = known | F.coalesce(F.col("_created"), F.lit(False))
-    step1 = step1.withColumn("created_before", created).withColumn("first_create", _kind("create") & ~created)
-    applied_switch = (
-        F.when(F.col("first_create"), F.lit(ACTIVE))
-        .when(F.col("created_before") & _kind("cancel"), F.lit(CANCELLED))
-        .when(F.col("created_before") & _kind("resume"), F.lit(ACTIVE))
-    )
-    step2 = last_before(step1, KEY, ORDER, {"_switch_before": applied_switch}, split=hot is not None)
-    folded = step2.withColumn(
-        "status_before", F.coalesce(F.col("_switch_before"), F.col("_stored_status"))
-    ).drop("_created", "_switch_before", "_known", "_stored_status", BLOCK, HALO, SPLIT)
-    return folded, hot
-
-
 def append_user_messages(threads: DataFrame, messages: DataFrame, events: DataFrame,
                          max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """The user turns that accepted messages add to ``chat_messages``: null
@@ -323,7 +314,7 @@ def conversation_turn_latency(events: DataFrame, max_rows: int = DEFAULT_MAX_ROW
 
     A negative wait means the reply's event time precedes the message's
     (client clocks are not checked)."""
-    folded, hot = _fold(events, max_rows)
+    folded, hot = _fold(distinct_events(events), max_rows)
     turns = stored_turns(folded, _created_from_fold(folded)).select(ORDER, KEY, "role", "_ts")
     blocked = split_hot_keys(turns, KEY, ORDER, 1, max_rows, hot=hot)
     w = key_window(KEY, ORDER)

@@ -66,13 +66,7 @@ def process_turns(spark: SparkSession, root: str, out: str,
     messages = read_table(spark, root, "chat_messages")
     events = read_table(spark, root, "conversation_events").filter(F.col("kind") != "reply")
     base, folded, _, turns = conv_ops._events_on_store(threads, events, 1 << 62)
-    outcomes = folded.filter(F.col("kind") == "message").select(
-        "seq", "conversation_id",
-        F.when(F.col("content").isNull(), F.lit("invalid"))
-        .when(~F.col("created_before"), F.lit("not_found"))
-        .when(F.coalesce(F.col("status_before"), F.lit("active")) == "cancelled", F.lit("cancelled"))
-        .otherwise(F.lit("accepted")).alias("outcome"),
-    )
+    outcomes = folded.filter(F.col("kind") == "message").select("seq", "conversation_id", "outcome")
     outcomes.write.parquet(os.path.join(out, "outcomes"))
     routing = base.select(F.col("id").alias("conversation_id"), "provider", "model", route(F.col("provider")).alias("route"))
     pending = positions(

@@ -28,7 +28,8 @@ def test_turns_run_in_order_with_replies_in_context(spark, tmp_path):
     ship_by_value(sys.modules[__name__])
     root = str(tmp_path / "root")
     threads = spark.createDataFrame(
-        [("s", "T", "openai", "m", "active", "", _t(0), _t(0), None)],
+        [("s", "T", "openai", "m", "active", "", _t(0), _t(0), None),
+         ("x", "X", "mock", "m", "cancelled", "", _t(0), _t(0), None)],
         "id string, title string, provider string, model string, status string, summary string, "
         "created_at timestamp, updated_at timestamp, last_message_at timestamp",
     )
@@ -48,6 +49,7 @@ def test_turns_run_in_order_with_replies_in_context(spark, tmp_path):
         (16, "n", "cancel", _t(16), None, None, None, None),
         (17, "n", "message", _t(17), None, None, None, "blocked"),
         (18, "z", "message", _t(18), None, None, None, "nobody"),
+        (19, "x", "message", _t(19), None, None, None, "still cancelled"),
     ], "seq long, conversation_id string, kind string, ts timestamp, title string, provider string, model string, content string")
     write_new(threads, root, "chat_threads")
     write_new(messages, root, "chat_messages")
@@ -56,7 +58,7 @@ def test_turns_run_in_order_with_replies_in_context(spark, tmp_path):
     out = process_turns(spark, root, str(tmp_path / "out"), clients)
     outcomes = {r["seq"]: r["outcome"] for r in out["outcomes"].collect()}
     assert outcomes == {10: "accepted", 11: "accepted", 12: "accepted", 13: "accepted", 15: "accepted",
-                        17: "cancelled", 18: "not_found"}
+                        17: "cancelled", 18: "not_found", 19: "cancelled"}
     calls = {r["input_text"]: r for r in out["calls"].collect()}
     assert calls["a"]["output_text"] == "re:a|saw:old-reply"
     assert calls["b"]["output_text"] == "re:b|saw:re:a|saw:old-reply"
@@ -68,5 +70,5 @@ def test_turns_run_in_order_with_replies_in_context(spark, tmp_path):
     assert sum(1 for m in new if m["role"] == "user") == 5 and sum(1 for m in new if m["role"] == "assistant") == 4
     assert min(m["id"] for m in new) > 2
     threads_out = {r["id"]: r for r in out["threads"].collect()}
-    assert threads_out["n"]["status"] == "cancelled"
+    assert threads_out["n"]["status"] == "cancelled" and threads_out["x"]["status"] == "cancelled"
     assert "re:c" in threads_out["s"]["summary"]
