@@ -41,6 +41,32 @@ def _plain(value):
     return value
 
 
+def call_model(generate: ModelFn, messages: list, model: str) -> dict:
+    """One timed model call; an exception becomes an error result."""
+    started = datetime.now(timezone.utc)
+    t0 = time.perf_counter()
+    try:
+        text, usage = generate(messages, model)
+        status, error, error_type = "success", None, None
+        text = "" if text is None else str(text)
+        usage = usage if isinstance(usage, dict) else {}
+    except Exception as exc:
+        text, usage, status = "", {}, "error"
+        error, error_type = str(exc), type(exc).__name__
+    latency = int((time.perf_counter() - t0) * 1000)
+    finished = datetime.now(timezone.utc)
+    return {
+        "status": status,
+        "started_at": pd.Timestamp(started),
+        "finished_at": pd.Timestamp(finished),
+        "latency_ms": latency,
+        "output_text": text,
+        "usage": json.dumps(usage, ensure_ascii=True),
+        "error_message": error,
+        "error_type": error_type,
+    }
+
+
 def _call_partition(clients: Mapping[str, Callable[[], ModelFn]], keep: list[str] = ()):
     columns = [c.split()[0] for c in CALL_SCHEMA.split(", ")] + list(keep)
 
@@ -54,33 +80,14 @@ def _call_partition(clients: Mapping[str, Callable[[], ModelFn]], keep: list[str
                     made[route] = clients[route]()
                 messages = [{"role": m["role"], "content": m["content"]} for m in row.context]
                 user_text = next((m["content"] for m in reversed(messages) if m["role"] == "user"), "")
-                started = datetime.now(timezone.utc)
-                t0 = time.perf_counter()
-                try:
-                    text, usage = made[route](messages, row.model)
-                    status, error, error_type = "success", None, None
-                    text = "" if text is None else str(text)
-                    usage = usage if isinstance(usage, dict) else {}
-                except Exception as exc:
-                    text, usage, status = "", {}, "error"
-                    error, error_type = str(exc), type(exc).__name__
-                latency = int((time.perf_counter() - t0) * 1000)
-                finished = datetime.now(timezone.utc)
                 out.append({
                     **{k: _plain(getattr(row, k)) for k in keep},
                     "request_id": row.request_id,
                     "conversation_id": row.conversation_id,
                     "provider": row.provider,
                     "model": row.model,
-                    "status": status,
-                    "started_at": pd.Timestamp(started),
-                    "finished_at": pd.Timestamp(finished),
-                    "latency_ms": latency,
                     "input_text": user_text,
-                    "output_text": text,
-                    "usage": json.dumps(usage, ensure_ascii=True),
-                    "error_message": error,
-                    "error_type": error_type,
+                    **call_model(made[route], messages, row.model),
                 })
             yield pd.DataFrame(out, columns=columns)
 

@@ -6,13 +6,15 @@ the last ``n`` stored turns including it) goes to the conversation's model
 client, the call is logged as telemetry, a successful reply is stored as an
 assistant turn and the conversation's summary and times are updated.
 
-A reply is part of the next turn's context, so turns of one conversation
-are processed in rounds: round ``r`` takes every conversation's ``r``-th
-pending turn. Each round's model results and each conversation's recent
-turns are written to the output folder before the next round reads them,
-which cuts the lineage and keeps a task retry from calling a model again
-for an earlier round. The number of rounds is the largest number of
-pending turns of one conversation.
+A reply is part of the next turn's context, so a conversation's turns run
+in order: each round gives every conversation a task that runs up to
+``per_task`` of its pending turns one after another, carrying its recent
+turns from the previous round. Tasks never hold more than ``per_task``
+turns of one conversation, and the number of rounds is the largest number
+of pending turns of one conversation divided by ``per_task``. Each round's
+results (with the recent turns) are written to the output folder before the
+next round reads them, which cuts the lineage and keeps a task retry from
+calling a model again for an earlier round.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,7 +59,8 @@ def _turn_array(recent: DataFrame) -> DataFrame:
 
 def process_turns(spark: SparkSession, root: str, out: str,
                   clients: Mapping[str, Callable[[], inf_ops.ModelFn]],
-                  n: int = CONTEXT_MESSAGES, system_prompt: str = SYSTEM_PROMPT) -> dict[str, DataFrame]:
+                  n: int = CONTEXT_MESSAGES, system_prompt: str = SYSTEM_PROMPT,
+                  per_task: int = 32) -> dict[str, DataFrame]:
     """Process the message events under ``root`` against its stored
     conversations; writes under ``out``, a folder that must not exist yet,
     and returns the new tables:
@@ -80,35 +85,34 @@ def process_turns(spark: SparkSession, root: str, out: str,
 
     # A summary reads the n turns before a reply and the reply itself, so
     # n + 1 recent turns are carried; a context uses the last n - 1 of them.
-    # A conversation in round r + 1 was also in round r (its pending turns
-    # are numbered 1, 2, ...), so each round's output row carries that
-    # conversation's recent turns into the next round.
+    # Round r takes each conversation's pending turns numbered
+    # (r - 1) * per_task + 1 .. r * per_task and runs them in order inside one
+    # task, each call seeing the replies before it. A conversation in round
+    # r + 1 was also in round r, so round r's output carries its recent turns.
     keep = n + 1
     turn_type = "array<struct<role:string,content:string>>"
     state = _turn_array(_recent_from_messages(messages, keep))
+    rounds = (rounds + per_task - 1) // per_task
+    step = _round_fn(dict(clients), n, keep, system_prompt)
+    import sys
+
+    from parlance.session import ship_by_value
+
+    ship_by_value(sys.modules[__name__])
+    ship_by_value(sys.modules[inf_ops.__name__])
     for r in range(1, rounds + 1):
-        turn = pending.filter(F.col("round") == r)
+        batch = pending.filter(F.col("round").between((r - 1) * per_task + 1, r * per_task))
         if r > 1:
-            state = spark.read.parquet(os.path.join(out, "rounds", f"round={r - 1}")).select(
-                "conversation_id", F.col("recent").alias("_turns")
-            )
-        turns = F.coalesce(F.col("_turns"), F.array().cast(turn_type))
-        ctx = turn.join(state, on="conversation_id", how="left").select(
-            F.col("seq").alias("id"), "conversation_id", "provider", "model", "route",
-            turns.alias("carry_turns"),
-            F.struct(F.lit("user").alias("role"), F.col("content").alias("content")).alias("carry_user"),
-        ).withColumn(
-            "context",
-            with_system_prompt(F.concat(_last(F.col("carry_turns"), n - 1), F.array(F.col("carry_user"))), system_prompt),
+            previous = spark.read.parquet(os.path.join(out, "rounds", f"round={r - 1}"))
+            state = previous.groupBy("conversation_id").agg(F.max_by("recent", "position").alias("_turns"))
+        work = batch.join(state, on="conversation_id", how="left").select(
+            inf_ops.request_id(F.col("conversation_id"), F.col("seq")).alias("request_id"),
+            "conversation_id", "provider", "model", "route", "seq", F.col("round").alias("position"), "content",
+            F.coalesce(F.col("_turns"), F.array().cast(turn_type)).alias("carry_turns"),
+        )
+        work.groupBy("conversation_id").applyInPandas(step, ROUND_SCHEMA).write.parquet(
+            os.path.join(out, "rounds", f"round={r}")
         )
-        results = inf_ops.batch_infer(ctx, clients, keep=["carry_turns", "carry_user"])
-        reply = F.when(
-            F.col("status") == "success",
-            F.array(F.struct(F.lit("assistant").alias("role"), F.col("output_text").alias("content"))),
-        ).otherwise(F.array().cast(turn_type))
-        results.withColumn(
-            "recent", _last(F.concat(F.col("carry_turns"), F.array(F.col("carry_user")), reply), keep)
-        ).drop("carry_turns", "carry_user").write.parquet(os.path.join(out, "rounds", f"round={r}"))
 
     call_columns = [c.split()[0] for c in inf_ops.CALL_SCHEMA.split(", ")]
     calls = (spark.read.parquet(os.path.join(out, "rounds")).select(*call_columns) if rounds else
@@ -140,6 +144,45 @@ def _new_messages(pending: DataFrame, calls: DataFrame, messages: DataFrame) ->
     return users.unionByName(replies)
 
 
+ROUND_SCHEMA = (
+    inf_ops.CALL_SCHEMA
+    + ", seq long, position int, recent array<struct<role:string,content:string>>"
+)
+
+
+def _round_fn(clients, n: int, keep: int, system_prompt: str):
+    """The per-conversation step of one round: the conversation's turns of
+    the round in order, each call's context built from the turns carried in
+    and the replies before it."""
+    made: dict = {}
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("position")
+        first = pdf.iloc[0]
+        turns = [{"role": t["role"], "content": t["content"]} for t in first["carry_turns"]]
+        route, model = first["route"], first["model"]
+        if route not in made:
+            made[route] = clients[route]()
+        out = []
+        for row in pdf.itertuples(index=False):
+            user = {"role": "user", "content": row.content}
+            context = [{"role": "system", "content": system_prompt}] + turns[-(n - 1):] + [user] if n > 1 else \
+                [{"role": "system", "content": system_prompt}, user]
+            result = inf_ops.call_model(made[route], context, model)
+            turns = turns + [user]
+            if result["status"] == "success":
+                turns = turns + [{"role": "assistant", "content": result["output_text"]}]
+            turns = turns[-keep:]
+            out.append({
+                "request_id": row.request_id, "conversation_id": row.conversation_id,
+                "provider": row.provider, "model": row.model, "input_text": row.content,
+                **result, "seq": int(row.seq), "position": int(row.position), "recent": list(turns),
+            })
+        return pd.DataFrame(out)
+
+    return run
+
+
 def _last(arr, k: int):
     return F.slice(arr, F.greatest(F.size(arr) - F.lit(k - 1), F.lit(1)), k)
 
@@ -155,7 +198,7 @@ def _updated_threads(base: DataFrame, folded: DataFrame, spark: SparkSession, ou
         return folded_threads
     done = spark.read.parquet(os.path.join(out, "rounds")).filter(F.col("status") == "success")
     last = done.groupBy("conversation_id").agg(
-        F.max_by(F.struct("recent", "finished_at"), "round").alias("_last")
+        F.max_by(F.struct("recent", "finished_at"), "position").alias("_last")
     ).select(
         F.col("conversation_id").alias("id"),
         summary_text(F.col("_last.recent")).alias("_summary"),

@@ -24,7 +24,11 @@ def _t(i):
     return dt.datetime(2026, 3, 2, 0, 0, i)
 
 
-def test_turns_run_in_order_with_replies_in_context(spark, tmp_path):
+import pytest
+
+
+@pytest.mark.parametrize("per_task", [1, 2, 32])
+def test_turns_run_in_order_with_replies_in_context(spark, tmp_path, per_task):
     ship_by_value(sys.modules[__name__])
     root = str(tmp_path / "root")
     threads = spark.createDataFrame(
@@ -55,7 +59,7 @@ def test_turns_run_in_order_with_replies_in_context(spark, tmp_path):
     write_new(messages, root, "chat_messages")
     events.write.parquet(f"{root}/conversation_events.parquet")
     clients = {"openai": make_model, "anthropic": make_model, "mock": make_model}
-    out = process_turns(spark, root, str(tmp_path / "out"), clients)
+    out = process_turns(spark, root, str(tmp_path / "out"), clients, per_task=per_task)
     outcomes = {r["seq"]: r["outcome"] for r in out["outcomes"].collect()}
     assert outcomes == {10: "accepted", 11: "accepted", 12: "accepted", 13: "accepted", 15: "accepted",
                         17: "cancelled", 18: "not_found", 19: "cancelled"}
