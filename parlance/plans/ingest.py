@@ -9,7 +9,6 @@ from parlance.operators import ingest as ops
 from parlance.plans.store import append
 from parlance.session import materialize
 from parlance.sources import read_table, table_path
-from parlance.sources.tables import SCHEMAS
 
 QUARANTINE = "telemetry_quarantine"
 
@@ -56,7 +55,7 @@ def quarantined(spark: SparkSession, store: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-__all__ = ["ingest_lines", "ingest_telemetry", "quarantined", "SCHEMAS"]
+__all__ = ["ingest_files", "ingest_lines", "ingest_telemetry", "quarantined"]
 
 
 def ingest_files(spark: SparkSession, path: str, store: str) -> DataFrame:

@@ -31,7 +31,7 @@ from parlance.functions.routing import route
 from parlance.operators import conversations as conv_ops
 from parlance.operators import inference as inf_ops
 from parlance.operators import telemetry as tel_ops
-from parlance.operators.transcripts import CONTEXT_MESSAGES, SYSTEM_PROMPT, summary_text, with_system_prompt
+from parlance.operators.transcripts import CONTEXT_MESSAGES, SYSTEM_PROMPT, summary_text
 from parlance.operators.windows import positions
 from parlance.sources import read_table
 
