@@ -40,9 +40,6 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame
 
 def ingest_telemetry(spark: SparkSession, lines_root: str, store: str) -> DataFrame:
     """Ingest the ``telemetry_payloads`` table under ``lines_root`` into ``store``."""
-    from parlance.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
     return ingest_lines(spark, read_table(spark, lines_root, "telemetry_payloads"), store)
 
 
@@ -55,14 +52,11 @@ def quarantined(spark: SparkSession, store: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-__all__ = ["ingest_files", "ingest_lines", "ingest_telemetry", "quarantined"]
 
 
 def ingest_files(spark: SparkSession, path: str, store: str) -> DataFrame:
     """Ingest JSON-lines telemetry files under ``path`` (see
     ``sources.lines``) into ``store``; returns the receipts."""
-    from parlance.session import ensure_checkpoint_dir
     from parlance.sources.lines import read_payload_lines
 
-    ensure_checkpoint_dir(spark)
     return ingest_lines(spark, read_payload_lines(spark, path), store)
