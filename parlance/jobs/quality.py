@@ -22,3 +22,7 @@ def orphan_records(spark: SparkSession, root: str) -> DataFrame:
 
 def telemetry_loss_report(spark: SparkSession, root: str) -> DataFrame:
     return ops.telemetry_loss_report(read_table(spark, root, "model_calls"), read_table(spark, root, "inference_logs"))
+
+
+def ingest_backlog_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return ops.ingest_backlog_by_hour(read_table(spark, root, "telemetry_payloads"), read_table(spark, root, "inference_logs"))

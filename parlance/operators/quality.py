@@ -90,6 +90,25 @@ def telemetry_loss_report(calls: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
+def ingest_backlog_by_hour(lines: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per hour: telemetry lines that arrived (by ``arrived_at``) and logs
+    stored (by ``created_at``), to see ingest falling behind arrivals.
+    Each side is reduced to one row per hour before the join."""
+    from parlance.functions.text import hour_bucket
+
+    arrived = lines.groupBy(hour_bucket(F.col("arrived_at")).alias("hour_bucket")).agg(
+        F.count(F.lit(1)).alias("lines_arrived")
+    )
+    stored = logs.groupBy(hour_bucket(F.col("created_at")).alias("hour_bucket")).agg(
+        F.count(F.lit(1)).alias("logs_stored")
+    )
+    return arrived.join(stored, on="hour_bucket", how="full_outer").select(
+        "hour_bucket",
+        F.coalesce(F.col("lines_arrived"), F.lit(0)).alias("lines_arrived"),
+        F.coalesce(F.col("logs_stored"), F.lit(0)).alias("logs_stored"),
+    )
+
+
 # Reference SQL (DuckDB) over views named as the tables.
 ORPHAN_RECORDS_SQL = """
 SELECT 'chat_messages' AS table_name, conversation_id, count(*) AS rows FROM chat_messages
@@ -115,3 +134,13 @@ LEFT JOIN (SELECT DISTINCT request_id FROM inference_logs WHERE request_id IS NO
   ON c.request_id = d.request_id
 GROUP BY 1, 2
 """
+
+INGEST_BACKLOG_BY_HOUR_SQL = """
+WITH a AS (SELECT strftime(arrived_at AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS hour_bucket, count(*) AS n
+           FROM telemetry_payloads GROUP BY 1),
+     s AS (SELECT strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS hour_bucket, count(*) AS n
+           FROM inference_logs GROUP BY 1)
+SELECT coalesce(a.hour_bucket, s.hour_bucket) AS hour_bucket,
+       coalesce(a.n, 0) AS lines_arrived, coalesce(s.n, 0) AS logs_stored
+FROM a FULL OUTER JOIN s ON a.hour_bucket = s.hour_bucket
+"""
