@@ -32,7 +32,7 @@ from parlance.operators import conversations as conv_ops
 from parlance.operators import inference as inf_ops
 from parlance.operators import telemetry as tel_ops
 from parlance.operators.transcripts import CONTEXT_MESSAGES, SYSTEM_PROMPT, summary_text
-from parlance.operators.windows import positions
+from parlance.operators.windows import DEFAULT_MAX_ROWS, positions
 from parlance.sources import read_table
 
 
@@ -60,26 +60,30 @@ def _turn_array(recent: DataFrame) -> DataFrame:
 def process_turns(spark: SparkSession, root: str, out: str,
                   clients: Mapping[str, Callable[[], inf_ops.ModelFn]],
                   n: int = CONTEXT_MESSAGES, system_prompt: str = SYSTEM_PROMPT,
-                  per_task: int = 32) -> dict[str, DataFrame]:
+                  per_task: int = 32, max_rows: int = DEFAULT_MAX_ROWS) -> dict[str, DataFrame]:
     """Process the message events under ``root`` against its stored
-    conversations; writes under ``out``, a folder that must not exist yet,
-    and returns the new tables:
+    conversations; writes under ``out`` and returns the new tables:
     ``outcomes`` (gate result per message), ``calls`` (model results),
     ``telemetry`` (payload lines), ``messages`` (new user and assistant
-    turns) and ``threads`` (the updated conversations)."""
+    turns) and ``threads`` (the updated conversations).
+
+    ``out`` belongs to the job. Every step commits its own folder; run again
+    with the same ``out`` after a failure, the job keeps the committed steps
+    (no model is called again for a committed round) and redoes only the
+    step that did not finish."""
     threads = read_table(spark, root, "chat_threads")
     messages = read_table(spark, root, "chat_messages")
     events = read_table(spark, root, "conversation_events").filter(F.col("kind") != "reply")
-    base, folded, _, turns = conv_ops._events_on_store(threads, events, 1 << 62)
+    base, folded, _, turns = conv_ops._events_on_store(threads, events, max_rows)
     outcomes = folded.filter(F.col("kind") == "message").select("seq", "conversation_id", "outcome")
-    outcomes.write.parquet(os.path.join(out, "outcomes"))
+    _write_once(spark, outcomes, os.path.join(out, "outcomes"))
     routing = base.select(F.col("id").alias("conversation_id"), "provider", "model", route(F.col("provider")).alias("route"))
     pending = positions(
         turns.filter(F.col("role") == "user").select("seq", "conversation_id", "content", "created_at"),
-        "conversation_id", "seq", name="round",
+        "conversation_id", "seq", max_rows, name="round",
     ).join(routing, on="conversation_id", how="inner")
     pending_path = os.path.join(out, "pending")
-    pending.write.parquet(pending_path)
+    _write_once(spark, pending, pending_path)
     pending = spark.read.parquet(pending_path)
     rounds = pending.agg(F.max("round")).first()[0] or 0
 
@@ -110,15 +114,14 @@ def process_turns(spark: SparkSession, root: str, out: str,
             "conversation_id", "provider", "model", "route", "seq", F.col("round").alias("position"), "content",
             F.coalesce(F.col("_turns"), F.array().cast(turn_type)).alias("carry_turns"),
         )
-        work.groupBy("conversation_id").applyInPandas(step, ROUND_SCHEMA).write.parquet(
-            os.path.join(out, "rounds", f"round={r}")
-        )
+        _write_once(spark, work.groupBy("conversation_id").applyInPandas(step, ROUND_SCHEMA),
+                    os.path.join(out, "rounds", f"round={r}"))
 
     call_columns = [c.split()[0] for c in inf_ops.CALL_SCHEMA.split(", ")]
     calls = (spark.read.parquet(os.path.join(out, "rounds")).select(*call_columns) if rounds else
              spark.createDataFrame([], inf_ops.CALL_SCHEMA))
     telemetry = tel_ops.call_telemetry_lines(calls)
-    telemetry.select("line").write.text(os.path.join(out, "telemetry"))
+    _write_once(spark, telemetry.select("line"), os.path.join(out, "telemetry"), text=True)
     return {
         "outcomes": spark.read.parquet(os.path.join(out, "outcomes")),
         "calls": calls,
@@ -128,6 +131,17 @@ def process_turns(spark: SparkSession, root: str, out: str,
     }
 
 
+def _write_once(spark: SparkSession, df: DataFrame, path: str, text: bool = False) -> None:
+    """Write ``df`` to ``path`` unless an earlier run already committed it
+    there; an uncommitted folder is this job's own unfinished write."""
+    from parlance.streaming.ingest import _path_exists
+
+    if _path_exists(spark, os.path.join(path, "_SUCCESS")):
+        return
+    writer = df.write.mode("overwrite")
+    writer.text(path) if text else writer.parquet(path)
+
+
 def _new_messages(pending: DataFrame, calls: DataFrame, messages: DataFrame) -> DataFrame:
     """User turns (ids from their event seq, offset above stored ids) and the
     assistant turns of successful calls."""
@@ -193,7 +207,7 @@ def _updated_threads(base: DataFrame, folded: DataFrame, spark: SparkSession, ou
     succeeded, the summary and time of the last reply, read from the recent
     turns carried out of that reply's round."""
     no_turns = spark.createDataFrame([], "seq long, conversation_id string, role string, content string")
-    folded_threads = conv_ops._fold_into(base, folded, no_turns, n, 1 << 62, hot=None)
+    folded_threads = conv_ops._fold_into(base, folded, no_turns, n, DEFAULT_MAX_ROWS, hot=None)
     if not rounds:
         return folded_threads
     done = spark.read.parquet(os.path.join(out, "rounds")).filter(F.col("status") == "success")

@@ -76,3 +76,30 @@ def test_turns_run_in_order_with_replies_in_context(spark, tmp_path, per_task):
     threads_out = {r["id"]: r for r in out["threads"].collect()}
     assert threads_out["n"]["status"] == "cancelled" and threads_out["x"]["status"] == "cancelled"
     assert "re:c" in threads_out["s"]["summary"]
+
+
+def test_rerun_keeps_committed_rounds(spark, tmp_path):
+    ship_by_value(sys.modules[__name__])
+    root = str(tmp_path / "root")
+    threads = spark.createDataFrame(
+        [("s", "T", "openai", "m", "active", "", _t(0), _t(0), None)],
+        "id string, title string, provider string, model string, status string, summary string, "
+        "created_at timestamp, updated_at timestamp, last_message_at timestamp",
+    )
+    messages = spark.createDataFrame(
+        [], "id long, conversation_id string, role string, content string, created_at timestamp, provider string, "
+        "model string, token_count long, latency_ms long, metadata_json string",
+    )
+    events = spark.createDataFrame(
+        [(i, "s", "message", _t(i), None, None, None, f"m{i}") for i in range(1, 5)],
+        "seq long, conversation_id string, kind string, ts timestamp, title string, provider string, model string, content string",
+    )
+    write_new(threads, root, "chat_threads")
+    write_new(messages, root, "chat_messages")
+    events.write.parquet(f"{root}/conversation_events.parquet")
+    clients = {"openai": make_model, "anthropic": make_model, "mock": make_model}
+    out = str(tmp_path / "out")
+    first = sorted((r["input_text"], r["finished_at"]) for r in process_turns(spark, root, out, clients, per_task=1)["calls"].collect())
+    again = sorted((r["input_text"], r["finished_at"]) for r in process_turns(spark, root, out, clients, per_task=1)["calls"].collect())
+    # The second run calls no model: every round was committed by the first.
+    assert first == again and len(first) == 4
