@@ -122,3 +122,56 @@ def stored_output(spark: SparkSession, out: str, name: str = "logs") -> DataFram
         return spark.createDataFrame([], schema)
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     return spark.read.schema(schema).parquet(folder).select(*columns)
+
+
+# Arrival seq of a streamed line: batch id, then file rank in the batch, then
+# line number, each in its own bit range.
+BATCH_SHIFT, FILE_SHIFT = 1 << 40, 1 << 20
+
+
+class LineFilesSink:
+    """``foreachBatch`` target for whole JSON-lines files: numbers each
+    batch's lines in arrival order and hands them to an ``IngestSink``."""
+
+    def __init__(self, sink: IngestSink):
+        self.sink = sink
+
+    def __call__(self, files: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import Window
+
+        order = Window.orderBy("arrived_at", "_file")
+        ranked = files.withColumn("_rank", F.row_number().over(order))
+        lines = ranked.select(
+            "arrived_at", "_rank", F.posexplode(F.split(F.col("value"), "\n")).alias("_line", "body")
+        ).filter(F.length(F.regexp_replace("body", r"\s", "")) > 0)
+        raw = lines.select(
+            (F.lit(batch_id).cast("long") * F.lit(BATCH_SHIFT) + F.col("_rank") * F.lit(FILE_SHIFT) + F.col("_line")).alias("arrival_seq"),
+            "arrived_at",
+            "body",
+        )
+        self.sink(raw, batch_id)
+
+
+def start_stream_ingest_files(spark: SparkSession, path: str, out: str, checkpoint: str,
+                              initial_logs: DataFrame, initial_audit: DataFrame,
+                              max_files_per_trigger: int | None = None, available_now: bool = True):
+    """The continuous ingest over JSON-lines files arriving under ``path``.
+
+    Each file is read whole (one delivery batch; keep files small) so its
+    lines keep their order. The files of one micro-batch are ranked by
+    modification time, then path; the per-batch ranking runs over file rows
+    only, at most ``max_files_per_trigger`` of them.
+    """
+    reader = spark.readStream.option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+    )
+    sink = LineFilesSink(IngestSink(spark, out, initial_logs, initial_audit))
+    writer = files.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

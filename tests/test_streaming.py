@@ -108,3 +108,30 @@ def test_stream_conversations_equals_fold(spark, sf001, tmp_path):
         cid = r["conversation_id"]
         stored = [(role, content) for role, content, s in turns[cid] if s <= seq][-8:]
         assert [(t["role"], t["content"]) for t in r["context"]] == [("system", plain.SYSTEM_PROMPT)] + stored
+
+
+def test_stream_ingest_from_line_files(spark, sf001, tmp_path):
+    import json
+    import time
+
+    from parlance.operators import telemetry as TL
+
+    calls = read_table(spark, sf001, "model_calls")
+    lines = [r["line"] for r in TL.call_telemetry_lines(calls).orderBy("request_id").collect()]
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    empty_logs = read_table(spark, str(tmp_path / "none"), "inference_logs")
+    empty_audit = read_table(spark, str(tmp_path / "none"), "ingest_events")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    half = len(lines) // 2
+    (folder / "a.jsonl").write_text("\n".join(lines[:half]) + "\n")
+    IS.start_stream_ingest_files(spark, str(folder), out, ckpt, empty_logs, empty_audit).awaitTermination()
+    time.sleep(1.1)
+    # A resend of the first line arrives in a later file and must not be stored again.
+    (folder / "b.jsonl").write_text("\n".join([lines[0]] + lines[half:]) + "\n")
+    IS.start_stream_ingest_files(spark, str(folder), out, ckpt, empty_logs, empty_audit).awaitTermination()
+    stored = IS.stored_output(spark, out, "logs").collect()
+    assert sorted(r["request_id"] for r in stored) == sorted(json.loads(x)["request_id"] for x in lines)
+    assert len({r["id"] for r in stored}) == len(stored)
+    receipts = IS.stored_output(spark, out, "receipts").count()
+    assert receipts == len(lines) + 1
