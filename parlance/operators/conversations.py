@@ -327,3 +327,18 @@ def conversation_turn_latency(events: DataFrame, max_rows: int = DEFAULT_MAX_ROW
         ORDER, KEY, F.col("_prev_seq").alias("message_seq"),
         ((F.unix_micros("_ts") - F.unix_micros("_prev_ts")) / F.lit(1_000_000.0)).alias("wait_seconds"),
     )
+
+
+# Reference SQL (DuckDB) over a view named conversation_events.
+CREATE_CONVERSATIONS_SQL = """
+SELECT conversation_id AS id,
+       CASE WHEN title IS NULL OR title = '' THEN 'New conversation' ELSE title END AS title,
+       coalesce(provider, 'mock') AS provider,
+       coalesce(model, 'mock-chat') AS model,
+       'active' AS status, '' AS summary, ts AS created_at, ts AS updated_at,
+       CAST(NULL AS TIMESTAMPTZ) AS last_message_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY conversation_id ORDER BY seq) AS rn
+  FROM (SELECT DISTINCT * FROM conversation_events) WHERE kind = 'create')
+WHERE rn = 1
+"""

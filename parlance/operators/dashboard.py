@@ -344,3 +344,10 @@ FROM inference_logs
 WHERE status IS DISTINCT FROM 'success'
 GROUP BY 1, 2, 3
 """
+
+SLOWEST_CALLS_SQL = """
+SELECT provider, CAST(rank AS INTEGER) AS rank, request_id, latency_ms, status, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY provider ORDER BY latency_ms DESC, id ASC) AS rank
+  FROM inference_logs)
+WHERE rank <= 5
+"""

@@ -18,3 +18,10 @@ def list_conversations(threads: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) ->
     ``updated_at`` (ties by id), numbered without a single-task sort."""
     newest_first = -F.coalesce(F.unix_micros("updated_at"), F.lit(-(2 ** 62)))
     return global_rank(threads, newest_first, ["id"], max_rows)
+
+
+# Reference SQL (DuckDB) over a view named chat_threads.
+LIST_CONVERSATIONS_SQL = """
+SELECT *, CAST(row_number() OVER (ORDER BY updated_at DESC NULLS LAST, id ASC) AS INTEGER) AS rank
+FROM chat_threads
+"""

@@ -312,3 +312,17 @@ FROM (
   SELECT *, row_number() OVER (PARTITION BY conversation_id ORDER BY id DESC) AS rn FROM chat_messages)
 WHERE rn <= 8
 """
+
+CONVERSATION_ACTIVITY_STATS_SQL = """
+SELECT conversation_id,
+       count(*) AS messages,
+       count(*) FILTER (WHERE role = 'user') AS user_turns,
+       count(*) FILTER (WHERE role = 'assistant') AS assistant_turns,
+       count(*) FILTER (WHERE role = 'user' AND (next_role IS NULL OR next_role <> 'assistant')) AS unanswered_user_turns,
+       min(created_at) AS first_at,
+       max(created_at) AS last_at,
+       CAST(sum(coalesce(token_count, 0)) AS BIGINT) AS total_tokens,
+       avg(latency_ms) FILTER (WHERE role = 'assistant') AS mean_latency_ms
+FROM (SELECT *, lead(role) OVER (PARTITION BY conversation_id ORDER BY id) AS next_role FROM chat_messages)
+GROUP BY conversation_id
+"""
