@@ -181,3 +181,57 @@ def fold(events):
                 st["updated_at"] = ts
                 st["summary"] = summary(prev + [("assistant", content)])
     return outcomes, turns, state
+
+
+def lenient_int(v):
+    """The payload schema's integer: int, whole float, bool, or digit string."""
+    if isinstance(v, bool):
+        return int(v)
+    if isinstance(v, int):
+        return v
+    if isinstance(v, float) and v.is_integer():
+        return int(v)
+    if isinstance(v, str) and re.fullmatch(r"[+-]?[0-9]+", v):
+        return int(v)
+    return None
+
+
+PAYLOAD_FIELDS = [
+    "request_id", "conversation_id", "session_id", "provider", "model", "status", "latency_ms",
+    "prompt_tokens", "completion_tokens", "total_tokens", "input_preview", "output_preview",
+    "error_message", "error_type", "started_at", "finished_at", "raw_payload",
+]
+
+
+def parsed_payload(body):
+    """Validated field values of a valid line (raw_payload as canonical JSON)."""
+    obj = json.loads(body)
+    out = {}
+    for k in PAYLOAD_FIELDS:
+        v = obj.get(k)
+        if k in ("latency_ms", "prompt_tokens", "completion_tokens", "total_tokens"):
+            v = lenient_int(v) if v is not None else None
+        elif k == "raw_payload":
+            v = json.dumps(_normalise_numbers(v), sort_keys=True)
+        out[k] = v
+    return out
+
+
+def _normalise_numbers(v):
+    if isinstance(v, dict):
+        return {k: _normalise_numbers(x) for k, x in v.items()}
+    if isinstance(v, list):
+        return [_normalise_numbers(x) for x in v]
+    if isinstance(v, float) and v.is_integer() and not isinstance(v, bool):
+        return int(v)
+    return v
+
+
+def json_object_or_none(text):
+    if text is None:
+        return None
+    try:
+        v = json.loads(text)
+    except Exception:
+        return None
+    return v if isinstance(v, dict) else None
