@@ -158,3 +158,21 @@ def test_provider_spellings(spark, sf001):
         for provider, n in counts.items():
             g = got[(name, provider)]
             assert (g["rows"], g["route"], g["canonical"]) == (n, plain.route(provider), provider == plain.route(provider))
+
+
+def test_dedup_fields_and_reject_reasons(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        raw = read_table(spark, root, "telemetry_payloads")
+        first, arrivals = {}, collections.Counter()
+        for r in sorted(raw.collect(), key=lambda r: r["arrival_seq"]):
+            ok, rid = plain.validate(r["body"])
+            if ok:
+                arrivals[rid] += 1
+                first.setdefault(rid, (r["arrival_seq"], plain.parsed_payload(r["body"])))
+        got = {r["request_id"]: r for r in I.dedup_requests(I.parse_payloads(raw)).collect()}
+        assert set(got) == set(first)
+        for rid, (seq, p) in first.items():
+            g = got[rid]
+            assert (g["arrival_seq"], g["arrivals"], g["latency_ms"], g["status"]) == (seq, arrivals[rid], p["latency_ms"], p["status"])
+        for r in I.validate_payloads(raw).collect():
+            assert (r["reject_reason"] is None) == r["valid"] and (r["valid"] or r["reject_reason"])
