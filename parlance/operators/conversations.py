@@ -32,10 +32,12 @@ from parlance.operators.windows import (
     split_hot_keys,
 )
 
+# Values a create event falls back to when it gives none, and the two statuses.
 DEFAULT_TITLE = "New conversation"
 DEFAULT_PROVIDER = "mock"
 DEFAULT_MODEL = "mock-chat"
 ACTIVE, CANCELLED = "active", "cancelled"
+# Gate outcomes of a message event.
 ACCEPTED, NOT_FOUND, INVALID = "accepted", "not_found", "invalid"
 
 KEY, ORDER = "conversation_id", "seq"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from parlance.functions.text import hour_bucket
 
+# Number of newest logs the dashboard table shows.
 RECENT_LOGS = 10
 RECENT_COLUMNS = ["request_id", "conversation_id", "provider", "model", "status", "latency_ms", "created_at"]
 

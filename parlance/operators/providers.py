@@ -15,8 +15,10 @@ from parlance.functions.routing import route
 from parlance.operators.transcripts import context_windows
 from parlance.operators.windows import DEFAULT_MAX_ROWS
 
+# Fixed request settings: chat-completion temperature, messages-API token limit.
 OPENAI_TEMPERATURE = 0.4
 ANTHROPIC_MAX_TOKENS = 1024
+# Route of a turn whose conversation does not exist.
 NOT_FOUND = "not_found"
 
 

@@ -16,6 +16,7 @@ from parlance.functions.redaction import RULE_NAMES, matches_rule, preview, reda
 from parlance.functions.text import iso_utc
 from parlance.operators.parallel import spread
 
+# Code points kept of each redacted preview.
 PREVIEW_CHARS = 180
 
 PAYLOAD_FIELDS = [

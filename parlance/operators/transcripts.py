@@ -23,6 +23,8 @@ from parlance.operators.windows import (
 
 # Instruction placed before every model context.
 SYSTEM_PROMPT = "You are a concise, helpful assistant. Keep answers brief unless the user asks for depth."
+# Turns in a model context, code points kept of a summary and of a user hint,
+# and the phrase that asks the model to repeat the previous user text.
 CONTEXT_MESSAGES = 8
 SUMMARY_CHARS = 500
 HINT_CHARS = 200
