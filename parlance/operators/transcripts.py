@@ -155,8 +155,14 @@ def summary_text(turns: Column) -> Column:
     """``User topics: [...] | Assistant replies: [...]`` over the last two user
     and last two assistant texts of ``turns``, cut to 500 code points; a role
     with no text is left out, and no text at all gives ''."""
-    users = last_n(_user_texts(turns), 2)
-    replies = last_n(F.transform(F.filter(turns, lambda t: t["role"] == "assistant"), lambda t: t["content"]), 2)
+    users = _user_texts(turns)
+    replies = F.transform(F.filter(turns, lambda t: t["role"] == "assistant"), lambda t: t["content"])
+    return summary_of(users, replies)
+
+
+def summary_of(users: Column, replies: Column) -> Column:
+    """The summary from the user texts and the assistant texts in order."""
+    users, replies = last_n(users, 2), last_n(replies, 2)
     parts = F.concat_ws(
         " | ",
         F.when(F.size(users) > 0, F.concat(F.lit("User topics: "), py_list_literal(users))),
@@ -169,11 +175,17 @@ def rolling_summary(messages: DataFrame, n: int = CONTEXT_MESSAGES, max_rows: in
     """Per assistant turn: the summary stored on its conversation after it,
     built from the ``n`` turns before the reply and the reply itself."""
     m = messages.select(ORDER, KEY, "role", "content")
-    out = _with_window(m, n, max_rows).withColumn("_turns", _last_turns(n + 1))
+    frame = key_window(KEY, ORDER).rowsBetween(-n, 0)
+    # collect_list skips nulls, so each list holds one role's texts in order.
+    out = _with_window(m, n, max_rows).select(
+        "*",
+        F.collect_list(F.when(F.col("role") == "user", F.col("content"))).over(frame).alias("_users"),
+        F.collect_list(F.when(F.col("role") == "assistant", F.col("content"))).over(frame).alias("_replies"),
+    )
     return (
         own_rows(out)
         .filter(F.col("role") == "assistant")
-        .select(ORDER, KEY, summary_text(F.col("_turns")).alias("summary"))
+        .select(ORDER, KEY, summary_of(F.col("_users"), F.col("_replies")).alias("summary"))
     )
 
 
