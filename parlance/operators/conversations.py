@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlance.session import materialize
-from parlance.operators.transcripts import CONTEXT_MESSAGES, summary_text
+from parlance.operators.transcripts import CONTEXT_MESSAGES, summary_of
 from parlance.operators.windows import (
     BLOCK,
     DEFAULT_MAX_ROWS,
@@ -203,10 +203,14 @@ def _reply_summaries(turns: DataFrame, n: int, max_rows: int, hot) -> DataFrame:
     t = turns.select(F.col(ORDER).alias("_o"), KEY, "role", "content")
     blocked = split_hot_keys(t, KEY, "_o", n, max_rows, hot=hot)
     frame = key_window(KEY, "_o").rowsBetween(-n, 0)
-    with_turns = blocked.withColumn("_turns", F.collect_list(F.struct("role", "content")).over(frame))
+    with_turns = blocked.select(
+        "*",
+        F.collect_list(F.when(F.col("role") == "user", F.col("content"))).over(frame).alias("_users"),
+        F.collect_list(F.when(F.col("role") == "assistant", F.col("content"))).over(frame).alias("_replies"),
+    )
     return (
         own_rows(with_turns).filter(F.col("role") == "assistant")
-        .select(F.col("_o").alias(ORDER), KEY, summary_text(F.col("_turns")).alias("summary"))
+        .select(F.col("_o").alias(ORDER), KEY, summary_of(F.col("_users"), F.col("_replies")).alias("summary"))
     )
 
 
