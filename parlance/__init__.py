@@ -13,7 +13,8 @@ Layout:
 * ``plans``      multi-step jobs that write tables (ingest, turn processing)
 * ``streaming``  Structured Streaming versions of ingest, dashboard and
                  conversation state
-* ``jobs``       one function per named query, taking ``(spark, root)``
+* ``jobs``       one function per named query, taking ``(spark, root)``;
+                 ``python -m parlance <module>.<function> <root>`` runs one
 """
 
 __version__ = "0.1.0"

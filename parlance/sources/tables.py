@@ -108,5 +108,5 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)
     if _is_dir(spark, path):
-        return reader.parquet(path)
+        return reader.parquet(path).select(*column_names(name))
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)

@@ -135,3 +135,16 @@ def test_stream_ingest_from_line_files(spark, sf001, tmp_path):
     assert len({r["id"] for r in stored}) == len(stored)
     receipts = IS.stored_output(spark, out, "receipts").count()
     assert receipts == len(lines) + 1
+
+
+def test_stream_of_a_partitioned_store_table(spark, sf001, tmp_path):
+    from parlance.plans.store import write_new
+
+    store = str(tmp_path / "store")
+    write_new(read_table(spark, sf001, "inference_logs"), store, "inference_logs")
+    stream = read_stream(spark, store, "inference_logs")
+    assert stream.columns == read_table(spark, sf001, "inference_logs").columns
+    cells, ckpt = str(tmp_path / "cells"), str(tmp_path / "ckpt")
+    DS.start_stream_dashboard(stream, cells, ckpt).awaitTermination()
+    totals = [r for r in DS.sections(DS.latest_cells(spark, cells)).collect() if r["section"] == "totals"]
+    assert totals[0]["count"] == read_table(spark, sf001, "inference_logs").count()
