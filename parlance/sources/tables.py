@@ -63,7 +63,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
+    try:
+        jvm = spark.sparkContext._jvm
+    except Exception:
+        # Without a local SparkContext (Spark Connect), probe by reading.
+        try:
+            spark.read.parquet(path).schema
+            return True
+        except Exception:
+            return False
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
