@@ -30,25 +30,33 @@ DECLARED_CONSTRAINTS: dict[str, tuple[list[str], list[str]]] = {
 def constraint_violations(name: str, table: DataFrame) -> DataFrame:
     """(table_name, column_name, rule, violations) for one table.
 
-    Null counts come from one aggregation; a uniqueness check counts every
-    row whose non-null value occurs more than once, after a partial
-    aggregation by that value.
+    The first uniqueness check groups the table by that column and carries
+    per-group null counts of the not-null columns, so one scan and one
+    shuffle answer both kinds of rule; each further unique column costs one
+    more aggregation. Rows whose value occurs more than once all count.
     """
     not_null, unique = DECLARED_CONSTRAINTS[name]
-    nulls = table.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in not_null])
-    pairs = ", ".join(f"'{c}', `{c}`" for c in not_null)
-    out = nulls.selectExpr(f"stack({len(not_null)}, {pairs}) AS (column_name, violations)").select(
-        F.lit(name).alias("table_name"), "column_name", F.lit("not_null").alias("rule"), F.col("violations").cast("long")
+    first, rest = unique[0], unique[1:]
+    per_value = table.groupBy(first).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"_null_{c}") for c in not_null],
     )
-    for c in unique:
+    totals = per_value.agg(
+        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).cast("long").alias(f"null|{c}") for c in not_null],
+        F.coalesce(F.sum(F.when(F.col(first).isNotNull() & (F.col("_n") > 1), F.col("_n"))), F.lit(0))
+        .cast("long").alias(f"unique|{first}"),
+    )
+    for c in rest:
         dup = (
-            table.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations"))
+            table.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+            .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias(f"unique|{c}"))
         )
-        out = out.unionByName(dup.select(
-            F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.lit("unique").alias("rule"), "violations"
-        ))
-    return out
+        totals = totals.crossJoin(dup)
+    pairs = [(c, "not_null", f"null|{c}") for c in not_null] + [(c, "unique", f"unique|{c}") for c in unique]
+    stacked = ", ".join(f"'{c}', '{rule}', `{col}`" for c, rule, col in pairs)
+    return totals.selectExpr(f"stack({len(pairs)}, {stacked}) AS (column_name, rule, violations)").select(
+        F.lit(name).alias("table_name"), "column_name", "rule", F.col("violations").cast("long")
+    )
 
 
 def check_stored_tables(tables: dict[str, DataFrame]) -> DataFrame:
