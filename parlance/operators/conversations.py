@@ -199,8 +199,9 @@ def messages_from_events(events: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) ->
 
 
 def _reply_summaries(turns: DataFrame, n: int, max_rows: int, hot) -> DataFrame:
-    """Summary after each reply from the ``n`` stored turns before it."""
-    t = turns.select(F.col(ORDER).alias("_o"), KEY, "role", "content")
+    """Summary after each reply marked ``_event`` from the ``n`` stored turns
+    before it (earlier stored turns are context only)."""
+    t = turns.select(F.col(ORDER).alias("_o"), KEY, "role", "content", "_event")
     blocked = split_hot_keys(t, KEY, "_o", n, max_rows, hot=hot)
     frame = key_window(KEY, "_o").rowsBetween(-n, 0)
     with_turns = blocked.select(
@@ -209,7 +210,7 @@ def _reply_summaries(turns: DataFrame, n: int, max_rows: int, hot) -> DataFrame:
         F.collect_list(F.when(F.col("role") == "assistant", F.col("content"))).over(frame).alias("_replies"),
     )
     return (
-        own_rows(with_turns).filter(F.col("role") == "assistant")
+        own_rows(with_turns).filter((F.col("role") == "assistant") & F.col("_event"))
         .select(F.col("_o").alias(ORDER), KEY, summary_of(F.col("_users"), F.col("_replies")).alias("summary"))
     )
 
@@ -234,11 +235,10 @@ def _fold_into(threads: DataFrame, folded: DataFrame, turns: DataFrame, n: int,
         F.max_by(F.when(_kind("cancel"), F.lit(CANCELLED)).otherwise(F.lit(ACTIVE)), F.when(switch, F.col(ORDER))).alias("_status"),
         F.max_by("ts", F.when(_accepted_in_snapshot(), F.col(ORDER))).alias("_last_message_at"),
     )
-    summary_turns = turns.select(ORDER, KEY, "role", "content")
+    summary_turns = turns.select(ORDER, KEY, "role", "content", F.lit(True).alias("_event"))
     if prior_turns is not None:
-        summary_turns = prior_turns.unionByName(summary_turns)
-    replies = turns.filter(F.col("role") == "assistant").select(ORDER)
-    summaries = _reply_summaries(summary_turns, n, max_rows, hot).join(replies, on=ORDER, how="left_semi")
+        summary_turns = prior_turns.withColumn("_event", F.lit(False)).unionByName(summary_turns)
+    summaries = _reply_summaries(summary_turns, n, max_rows, hot)
     last_summary = summaries.groupBy(KEY).agg(F.max_by("summary", ORDER).alias("_summary"))
     out = threads.join(changes.withColumnRenamed(KEY, "id"), on="id", how="left").join(
         last_summary.withColumnRenamed(KEY, "id"), on="id", how="left"
