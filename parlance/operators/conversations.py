@@ -64,19 +64,25 @@ def fold_events(events: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFram
     ``outcome`` for messages: 'invalid', 'not_found', 'cancelled' or
     'accepted'.
     """
-    return _fold(distinct_events(events), max_rows)[0]
+    return _fold(events, max_rows)[0]
 
 
 def _fold(e: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """``fold_events`` over distinct events, also returning the hot-key table.
-
-    When ``e`` carries ``_known`` and ``_stored_status`` (events joined to
-    stored threads), a stored conversation starts created with its stored
-    status.
+    """``fold_events``, also returning the hot-key table.
+
+    Copies of an event share its conversation and seq, so they are adjacent
+    in the fold's own ordered window; keeping a row only when its seq
+    differs from the previous row's removes them without a separate shuffle
+    by seq. When ``e`` carries ``_known`` and ``_stored_status`` (events
+    joined to stored threads), a stored conversation starts created with its
+    stored status.
     """
     stored = "_known" in e.columns
     hot = hot_keys(e, KEY, ORDER, max_rows)
     blocked = split_hot_keys(e, KEY, ORDER, 0, max_rows, hot=hot)
+    previous = F.lag(ORDER).over(key_window(KEY, ORDER))
+    blocked = blocked.withColumn("_copy", F.coalesce(previous == F.col(ORDER), F.lit(False)))
+    blocked = blocked.filter(~F.col("_copy")).drop("_copy")
     step1 = last_before(blocked, KEY, ORDER, {
         "_created": F.when(_kind("create"), F.lit(True)),
         "last_switch_kind": F.when(F.col("kind").isin("create", "cancel", "resume"), F.col("kind")),
@@ -217,7 +223,7 @@ def _reply_summaries(turns: DataFrame, n: int, max_rows: int, hot) -> DataFrame:
 
 def conversation_snapshot(events: DataFrame, n: int = CONTEXT_MESSAGES, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """The current conversations table folded from the whole event log."""
-    folded, hot = _fold(distinct_events(events), max_rows)
+    folded, hot = _fold(events, max_rows)
     folded = materialize(folded)
     created = _created_from_fold(folded)
     return _fold_into(created, folded, stored_turns(folded, created), n, max_rows, hot=hot)
@@ -282,7 +288,7 @@ def _events_on_store(threads: DataFrame, events: DataFrame, max_rows: int):
     """(threads plus created ones, folded events, hot keys, stored turns) for
     events applied on top of stored conversations."""
     stored = threads.select(F.col("id").alias(KEY), F.lit(True).alias("_known"), F.col("status").alias("_stored_status"))
-    evts = distinct_events(events).join(stored, on=KEY, how="left")
+    evts = events.join(stored, on=KEY, how="left")
     folded, hot = _fold(evts, max_rows)
     folded = materialize(folded)
     # Stored conversations count as created, so the fold marks a creating
@@ -320,7 +326,7 @@ def conversation_turn_latency(events: DataFrame, max_rows: int = DEFAULT_MAX_ROW
 
     A negative wait means the reply's event time precedes the message's
     (client clocks are not checked)."""
-    folded, hot = _fold(distinct_events(events), max_rows)
+    folded, hot = _fold(events, max_rows)
     turns = stored_turns(folded, _created_from_fold(folded)).select(ORDER, KEY, "role", "_ts")
     blocked = split_hot_keys(turns, KEY, ORDER, 1, max_rows, hot=hot)
     w = key_window(KEY, ORDER)
