@@ -199,19 +199,33 @@ def payload_resend_conflicts(parsed: DataFrame) -> DataFrame:
 
     A field differs from the first arrival in some later arrival exactly when
     its values are not all equal, so the changed fields are those whose
-    least and greatest canonical values differ; no join back to the first
-    arrival is needed. ``raw_payload`` compares as its normalised JSON text.
+    least and greatest values differ; no join back to the first arrival is
+    needed. ``raw_payload`` compares as its normalised JSON text.
+
+    Values are compared through two 64-bit hashes of their canonical text
+    (a 128-bit fingerprint), which keeps every aggregate fixed-width: the
+    grouping runs as a hash aggregation with map-side combining instead of
+    sorting every line's strings.
     """
-    valid = valid_lines(parsed)
-    canon = valid.select("request_id", *[_canonical(c).alias(c) for c in PAYLOAD_FIELDS if c != "request_id"])
     compared = [c for c in PAYLOAD_FIELDS if c != "request_id"]
-    # Versions are counted on a digest of the canonical payload, so the
-    # distinct count shuffles 64 characters per line, not the payload.
-    whole = F.sha2(F.to_json(F.array(*[F.col(c) for c in compared])), 256)
+
+    def fingerprint(value: Column) -> list[Column]:
+        return [F.xxhash64(F.lit("a"), value), F.xxhash64(F.lit("b"), value)]
+
+    columns = []
+    for c in compared:
+        h1, h2 = fingerprint(_canonical(c))
+        columns += [h1.alias(f"_{c}_1"), h2.alias(f"_{c}_2")]
+    whole = F.to_json(F.array(*[_canonical(c) for c in compared]))
+    w1, w2 = fingerprint(whole)
+    canon = valid_lines(parsed).select("request_id", *columns, w1.alias("_w1"), w2.alias("_w2"))
+    differs = {
+        c: (F.min(f"_{c}_1") != F.max(f"_{c}_1")) | (F.min(f"_{c}_2") != F.max(f"_{c}_2")) for c in compared
+    }
     agg = canon.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("arrivals"),
-        F.count_distinct(whole).alias("versions"),
-        *[(F.min(c) != F.max(c)).alias(f"_d_{c}") for c in compared],
+        F.count_distinct("_w1", "_w2").alias("versions"),
+        *[d.alias(f"_d_{c}") for c, d in differs.items()],
     )
     changed = F.array_sort(F.filter(
         F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in compared]), lambda x: x.isNotNull()
