@@ -28,9 +28,9 @@ BUCKETS = 1 << 16
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Mean log-likelihood ratio per n-gram below which a document is rejected.
-MIN_SCORE = -0.1
-#: Pseudo-count of the corpus distribution inside the trusted one.
-SMOOTHING = 1000.0
+MIN_SCORE = -0.07
+#: N-grams by which each bucket is drawn towards a ratio of one; rare ones then say little.
+SMOOTHING = 100.0
 #: Most trusted ids sent to every executor (8 bytes each); beyond it the mark is joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -71,8 +71,10 @@ def ngram_log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUC
     corpus, trusted = np.zeros(buckets), np.zeros(buckets)
     corpus[counted["bucket"]] = counted["corpus"]
     trusted[counted["bucket"]] = counted["trusted"]
-    base = (corpus + 1) / (corpus.sum() + buckets)
-    return np.log((trusted + SMOOTHING * base) / (trusted.sum() + SMOOTHING)) - np.log(base)
+    share = trusted.sum() / max(corpus.sum(), 1)
+    if not share:
+        return np.zeros(buckets)
+    return np.log((trusted + SMOOTHING * share) / (corpus + SMOOTHING) / share)
 
 
 def score_documents(docs: DataFrame, ratios: np.ndarray, min_score: float = MIN_SCORE) -> DataFrame:
