@@ -2,7 +2,7 @@
 
 The text statistics, fingerprints and repeated-passage search all look at
 every byte of every text. They work on the column's UTF-8 buffer directly,
-a few megabytes at a time, so memory depends on the slice size (or on the
+a megabyte at a time, so memory depends on the slice size (or on the
 longest single text) and not on the batch.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: Bytes that separate words: space and the controls tab to carriage return.
 IS_SPACE = np.zeros(256, dtype=bool)
