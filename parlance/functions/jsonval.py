@@ -20,10 +20,12 @@ def json_object(text: Column) -> Column:
     Surrounding JSON white space is allowed; anything after the object, a
     byte-order mark, or any other top-level value gives null. The parser
     stops after the first value, so the text is parsed inside ``[...]``: a
-    trailing token then breaks the array or adds a second element.
+    trailing token then breaks the array or adds a second element. Text that
+    closes the array itself breaks ``{"v": ...}``, which must parse as well.
     """
     arr = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = F.try_variant_get(arr, "$[1]", "variant").isNull()
+    closed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    single = F.try_variant_get(arr, "$[1]", "variant").isNull() & closed
     first = F.try_variant_get(F.when(single, arr), "$[0]", "variant")
     return F.when(F.coalesce(type_name(first).startswith("OBJECT"), F.lit(False)), first)
 
@@ -92,7 +94,7 @@ def lenient_integer(value: Column, t: Column | None = None) -> Column:
 
 
 def _digits_to_long(text: Column) -> Column:
-    digits = F.when(text.rlike(r"^[+-]?[0-9]+$"), F.regexp_replace(text, r"^\+", ""))
+    digits = F.when(text.rlike(r"^[+-]?[0-9]+\z"), F.regexp_replace(text, r"^\+", ""))
     return digits.try_cast("bigint")
 
 

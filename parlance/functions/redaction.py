@@ -75,7 +75,7 @@ def _guard(name: str, text: Column) -> Column:
     if name == "bearer_token":
         return F.lower(text).contains("bearer")
     if name == "api_key":
-        return F.lower(text).contains("sk-")
+        return F.lower(text).contains("k-")  # the rule's s also matches a long s
     return F.lit(True)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parlance.functions import jsonval as J
-from parlance.operators.windows import DEFAULT_MAX_ROWS, global_rank
+from parlance.operators.windows import global_rank
 
 # A model client: (messages as [{role, content}], model name) -> (reply text, usage dict).
 ModelFn = Callable[[list, str], tuple]
@@ -72,12 +72,17 @@ def _call_partition(clients: Mapping[str, Callable[[], ModelFn]], keep: list[str
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         made: dict[str, ModelFn] = {}
+
+        def client(route: str) -> ModelFn:
+            # Made inside the guarded call: a failing factory gives error rows too.
+            if route not in made:
+                made[route] = clients[route]()
+            return made[route]
+
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
                 route = row.route
-                if route not in made:
-                    made[route] = clients[route]()
                 messages = [{"role": m["role"], "content": m["content"]} for m in row.context]
                 user_text = next((m["content"] for m in reversed(messages) if m["role"] == "user"), "")
                 out.append({
@@ -87,7 +92,7 @@ def _call_partition(clients: Mapping[str, Callable[[], ModelFn]], keep: list[str
                     "provider": row.provider,
                     "model": row.model,
                     "input_text": user_text,
-                    **call_model(made[route], messages, row.model),
+                    **call_model(lambda *call, route=route: client(route)(*call), messages, row.model),
                 })
             yield pd.DataFrame(out, columns=columns)
 
@@ -126,29 +131,31 @@ def batch_infer(contexts: DataFrame, clients: Mapping[str, Callable[[], ModelFn]
     return prepared.mapInPandas(_call_partition(dict(clients), keep), schema)
 
 
-def append_assistant_messages(calls: DataFrame, messages: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """One stored assistant turn per successful call, with ids above every
-    stored message id, rising with finish time then request id."""
+def reply_turns(calls: DataFrame, *keep: str) -> DataFrame:
+    """The stored assistant turn of every successful call, without an id;
+    columns named in ``keep`` pass through."""
     ok = calls.filter(F.coalesce(F.col("status") == F.lit("success"), F.lit(False)))
     parsed = ok.withColumn("_usage_obj", J.json_object(F.col("usage")))
     usage = F.coalesce(F.col("_usage_obj"), F.parse_json(F.lit("{}")))
-    rows = parsed.select(
-        "request_id", "conversation_id", "finished_at", "provider", "model", "latency_ms", "output_text",
-        J.usage_counts(F.col("_usage_obj"))[2],
-        F.to_json(F.struct(F.col("request_id").alias("request_id"), usage.alias("usage"))).alias("metadata_json"),
-    )
-    ranked = global_rank(rows, F.unix_micros("finished_at"), ["request_id"], max_rows)
-    base = messages.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    return ranked.crossJoin(F.broadcast(base)).select(
-        "request_id",
-        (F.col("_base") + F.col("rank")).cast("long").alias("id"),
+    return parsed.select(
+        *keep,
         "conversation_id",
         F.lit("assistant").alias("role"),
         F.coalesce(F.col("output_text"), F.lit("")).alias("content"),
         F.date_trunc("second", F.col("finished_at")).alias("created_at"),
         "provider",
         "model",
-        F.col("total_tokens").alias("token_count"),
+        J.usage_counts(F.col("_usage_obj"))[2].alias("token_count"),
         "latency_ms",
-        "metadata_json",
+        F.to_json(F.struct(F.col("request_id").alias("request_id"), usage.alias("usage"))).alias("metadata_json"),
     )
+
+
+def append_assistant_messages(calls: DataFrame, messages: DataFrame) -> DataFrame:
+    """One stored assistant turn per successful call, with ids above every
+    stored message id, rising with finish time then request id."""
+    turns = reply_turns(calls, "request_id", "finished_at")
+    ranked = global_rank(turns, F.unix_micros("finished_at"), ["request_id"])
+    base = messages.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    return ranked.crossJoin(F.broadcast(base)).select(
+        "request_id", (F.col("_base") + F.col("rank")).alias("id"), *[c for c in turns.columns if c not in ("request_id", "finished_at")])

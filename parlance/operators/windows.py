@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parlance.session import materialize
+
 # Rows per window partition beyond which a key is split into blocks.
 DEFAULT_MAX_ROWS = 2_000_000
 
@@ -29,20 +31,23 @@ SPLIT = "_split"
 
 
 def hot_keys(df: DataFrame, key: str, order: str, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame | None:
-    """Keys with more than ``max_rows`` rows, with their ``order`` range and
-    number of blocks; None when no key is that large.
+    """Keys with more than ``max_rows`` rows, with the ``order`` values that cut
+    them into blocks of about equal row counts; None when no key is that large.
 
     Deciding this once, when the plan is built, keeps the plan of ordinary
     data free of the splitting steps. The table has at most
     ``rows / max_rows`` rows, which bounds the broadcast that uses it.
     """
-    stats = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-        .filter(F.col("_n") > F.lit(max_rows))
-        .select(key, "_lo", "_hi", F.ceil(F.col("_n") / F.lit(max_rows)).alias("_pieces"))
+    large = materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(max_rows)))
+    most = large.agg(F.max("_n")).first()[0]
+    if most is None:
+        return None
+    pieces = -(-most // max_rows)
+    shares = [i / pieces for i in range(1, pieces)]
+    return (
+        df.join(F.broadcast(large), on=key, how="left_semi").groupBy(key)
+        .agg(F.array_distinct(F.percentile_approx(order, shares, 100 * pieces)).alias("_cuts"))
     )
-    return None if stats.isEmpty() else stats
 
 
 def split_hot_keys(df: DataFrame, key: str, order: str, lookback: int,
@@ -59,14 +64,13 @@ def split_hot_keys(df: DataFrame, key: str, order: str, lookback: int,
         return df.withColumn(BLOCK, F.lit(0).cast("long")).withColumn(HALO, F.lit(False)).withColumn(SPLIT, F.lit(False))
     stats = hot
     tagged = df.join(F.broadcast(stats), on=key, how="left")
-    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / F.col("_pieces")
-    block = F.coalesce(F.floor((F.col(order) - F.col("_lo")).cast("double") / span), F.lit(0)).cast("long")
-    tagged = tagged.withColumn(BLOCK, block).withColumn(SPLIT, F.col("_pieces").isNotNull())
-    base = tagged.drop("_lo", "_hi", "_pieces").withColumn(HALO, F.lit(False))
+    block = F.size(F.filter("_cuts", lambda cut: cut < F.col(order))).cast("long")
+    tagged = tagged.withColumn(BLOCK, F.when(F.col("_cuts").isNull(), 0).otherwise(block)).withColumn(SPLIT, F.col("_cuts").isNotNull())
+    base = tagged.drop("_cuts").withColumn(HALO, F.lit(False))
     if lookback <= 0:
         return base
 
-    hot_rows = tagged.filter(F.col("_pieces").isNotNull()).drop("_lo", "_hi", "_pieces")
+    hot_rows = tagged.filter(F.col("_cuts").isNotNull()).drop("_cuts")
     in_block = Window.partitionBy(key, BLOCK).orderBy(F.col(order).desc())
     tails = hot_rows.withColumn("_from_end", F.row_number().over(in_block)).filter(F.col("_from_end") <= lookback)
     counts = hot_rows.groupBy(key, BLOCK).agg(F.count(F.lit(1)).alias("_rows"))
@@ -119,7 +123,7 @@ def positions(df: DataFrame, key: str, order: str, max_rows: int = DEFAULT_MAX_R
     numbered = blocked.withColumn("_rn", F.row_number().over(Window.partitionBy(key, BLOCK).orderBy(order)))
     return (
         numbered.join(offsets, on=[key, BLOCK], how="inner")
-        .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("int"))
+        .withColumn(name, F.col("_offset") + F.col("_rn"))
         .drop("_offset", "_rn", BLOCK, HALO, SPLIT)
     )
 
@@ -154,20 +158,19 @@ def last_before(blocked: DataFrame, key: str, order: str, values: dict[str, Colu
     )
 
 
-def global_rank(df: DataFrame, order: Column, ties: list[str], max_rows: int = DEFAULT_MAX_ROWS,
-                name: str = "rank") -> DataFrame:
-    """Add ``name``: 1 for the smallest ``order`` (a numeric column
-    expression), ties broken by ``ties`` ascending, rising by one.
+def global_rank(df: DataFrame, order: Column, ties: list[str], name: str = "rank") -> DataFrame:
+    """Add ``name``: 1 for the smallest ``order``, ties broken by ``ties``
+    ascending, rising by one.
 
-    Rows are numbered in ranges of ``order`` of about ``max_rows`` rows each,
-    offset by the counts of the earlier ranges, so no task holds the whole
-    table. Rows sharing an ``order`` value are then renumbered by ``ties``
-    inside their run.
+    The rows are sorted across partitions by ``order`` and ``ties`` together,
+    so equal ``order`` values spread like others. A row's number is its place
+    in its partition after the rows of the partitions before.
     """
-    keyed = df.withColumn("_all", F.lit(0)).withColumn("_order", order)
-    ranked = positions(keyed, "_all", "_order", max_rows, name="_pos")
-    same = Window.partitionBy("_all", "_order")
-    return ranked.withColumn(
-        name,
-        (F.min("_pos").over(same) + F.row_number().over(same.orderBy(*ties)) - F.lit(1)).cast("int"),
-    ).drop("_all", "_order", "_pos")
+    placed = materialize(df.withColumn("_order", order).orderBy("_order", *ties).withColumn("_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", 33)  # a partition's ids share their upper bits
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = placed.withColumn("_part", part).join(F.broadcast(offsets), on="_part")
+    return numbered.withColumn(
+        name, F.col("_offset") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1).drop("_order", "_place", "_part", "_offset")

@@ -58,6 +58,18 @@ def emit_call_telemetry(spark: SparkSession, root: str, folder: str) -> None:
     lines.select("line").write.mode("append").text(folder)
 
 
+def _stored_turns(turns: DataFrame, messages: DataFrame) -> DataFrame:
+    """Event turns in the stored-message layout, with ids above ``messages``'."""
+    base = messages.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    first = turns.agg(F.min("seq").alias("_first"))
+    return turns.crossJoin(F.broadcast(base)).crossJoin(F.broadcast(first)).select(
+        (F.col("_base") + F.lit(1) + F.col("seq") - F.col("_first")).alias("id"),
+        "conversation_id", "role", "content", "created_at", "provider", "model",
+        F.lit(None).cast("long").alias("token_count"), F.lit(None).cast("long").alias("latency_ms"),
+        F.to_json(F.struct(F.col("seq").alias("event_seq"))).alias("metadata_json"),
+    )
+
+
 def apply_events(spark: SparkSession, root: str, out: str) -> None:
     """New versions of the conversation tables under ``out``: threads upserted
     from the event log (stored rows updated, created ones inserted), and the
@@ -68,20 +80,16 @@ def apply_events(spark: SparkSession, root: str, out: str) -> None:
     events = read_table(spark, root, "conversation_events")
     write_new(conv_ops.apply_conversation_events(threads, messages, events), out, "chat_threads")
     turns = conv_ops.event_turns(threads, events)
-    base = messages.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    first = turns.agg(F.min("seq").alias("_first"))
-    new_rows = turns.crossJoin(F.broadcast(base)).crossJoin(F.broadcast(first)).select(
-        (F.col("_base") + F.lit(1) + F.col("seq") - F.col("_first")).alias("id"),
-        "conversation_id", "role", "content", "created_at", "provider", "model",
-        F.lit(None).cast("long").alias("token_count"), F.lit(None).cast("long").alias("latency_ms"),
-        F.lit("{}").alias("metadata_json"),
-    )
-    write_new(messages.unionByName(new_rows), out, "chat_messages")
+    write_new(messages.unionByName(_stored_turns(turns, messages)), out, "chat_messages")
 
 
 def append_replies(spark: SparkSession, calls: DataFrame, store: str) -> None:
-    """Append one assistant turn per successful call to ``chat_messages``."""
-    append(inf_ops.append_assistant_messages(calls, read_table(spark, store, "chat_messages")), store, "chat_messages")
+    """Append one assistant turn per successful call to ``chat_messages``.
+    Calls whose request id a stored turn already names are skipped."""
+    messages = read_table(spark, store, "chat_messages")
+    known = messages.select(F.get_json_object("metadata_json", "$.request_id").alias("request_id")).filter(F.col("request_id").isNotNull())
+    fresh = calls.join(known, on="request_id", how="left_anti")
+    append(inf_ops.append_assistant_messages(fresh, messages).drop("request_id"), store, "chat_messages")
 
 
 def refresh_summaries(spark: SparkSession, root: str, out: str) -> None:
@@ -106,17 +114,11 @@ def append_created_conversations(spark: SparkSession, root: str, store: str) ->
 def append_event_turns(spark: SparkSession, root: str, store: str) -> None:
     """Append the turns the events store (accepted messages and replies of
     stored or created conversations) to ``chat_messages`` under ``store``,
-    with ids above the stored ones; rejected messages write nothing."""
+    with ids above the stored ones; rejected messages write nothing. A turn
+    keeps its event's seq in its metadata, so a rerun appends nothing."""
     threads = read_table(spark, store, "chat_threads")
     messages = read_table(spark, store, "chat_messages")
     events = read_table(spark, root, "conversation_events")
-    turns = conv_ops.event_turns(threads, events)
-    base = messages.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    first = turns.agg(F.min("seq").alias("_first"))
-    rows = turns.crossJoin(F.broadcast(base)).crossJoin(F.broadcast(first)).select(
-        (F.col("_base") + F.lit(1) + F.col("seq") - F.col("_first")).alias("id"),
-        "conversation_id", "role", "content", "created_at", "provider", "model",
-        F.lit(None).cast("long").alias("token_count"), F.lit(None).cast("long").alias("latency_ms"),
-        F.lit("{}").alias("metadata_json"),
-    )
-    append(rows, store, "chat_messages")
+    known = messages.select(F.get_json_object("metadata_json", "$.event_seq").cast("long").alias("seq")).filter(F.col("seq").isNotNull())
+    turns = conv_ops.event_turns(threads, events).join(known, on="seq", how="left_anti")
+    append(_stored_turns(turns, messages), store, "chat_messages")

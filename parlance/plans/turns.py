@@ -118,15 +118,16 @@ def process_turns(spark: SparkSession, root: str, out: str,
                     os.path.join(out, "rounds", f"round={r}"))
 
     call_columns = [c.split()[0] for c in inf_ops.CALL_SCHEMA.split(", ")]
-    calls = (spark.read.parquet(os.path.join(out, "rounds")).select(*call_columns) if rounds else
-             spark.createDataFrame([], inf_ops.CALL_SCHEMA))
+    answered = (spark.read.parquet(os.path.join(out, "rounds")) if rounds else
+                spark.createDataFrame([], inf_ops.CALL_SCHEMA + ", seq long"))
+    calls = answered.select(*call_columns)
     telemetry = tel_ops.call_telemetry_lines(calls)
     _write_once(spark, telemetry.select("line"), os.path.join(out, "telemetry"), text=True)
     return {
         "outcomes": spark.read.parquet(os.path.join(out, "outcomes")),
         "calls": calls,
         "telemetry": telemetry,
-        "messages": _new_messages(pending, calls, messages),
+        "messages": _new_messages(pending, answered, messages),
         "threads": _updated_threads(base, folded, spark, out, n, rounds, calls),
     }
 
@@ -142,25 +143,28 @@ def _write_once(spark: SparkSession, df: DataFrame, path: str, text: bool = Fals
     writer.text(path) if text else writer.parquet(path)
 
 
-def _new_messages(pending: DataFrame, calls: DataFrame, messages: DataFrame) -> DataFrame:
-    """User turns (ids from their event seq, offset above stored ids) and the
-    assistant turns of successful calls."""
+def _new_messages(pending: DataFrame, answered: DataFrame, messages: DataFrame) -> DataFrame:
+    """User turns and the assistant turns of successful calls, in conversation
+    order: each event has two ids above the stored ones, the first for the
+    user's turn and the next for its reply."""
     base = messages.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
     first = pending.agg(F.min("seq").alias("_first"))
-    users = pending.crossJoin(F.broadcast(base)).crossJoin(F.broadcast(first)).select(
-        (F.col("_base") + F.lit(1) + F.col("seq") - F.col("_first")).alias("id"),
+    above = F.broadcast(base.crossJoin(first))
+    own_id = F.col("_base") + 1 + 2 * (F.col("seq") - F.col("_first"))
+    users = pending.crossJoin(above).select(
+        own_id.alias("id"),
         "conversation_id", F.lit("user").alias("role"), "content", "created_at",
         F.lit(None).cast("string").alias("provider"), F.lit(None).cast("string").alias("model"),
         F.lit(None).cast("long").alias("token_count"), F.lit(None).cast("long").alias("latency_ms"),
         F.lit("{}").alias("metadata_json"),
     )
-    replies = inf_ops.append_assistant_messages(calls, messages.unionByName(users)).drop("request_id")
+    replies = inf_ops.reply_turns(answered, "seq").crossJoin(above).withColumn("id", own_id + 1).select(*users.columns)
     return users.unionByName(replies)
 
 
 ROUND_SCHEMA = (
     inf_ops.CALL_SCHEMA
-    + ", seq long, position int, recent array<struct<role:string,content:string>>"
+    + ", seq long, position long, recent array<struct<role:string,content:string>>"
 )
 
 
@@ -175,14 +179,18 @@ def _round_fn(clients, n: int, keep: int, system_prompt: str):
         first = pdf.iloc[0]
         turns = [{"role": t["role"], "content": t["content"]} for t in first["carry_turns"]]
         route, model = first["route"], first["model"]
-        if route not in made:
-            made[route] = clients[route]()
+
+        def answer(messages: list, model: str):
+            if route not in made:
+                made[route] = clients[route]()
+            return made[route](messages, model)
+
         out = []
         for row in pdf.itertuples(index=False):
             user = {"role": "user", "content": row.content}
             context = [{"role": "system", "content": system_prompt}] + turns[-(n - 1):] + [user] if n > 1 else \
                 [{"role": "system", "content": system_prompt}, user]
-            result = inf_ops.call_model(made[route], context, model)
+            result = inf_ops.call_model(answer, context, model)
             turns = turns + [user]
             if result["status"] == "success":
                 turns = turns + [{"role": "assistant", "content": result["output_text"]}]
@@ -197,10 +205,6 @@ def _round_fn(clients, n: int, keep: int, system_prompt: str):
     return run
 
 
-def _last(arr, k: int):
-    return F.slice(arr, F.greatest(F.size(arr) - F.lit(k - 1), F.lit(1)), k)
-
-
 def _updated_threads(base: DataFrame, folded: DataFrame, spark: SparkSession, out: str, n: int,
                      rounds: int, calls: DataFrame) -> DataFrame:
     """Threads with status and times from the events and, where a call

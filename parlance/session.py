@@ -54,17 +54,15 @@ def build_session(master: str | None = None, app_name: str = "parlance",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, else one in the warehouse.
 
-    Jobs that cut lineage write there. The setting must name storage every
-    executor can reach; the library never invents a machine-local folder.
+    Jobs that cut lineage write there; both settings name storage that every
+    executor reaches. The session's settings stay as they are.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
-    return root
+    return root or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -73,7 +71,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Set Spark's RDD checkpoint folder from ``spark.checkpoint.dir`` when unset."""
+    """Give Spark's RDD checkpoints the shared folder when they have none."""
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
@@ -81,11 +79,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def ship_by_value(module) -> None:
-    """Serialise ``module``'s functions by value into Python tasks.
+    """Serialise ``module``'s own functions by value into Python tasks.
 
-    Functions that run in Python workers (grouped-state and batch-map
-    functions) then work whether or not the package is installed on the
-    executors.
+    Modules that those functions import are still looked up on the executors,
+    so a cluster needs the package there (``spark-submit --py-files``).
     """
     from pyspark import cloudpickle
 
@@ -96,15 +93,11 @@ def ship_by_value(module) -> None:
 
 
 def materialize(df):
-    """Write ``df`` once to the checkpoint folder and read it back, when the
-    session names one; otherwise return ``df`` unchanged.
+    """Write ``df`` once to the checkpoint folder and read it back.
 
     Used where several branches of one job read the same expensive
     intermediate (column pruning makes each branch's plan differ, so Spark
     would otherwise compute it once per branch). This also cuts the lineage.
     """
-    spark = df.sparkSession
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-        return df
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

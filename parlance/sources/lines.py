@@ -1,41 +1,48 @@
-"""Raw telemetry lines from text files.
+"""Raw telemetry lines from text files of any size.
 
-Each file is one delivery batch; its lines arrive in order. A line's arrival
-order is its file's position (by modification time, then path) and its line
-number inside the file; its arrival time is the file's modification time.
-Files are read whole so line numbers are exact, which suits the small files
-a log shipper writes.
+Files count in order of modification time, then path, and their lines in the
+order they stand there. A line's arrival order is the size of all earlier
+files, plus where its split starts in the file, plus its number in that
+split: a split never has more lines than bytes, so the order is exact and no
+two lines share a number. Only one row per file or split is ever ranked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parlance.operators.windows import global_rank
-from parlance.session import prepare
+from parlance.session import materialize, prepare
 
-# Arrival seq = file rank * LINES_PER_FILE + line number.
-LINES_PER_FILE = 1 << 32
+
+def with_places(lines: DataFrame) -> DataFrame:
+    """``body``, ``arrived_at`` and where each line stands, from a text scan."""
+    return lines.select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_size").alias("_size"),
+        F.col("_metadata.file_block_start").alias("_split"),
+    )
+
+
+def in_arrival_order(lines: DataFrame, start: int = 0) -> DataFrame:
+    """``arrival_seq`` (from ``start``), ``arrived_at`` and ``body`` of the
+    non-empty lines among rows of :func:`with_places`."""
+    placed = materialize(lines.withColumn("_row", F.monotonically_increasing_id()))
+    splits = placed.groupBy("_file", "_split").agg(F.min("_row").alias("_first"), F.max("_size").alias("_size"), F.min("arrived_at").alias("_time"))
+    files = splits.groupBy("_file").agg(F.max("_size").alias("_size"), F.min("_time").alias("_time"))
+    earlier = Window.orderBy("_time", "_file").rowsBetween(Window.unboundedPreceding, -1)
+    before = files.select("_file", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    starts = splits.join(before, on="_file").select("_file", "_split", "_first", "_before")
+    return (
+        placed.join(starts, on=["_file", "_split"]).filter(F.col("body").rlike(r"\S"))
+        .select((F.lit(start) + F.col("_before") + F.col("_split") + F.col("_row") - F.col("_first")).alias("arrival_seq"), "arrived_at", "body")
+    )
 
 
 def read_payload_lines(spark: SparkSession, path: str) -> DataFrame:
     """``arrival_seq``, ``arrived_at`` and ``body`` for every non-empty line
     under ``path``."""
     prepare(spark)
-    files = spark.read.text(path, wholetext=True).select(
-        "value",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-    )
-    ranks = global_rank(
-        files.select("_file", "arrived_at"), F.unix_micros("arrived_at"), ["_file"], name="_file_rank"
-    ).select("_file", "_file_rank")
-    lines = files.join(ranks, on="_file").select(
-        "arrived_at", "_file_rank", F.posexplode(F.split(F.col("value"), "\n")).alias("_line", "body")
-    )
-    return lines.filter(F.length(F.regexp_replace("body", r"\s", "")) > 0).select(
-        (F.col("_file_rank").cast("long") * F.lit(LINES_PER_FILE) + F.col("_line")).alias("arrival_seq"),
-        "arrived_at",
-        "body",
-    )
+    return in_arrival_order(with_places(spark.read.text(path)))

@@ -1,10 +1,10 @@
 """Per-conversation state over the event stream.
 
 Each conversation keeps whether it was created, its status, the kind of the
-latest create/cancel/resume, its last ``n`` stored turns and the highest seq
-applied. Events of a micro-batch are applied in seq order; an event whose seq
-was already applied is a replayed copy and is skipped, so replays and
-restarts never emit twice. State never times out, since a conversation can
+latest create/cancel/resume and its last ``n`` stored turns. Replayed copies
+are dropped by seq before they reach it. Events of a micro-batch are applied
+in seq order; an event that arrives after later ones is applied on arrival,
+to the state it then finds. State never times out, since a conversation can
 resume at any time, and stays bounded by ``n`` turns per conversation.
 
 Every message event yields one row with its gate outcome and, when accepted,
@@ -25,18 +25,15 @@ from parlance.operators.transcripts import CONTEXT_MESSAGES, SYSTEM_PROMPT
 from parlance.session import ship_by_value
 
 OUTPUT_SCHEMA = "seq long, conversation_id string, outcome string, context array<struct<role:string,content:string>>"
-STATE_SCHEMA = "created boolean, status string, last_switch string, turns string, max_seq long"
+STATE_SCHEMA = "created boolean, status string, last_switch string, turns string"
 
 
 def _apply(conversation_id: str, events: pd.DataFrame, state: tuple, n: int, system_prompt: str):
     """Apply one conversation's new events; returns (output rows, new state)."""
-    created, status, last_switch, turns_json, max_seq = state
+    created, status, last_switch, turns_json = state
     turns = json.loads(turns_json)
     out = []
-    events = events.drop_duplicates("seq").sort_values("seq")
-    if max_seq is not None:
-        events = events[events["seq"] > max_seq]
-    for row in events.itertuples(index=False):
+    for row in events.sort_values("seq").itertuples(index=False):
         kind, content = row.kind, row.content
         if isinstance(content, float):
             content = None
@@ -68,14 +65,13 @@ def _apply(conversation_id: str, events: pd.DataFrame, state: tuple, n: int, sys
                     {"role": r, "content": c} for r, c in turns
                 ]
             out.append({"seq": int(row.seq), "conversation_id": conversation_id, "outcome": outcome, "context": context})
-        max_seq = int(row.seq) if max_seq is None else max(max_seq, int(row.seq))
-    return out, (created, status, last_switch, json.dumps(turns), max_seq)
+    return out, (created, status, last_switch, json.dumps(turns))
 
 
 def conversation_state_fn(n: int = CONTEXT_MESSAGES, system_prompt: str = SYSTEM_PROMPT):
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (conversation_id,) = key
-        current = state.get if state.exists else (False, None, None, "[]", None)
+        current = state.get if state.exists else (False, None, None, "[]")
         events = pd.concat(list(frames), ignore_index=True)
         rows, new_state = _apply(conversation_id, events, current, n, system_prompt)
         state.update(new_state)
@@ -90,7 +86,7 @@ def conversation_stream(events_stream: DataFrame, n: int = CONTEXT_MESSAGES, sys
     import sys
 
     ship_by_value(sys.modules[__name__])
-    return events_stream.select("seq", "conversation_id", "kind", "content").groupBy("conversation_id").applyInPandasWithState(
+    return events_stream.select("seq", "conversation_id", "kind", "content").dropDuplicates(["seq"]).groupBy("conversation_id").applyInPandasWithState(
         conversation_state_fn(n, system_prompt),
         outputStructType=OUTPUT_SCHEMA,
         stateStructType=STATE_SCHEMA,

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlance.operators import ingest as ops
+from parlance.session import materialize
+from parlance.sources.lines import in_arrival_order, with_places
 from parlance.sources.tables import SCHEMAS
 
 
@@ -33,12 +35,8 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
-    return "\n".join(r.value for r in spark.read.text(path).collect())
-
-
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(path)
 
 
 def _batches_before(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
@@ -59,8 +57,8 @@ class IngestSink:
         self.base_file = os.path.join(out, "_base")
 
     def _bases(self, spark: SparkSession, batch: DataFrame) -> tuple[int, int, int]:
-        if _path_exists(spark, self.base_file):
-            b = json.loads(_read_text(spark, self.base_file))
+        if _path_exists(spark, os.path.join(self.base_file, "_SUCCESS")):
+            b = json.loads(spark.read.text(self.base_file).first().value)
             return b["log_id"], b["audit_id"], b["seq"]
         row = batch.agg(F.min("arrival_seq").alias("s")).first()
         log_id = self.initial_logs.agg(ops.id_base(self.initial_logs).alias("b")).first()["b"]
@@ -124,54 +122,38 @@ def stored_output(spark: SparkSession, out: str, name: str = "logs") -> DataFram
     return spark.read.schema(schema).parquet(folder).select(*columns)
 
 
-# Arrival seq of a streamed line: batch id, then file rank in the batch, then
-# line number, each in its own bit range.
-BATCH_SHIFT, FILE_SHIFT = 1 << 40, 1 << 20
-
-
 class LineFilesSink:
-    """``foreachBatch`` target for whole JSON-lines files: numbers each
-    batch's lines in arrival order and hands them to an ``IngestSink``."""
+    """``foreachBatch`` target for JSON-lines files: numbers each batch's lines
+    in arrival order, after all lines of earlier batches, and hands them to an
+    ``IngestSink``. The sizes of a batch's files are stored with the output,
+    so a batch that runs again gets the same numbers."""
 
     def __init__(self, sink: IngestSink):
         self.sink = sink
 
-    def __call__(self, files: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
-
-        order = Window.orderBy("arrived_at", "_file")
-        ranked = files.withColumn("_rank", F.row_number().over(order))
-        lines = ranked.select(
-            "arrived_at", "_rank", F.posexplode(F.split(F.col("value"), "\n")).alias("_line", "body")
-        ).filter(F.length(F.regexp_replace("body", r"\s", "")) > 0)
-        raw = lines.select(
-            (F.lit(batch_id).cast("long") * F.lit(BATCH_SHIFT) + F.col("_rank") * F.lit(FILE_SHIFT) + F.col("_line")).alias("arrival_seq"),
-            "arrived_at",
-            "body",
-        )
-        self.sink(raw, batch_id)
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        spark = lines.sparkSession
+        sizes = os.path.join(self.sink.out, "files")
+        earlier = _batches_before(spark, sizes, batch_id, "file STRING, size BIGINT")
+        start = earlier.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+        lines = materialize(lines)
+        own = os.path.join(sizes, f"batch={batch_id}")
+        if not _path_exists(spark, os.path.join(own, "_SUCCESS")):
+            # An uncommitted folder can only be this batch's own earlier attempt.
+            lines.select(F.col("_file").alias("file"), F.col("_size").alias("size")).distinct().write.mode("overwrite").parquet(own)
+        self.sink(in_arrival_order(lines, start), batch_id)
 
 
 def start_stream_ingest_files(spark: SparkSession, path: str, out: str, checkpoint: str,
                               initial_logs: DataFrame, initial_audit: DataFrame,
                               max_files_per_trigger: int | None = None, available_now: bool = True):
-    """The continuous ingest over JSON-lines files arriving under ``path``.
-
-    Each file is read whole (one delivery batch; keep files small) so its
-    lines keep their order. The files of one micro-batch are ranked by
-    modification time, then path; the per-batch ranking runs over file rows
-    only, at most ``max_files_per_trigger`` of them.
-    """
-    reader = spark.readStream.option("wholetext", "true")
+    """The continuous ingest over JSON-lines files of any size arriving under
+    ``path``; ``max_files_per_trigger`` bounds a micro-batch."""
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-    )
     sink = LineFilesSink(IngestSink(spark, out, initial_logs, initial_audit))
-    writer = files.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = with_places(reader.text(path)).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

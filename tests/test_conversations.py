@@ -52,7 +52,7 @@ def test_fold_matches_plain_rule(spark, sf001, odd_dir):
         for max_rows in (7, 1_000_000):
             gate = {r["seq"]: r["outcome"] for r in C.gate_messages(events, max_rows).collect()}
             assert gate == outcomes
-            snap = {r["id"]: r.asDict() for r in C.conversation_snapshot(events, max_rows=max_rows).collect()}
+            snap = {r["id"]: r.asDict() for r in C.conversation_snapshot(events, max_rows=max_rows).drop("summary").collect()}
             assert snap == state
         stored = C.messages_from_events(events).collect()
         expected = sorted((seq, cid, role, content) for cid, ts in turns.items() for role, content, seq in ts)

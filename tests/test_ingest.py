@@ -66,7 +66,7 @@ def test_arrival_case(spark):
 def test_odd_bodies(spark):
     good = _payload("g")
     bodies = [
-        "", "null", "[]", "{}", "plain text", json.dumps(good)[:-5], "﻿" + json.dumps(good),
+        "", "null", "[]", "{}", "plain text", json.dumps(good) + "] junk", json.dumps(good) + "} junk", json.dumps(good | {"latency_ms": "12\n"}), json.dumps(good)[:-5], "﻿" + json.dumps(good),
         "  " + json.dumps(good) + "\n", json.dumps(good) + " x", json.dumps(good) + json.dumps(good),
         json.dumps(_payload("t", total_tokens=True)), json.dumps(_payload("n", model=None)),
         json.dumps(_payload("s", input_preview=5)), json.dumps(_payload("f", latency_ms=12.0)),

@@ -8,6 +8,7 @@ from parlance.plans import ingest as ingest_plan
 from parlance.plans import outputs
 from parlance.plans.store import write_new
 from parlance.sources import read_table
+from parlance.sources.lines import read_payload_lines
 from tests import plain
 
 
@@ -105,3 +106,21 @@ def test_event_appends_are_rerun_safe(spark, sf001, tmp_path):
     messages = read_table(spark, store, "chat_messages")
     assert messages.count() > n_messages
     assert messages.select("id").distinct().count() == messages.count()
+    outputs.append_event_turns(spark, sf001, store)
+    assert read_table(spark, store, "chat_messages").count() == messages.count()
+    calls = read_table(spark, sf001, "model_calls")
+    outputs.append_replies(spark, calls, store)
+    stored = read_table(spark, store, "chat_messages").count()
+    outputs.append_replies(spark, calls, store)
+    assert read_table(spark, store, "chat_messages").count() == stored
+
+
+def test_payload_files_are_read_in_splits(spark, tmp_path):
+    (tmp_path / "big.jsonl").write_text("".join(f'{{"n": {i}}}\n' for i in range(3000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        rows = read_payload_lines(spark, str(tmp_path / "big.jsonl")).orderBy("arrival_seq").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [json.loads(r["body"])["n"] for r in rows] == list(range(3000))
+    assert len({r["arrival_seq"] for r in rows}) == 3000

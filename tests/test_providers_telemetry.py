@@ -103,11 +103,13 @@ def test_telemetry_payloads(spark, sf001):
     calls = read_table(spark, sf001, "model_calls")
     ok = {r["request_id"]: r for r in TL.build_telemetry(calls).collect()}
     bad = {r["request_id"]: r for r in TL.error_telemetry(calls).collect()}
+    redacted = {r["request_id"]: r for r in TL.redact_pii(calls).collect()}
     for c in calls.collect():
+        clean = redacted[c["request_id"]]
         if c["status"] == "success":
             p = ok[c["request_id"]]
-            assert p["input_preview"] == (plain.redact(c["input_text"]) or "")[:180]
-            assert p["output_preview"] == (plain.redact(c["output_text"]) or "")[:180]
+            assert p["input_preview"] == (clean["input_text"] or "")[:180]
+            assert p["output_preview"] == (clean["output_text"] or "")[:180]
             for k in ("prompt_tokens", "completion_tokens", "total_tokens"):
                 assert p[k] == _usage_value(c["usage"], k)
             usage = None
@@ -123,7 +125,7 @@ def test_telemetry_payloads(spark, sf001):
         else:
             p = bad[c["request_id"]]
             assert p["status"] == "error" and p["output_preview"] == "" and p["total_tokens"] is None
-            assert p["error_message"] == (plain.redact(c["error_message"]) if c["error_message"] else None)
+            assert p["error_message"] == (clean["error_message"] if c["error_message"] else None)
             assert json.loads(p["raw_payload"])["usage"] == {}
             assert p["finished_at"] == plain.iso(c["finished_at"])
 

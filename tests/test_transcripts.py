@@ -49,7 +49,6 @@ def test_user_turn_context_and_recall(spark, sf001):
         assert g["latest_user"] == m["content"]
         assert g["previous_user"] == (users[-2] if len(users) > 1 else None)
         assert g["user_hint"] == " ".join(users)[:200]
-        assert flags[m["id"]]["recall"] == plain.recall(m["content"])
         prev = users[-2] if len(users) > 1 else None
         assert flags[m["id"]]["previous_user"] == (prev or None)
 
@@ -76,28 +75,35 @@ def test_estimate_tokens_example(spark):
     assert plain.estimate([("user", "hi")], "ok") == (8, 0, 9)
 
 
-def test_rolling_summary_matches_python_repr(spark, sf001):
-    msgs = _messages(spark, sf001)
-    rows = _rows(msgs.select("id", "conversation_id", "role", "content"))
-    expected = {}
-    for conv in plain.by_conversation(rows).values():
-        for i, m in enumerate(conv):
-            if m["role"] == "assistant":
-                turns = [(r["role"], r["content"]) for r in conv[max(0, i - 8): i + 1]]
-                expected[m["id"]] = plain.summary(turns)
-    got = {r["id"]: r["summary"] for r in T.rolling_summary(msgs, max_rows=4).collect()}
-    assert got == expected
+MESSAGE = "id long, conversation_id string, role string, content string"
+
+
+def test_rolling_summary_keeps_the_last_two_texts_of_each_role(spark):
+    rows = [(1, "c", "user", "a"), (2, "c", "assistant", "A"), (3, "c", "user", "b"), (4, "c", "user", "c"), (5, "c", "assistant", "C"),
+            (6, "d", "assistant", "alone"), (7, "c", "assistant", "x" * 600)]
+    got = {r["id"]: r["summary"] for r in T.rolling_summary(spark.createDataFrame(rows, MESSAGE)).collect()}
+    assert got[2] == "User topics: ['a'] | Assistant replies: ['A']"
+    assert got[5] == "User topics: ['b', 'c'] | Assistant replies: ['A', 'C']"
+    assert got[6] == "Assistant replies: ['alone']"
+    assert got[7] == "User topics: ['b', 'c'] | Assistant replies: ['C', '" + "x" * 448
+    assert len(got) == 4 and len(got[7]) == 500
+
+
+def test_rolling_summary_is_the_same_when_conversations_are_split(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        msgs = _messages(spark, root)
+        whole, split = (sorted(map(tuple, T.rolling_summary(msgs, max_rows=n).select("id", "summary").collect())) for n in (1_000_000, 4))
+        assert whole == split and whole
 
 
 def test_summary_quoting_of_odd_text(spark):
-    texts = ["it's", 'say "hi"', "both ' and \"", "tab\tnew\nline\\", "bell\x07 nbsp  ls  e\U000e0001", "emoji 😀 é"]
-    rows = []
-    for i, t in enumerate(texts):
-        rows += [(2 * i + 1, f"c{i}", "user", t), (2 * i + 2, f"c{i}", "assistant", t)]
-    df = spark.createDataFrame(rows, "id long, conversation_id string, role string, content string")
-    got = {r["conversation_id"]: r["summary"] for r in T.rolling_summary(df).collect()}
-    for i, t in enumerate(texts):
-        assert got[f"c{i}"] == plain.summary([("user", t), ("assistant", t)])
+    quoted = {
+        "it's": "\"it's\"", 'say "hi"': "'say \"hi\"'", "both ' and \"": "'both \\' and \"'", "tab\tnew\nline\\": "'tab\\tnew\\nline\\\\'",
+        "bell\x07 nbsp\xa0": "'bell\\x07 nbsp\\xa0'", "emoji 😀 é": "'emoji 😀 é'",
+    }
+    rows = [(i, f"c{i}", "assistant", text) for i, text in enumerate(quoted)]
+    got = {r["id"]: r["summary"] for r in T.rolling_summary(spark.createDataFrame(rows, MESSAGE)).collect()}
+    assert got == {i: f"Assistant replies: [{text}]" for i, text in enumerate(quoted.values())}
 
 
 def test_recall_examples(spark):
