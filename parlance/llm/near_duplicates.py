@@ -10,8 +10,8 @@ code, in which every 23-bit word is at most 3 flips from exactly one codeword:
   each. Decoding a pair of segments and all its single flips therefore gives
   both fingerprints a common pair of codeword indices.
 
-These pairs of indices are the join keys (about 30 a fingerprint); every
-candidate is verified by its exact bit distance inside the join.
+These pairs of indices name buckets (about 30 a fingerprint). Fingerprints
+meet in their buckets, where every link is verified by its exact bit distance.
 
 Defined results: null and blank texts have fingerprint 0 and are linked like
 any other; a null doc_id takes part but never names a component that has
@@ -31,6 +31,8 @@ from parlance.llm.fingerprints import with_fingerprint
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
+#: Most fingerprints that one task compares with each other.
+MAX_BUCKET = 20_000
 
 #: Generator polynomial of the (23, 12) Golay code.
 GENERATOR = 0b110001110101
@@ -83,8 +85,52 @@ def index_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(keys)
 
 
+def spanning_links(prints: np.ndarray) -> list[tuple[int, int]]:
+    """Links of at most MAX_BITS that connect whatever such links connect among ``prints``, and no more."""
+    links, waiting = [], prints
+    while len(waiting):
+        reached, waiting = [waiting[0]], waiting[1:]
+        while reached and len(waiting):
+            own = reached.pop()
+            near = np.bitwise_count(waiting ^ own) <= MAX_BITS
+            links += [(own, other) for other in waiting[near]]
+            reached += list(waiting[near])
+            waiting = waiting[~near]
+    return links
+
+
+def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links inside every bucket of fingerprints; rows arrive sorted by bucket."""
+    def links(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        sizes = np.diff(np.append(heads, len(keys)))
+        pairs = heads[sizes == 2]
+        pairs = pairs[np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= MAX_BITS]
+        more = [link for head, size in zip(heads[sizes > 2], sizes[sizes > 2]) for link in spanning_links(prints[head:head + size])]
+        found = np.concatenate([np.stack([prints[pairs], prints[pairs + 1]], axis=1), np.array(more, np.uint64).reshape(-1, 2)])
+        return pa.record_batch({"a": found[:, 0].view(np.int64) if len(found) else np.zeros(0, np.int64),
+                                "b": found[:, 1].copy().view(np.int64) if len(found) else np.zeros(0, np.int64)})
+
+    keys, prints = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    for batch in batches:
+        keys = np.concatenate([keys, np.asarray(batch.column("bucket"))])
+        prints = np.concatenate([prints, np.asarray(batch.column("print")).view(np.uint64)])
+        # The last bucket may go on in the next batch.
+        done = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+        if done:
+            yield links(keys[:done], prints[:done])
+            keys, prints = keys[done:], prints[done:]
+    if len(keys):
+        yield links(keys, prints)
+
+
 def close_fingerprints(prints: DataFrame) -> DataFrame:
-    """(a, b), a < b: the different fingerprints of ``prints`` (one column, distinct) within MAX_BITS."""
+    """(a, b): links within MAX_BITS that connect the fingerprints of ``prints`` (one column, distinct).
+
+    A bucket yields a spanning forest instead of all its pairs. One with more
+    than MAX_BUCKET fingerprints is cut into blocks, and each two blocks
+    meet in a bucket of their own.
+    """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.asarray(batch.column(0))
@@ -92,9 +138,18 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
             yield pa.record_batch({"key": keys, "print": values[rows]})
 
     keyed = prints.mapInArrow(emit, "key long, print long")
-    left, right = keyed.toDF("key", "a"), keyed.toDF("key", "b")
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
-    return left.join(right, (left["key"] == right["key"]) & near).select("a", "b").distinct()
+    large = checkpointed(keyed.groupBy("key").count().where(F.col("count") > MAX_BUCKET))
+    if large.isEmpty():
+        dealt = keyed.withColumnRenamed("key", "bucket")
+    else:
+        blocks = F.coalesce(F.ceil(F.col("count") * 2 / MAX_BUCKET), F.lit(1))
+        own = F.pmod(F.xxhash64("print"), F.col("blocks"))
+        dealt = (
+            keyed.join(large, "key", "left").withColumn("blocks", blocks).withColumn("own", own)
+            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "print"))
+    found = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_link, "a long, b long")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def components(prints: DataFrame) -> DataFrame:

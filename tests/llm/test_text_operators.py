@@ -103,6 +103,15 @@ def test_fingerprints_within_four_bits_share_a_key():
     assert all(keys[i] & keys[i + 500] for i in range(500))
 
 
+def test_large_buckets_are_cut_without_losing_a_link(spark, monkeypatch):
+    chain = [(1 << (4 * i)) - 1 for i in range(15)]  # each 4 bits from the next
+    prints = spark.createDataFrame([(p,) for p in chain], "print long")
+    for most in (20_000, 2):
+        monkeypatch.setattr(near_duplicates, "MAX_BUCKET", most)
+        links = {(r["a"], r["b"]) for r in near_duplicates.close_fingerprints(prints).collect()}
+        assert links == set(zip(chain, chain[1:]))
+
+
 def test_repeated_passages(docs, texts):
     length = repeated_passages.LENGTH
     raw = [(i, (text or "").encode()) for i, text in texts]
