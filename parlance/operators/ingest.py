@@ -189,6 +189,16 @@ def ingest_batch(raw: DataFrame, logs: DataFrame, audit: DataFrame) -> tuple[Dat
     return new_log_rows, new_audit_rows, ingest_receipts(parsed), rejected_lines(parsed)
 
 
+def line_outcomes(parsed: DataFrame, logs: DataFrame) -> DataFrame:
+    """``arrival_seq``, ``request_id`` and ``outcome`` of every parsed line:
+    'rejected' when invalid, 'stored' for the first valid line of an id that
+    ``logs`` lacks, else 'duplicate'."""
+    stored = new_arrivals(parsed, logs).select("arrival_seq", F.lit("stored").alias("_stored"))
+    return parsed.join(stored, on="arrival_seq", how="left").select(
+        "arrival_seq", "request_id",
+        F.when(~F.col("valid"), F.lit("rejected")).otherwise(F.coalesce("_stored", F.lit("duplicate"))).alias("outcome"))
+
+
 def _canonical(name: str) -> Column:
     """A comparable text form of a validated field; null and absent are equal."""
     return F.coalesce(F.col(name).cast("string"), F.lit("\u0000null"))

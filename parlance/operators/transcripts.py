@@ -189,21 +189,20 @@ def rolling_summary(messages: DataFrame, n: int = CONTEXT_MESSAGES, max_rows: in
     )
 
 
-def refresh_thread_summaries(threads: DataFrame, messages: DataFrame, n: int = CONTEXT_MESSAGES,
-                             max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """Per stored conversation with replies: the summary after its latest
-    reply, from the ``n`` turns before that reply and the reply.
+def latest_summaries(messages: DataFrame, n: int = CONTEXT_MESSAGES) -> DataFrame:
+    """Per conversation with replies: the summary after its latest reply,
+    from the ``n`` turns before that reply and the reply.
 
     Only each conversation's last ``n + 1`` turns up to its latest reply are
     kept (a top-n per conversation, limited before the shuffle too), and one
     summary is built per conversation rather than one per reply.
     """
-    latest = messages.filter(F.col("role") == "assistant").groupBy(KEY).agg(F.max(ORDER).alias("_last"))
+    latest = messages.filter(F.col("role") == "assistant").groupBy(KEY).agg(F.max(ORDER).alias("_latest"))
     newest = Window.partitionBy(KEY).orderBy(F.col(ORDER).desc())
     tail = (
         messages.select(ORDER, KEY, "role", "content")
         .join(latest, on=KEY, how="inner")
-        .filter(F.col(ORDER) <= F.col("_last"))
+        .filter(F.col(ORDER) <= F.col("_latest"))
         .withColumn("_rn", F.row_number().over(newest))
         .filter(F.col("_rn") <= n + 1)
     )
@@ -213,8 +212,12 @@ def refresh_thread_summaries(threads: DataFrame, messages: DataFrame, n: int = C
             lambda t: F.struct(t["role"].alias("role"), t["content"].alias("content")),
         ).alias("_turns")
     )
-    summaries = turns.select(F.col(KEY).alias("id"), summary_text(F.col("_turns")).alias("summary"))
-    return summaries.join(threads.select("id"), on="id", how="left_semi")
+    return turns.select(F.col(KEY).alias("id"), summary_text(F.col("_turns")).alias("summary"))
+
+
+def refresh_thread_summaries(threads: DataFrame, messages: DataFrame, n: int = CONTEXT_MESSAGES) -> DataFrame:
+    """The latest summary of every stored conversation that has replies."""
+    return latest_summaries(messages, n).join(threads.select("id"), on="id", how="left_semi")
 
 
 def recent_messages(messages: DataFrame, n: int = CONTEXT_MESSAGES) -> DataFrame:

@@ -9,8 +9,11 @@ from parlance.operators import ingest as ops
 from parlance.plans.store import append
 from parlance.session import materialize
 from parlance.sources import read_table, table_path
+from parlance.sources.lines import numbered_lines, read_payload_lines
+from parlance.sources.tables import path_exists
 
 QUARANTINE = "telemetry_quarantine"
+FILE_QUARANTINE = "telemetry_file_quarantine"
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
@@ -24,18 +27,56 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame
     checkpoint folder and every output is derived from that copy. Running
     again on the same lines appends no log or audit row.
     """
-    lines = lines.select("arrival_seq", "arrived_at", "body")
-    parsed = materialize(ops.parse_payloads(lines))
+    parsed = materialize(ops.parse_payloads(lines.select("arrival_seq", "arrived_at", "body")))
+    _append_new(spark, parsed, store)
+    ops.rejected_lines(parsed).write.mode("append").parquet(table_path(store, QUARANTINE))
+    return ops.ingest_receipts(parsed)
+
+
+def _append_new(spark: SparkSession, parsed: DataFrame, store: str) -> None:
+    """Append the logs of new ids and one audit row for each."""
     logs = read_table(spark, store, "inference_logs")
     audit = read_table(spark, store, "ingest_events")
-    base_seq = lines.agg(F.min("arrival_seq").alias("_base_seq"))
+    base_seq = parsed.agg(F.min("arrival_seq").alias("_base_seq"))
     fresh = materialize(ops.new_arrivals(parsed, logs))
     new_logs = ops.log_rows(ops.assign_ids(fresh, logs.agg(ops.id_base(logs).alias("_base_id")), base_seq))
     new_audit = ops.audit_rows(ops.assign_ids(fresh, audit.agg(ops.id_base(audit).alias("_base_id")), base_seq))
-    ops.rejected_lines(parsed).write.mode("append").parquet(table_path(store, QUARANTINE))
     append(new_logs, store, "inference_logs")
     append(new_audit, store, "ingest_events")
-    return ops.ingest_receipts(parsed)
+
+
+def payload_file_outcomes(lines: DataFrame, parsed: DataFrame, logs: DataFrame) -> DataFrame:
+    """``file``, ``line_number``, ``request_id`` and ``outcome`` (see
+    ``operators.ingest.line_outcomes``) of every line."""
+    places = lines.select("arrival_seq", "file", "line_number")
+    return places.join(ops.line_outcomes(parsed, logs), on="arrival_seq").drop("arrival_seq")
+
+
+def preview_payload_files(spark: SparkSession, path: str, logs: DataFrame) -> DataFrame:
+    """What ``ingest_payload_files`` would do with every line under ``path``,
+    without storing anything."""
+    lines = numbered_lines(spark, path)
+    return payload_file_outcomes(lines, materialize(ops.parse_payloads(lines).drop("body")), logs)
+
+
+def ingest_payload_files(spark: SparkSession, path: str, store: str) -> DataFrame:
+    """Ingest the JSON-lines files under ``path`` into the tables under
+    ``store`` and return the outcome of every line.
+
+    Files are read in splits, so they may be of any size. Rejected lines go
+    to a quarantine table with their file, line number and reason; a line
+    already there is not added again.
+    """
+    lines = numbered_lines(spark, path)
+    parsed = materialize(ops.parse_payloads(lines))
+    outcomes = materialize(payload_file_outcomes(lines, parsed, read_table(spark, store, "inference_logs")))
+    rejected = lines.select("arrival_seq", "file", "line_number").join(ops.rejected_lines(parsed), on="arrival_seq").drop("arrival_seq")
+    quarantine = table_path(store, FILE_QUARANTINE)
+    if path_exists(spark, quarantine):
+        rejected = rejected.join(spark.read.parquet(quarantine).select("file", "line_number"), on=["file", "line_number"], how="left_anti")
+    rejected.write.mode("append").parquet(quarantine)
+    _append_new(spark, parsed, store)
+    return outcomes
 
 
 def ingest_telemetry(spark: SparkSession, lines_root: str, store: str) -> DataFrame:
@@ -52,11 +93,7 @@ def quarantined(spark: SparkSession, store: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-
-
 def ingest_files(spark: SparkSession, path: str, store: str) -> DataFrame:
     """Ingest JSON-lines telemetry files under ``path`` (see
     ``sources.lines``) into ``store``; returns the receipts."""
-    from parlance.sources.lines import read_payload_lines
-
     return ingest_lines(spark, read_payload_lines(spark, path), store)

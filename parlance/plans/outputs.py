@@ -47,10 +47,10 @@ def emit_call_telemetry(spark: SparkSession, root: str, folder: str) -> None:
     ``folder``. Calls whose request id already has a line there are skipped,
     so a rerun adds nothing and nothing is ever removed."""
     from parlance.functions import jsonval as J
-    from parlance.streaming.ingest import _path_exists
+    from parlance.sources.tables import path_exists
 
     lines = tel_ops.call_telemetry_lines(read_table(spark, root, "model_calls"))
-    if _path_exists(spark, folder):
+    if path_exists(spark, folder):
         written = spark.read.text(folder).select(
             F.try_variant_get(J.json_object(F.col("value")), "$.request_id", "string").alias("request_id")
         ).filter(F.col("request_id").isNotNull())

@@ -135,9 +135,9 @@ def process_turns(spark: SparkSession, root: str, out: str,
 def _write_once(spark: SparkSession, df: DataFrame, path: str, text: bool = False) -> None:
     """Write ``df`` to ``path`` unless an earlier run already committed it
     there; an uncommitted folder is this job's own unfinished write."""
-    from parlance.streaming.ingest import _path_exists
+    from parlance.sources.tables import path_exists
 
-    if _path_exists(spark, os.path.join(path, "_SUCCESS")):
+    if path_exists(spark, os.path.join(path, "_SUCCESS")):
         return
     writer = df.write.mode("overwrite")
     writer.text(path) if text else writer.parquet(path)

@@ -62,7 +62,7 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         jvm = spark.sparkContext._jvm
     except Exception:
@@ -85,7 +85,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     prepare(spark)
     schema = SCHEMAS[name]
     path = table_path(root, name)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     # Partitioned tables add their partition columns; keep the declared ones.
     return spark.read.schema(schema).parquet(path).select(*column_names(name))

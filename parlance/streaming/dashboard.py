@@ -68,10 +68,10 @@ class CellsSink:
         self.out = out
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from parlance.streaming.ingest import _path_exists
+        from parlance.sources.tables import path_exists
 
         folder = f"{self.out}/batch={batch_id}"
-        if _path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+        if path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
             return
         batch.write.mode("overwrite").parquet(folder)
 
@@ -79,9 +79,9 @@ class CellsSink:
 def latest_cells(spark, out: str) -> DataFrame:
     """The newest version of every cell the stream wrote (empty before its
     first batch)."""
-    from parlance.streaming.ingest import _path_exists
+    from parlance.sources.tables import path_exists
 
-    if not _path_exists(spark, out):
+    if not path_exists(spark, out):
         return spark.createDataFrame([], CELL_SCHEMA)
     cells = spark.read.schema(CELL_SCHEMA + ", batch BIGINT").parquet(out)
     values = [c for c in cells.columns if c not in ("provider", "hour_bucket", "batch")]

@@ -26,13 +26,7 @@ from pyspark.sql import functions as F
 from parlance.operators import ingest as ops
 from parlance.session import materialize
 from parlance.sources.lines import in_arrival_order, with_places
-from parlance.sources.tables import SCHEMAS
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from parlance.sources.tables import SCHEMAS, path_exists
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -40,7 +34,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _batches_before(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
-    if not _path_exists(spark, folder):
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema + ", batch BIGINT").parquet(folder)
     return rows.filter(F.col("batch") < F.lit(batch_id)).drop("batch")
@@ -57,7 +51,7 @@ class IngestSink:
         self.base_file = os.path.join(out, "_base")
 
     def _bases(self, spark: SparkSession, batch: DataFrame) -> tuple[int, int, int]:
-        if _path_exists(spark, os.path.join(self.base_file, "_SUCCESS")):
+        if path_exists(spark, os.path.join(self.base_file, "_SUCCESS")):
             b = json.loads(spark.read.text(self.base_file).first().value)
             return b["log_id"], b["audit_id"], b["seq"]
         row = batch.agg(F.min("arrival_seq").alias("s")).first()
@@ -88,7 +82,7 @@ class IngestSink:
             ("quarantine", ops.rejected_lines(parsed)),
         ):
             folder = os.path.join(self.out, name, f"batch={batch_id}")
-            if _path_exists(spark, os.path.join(folder, "_SUCCESS")):
+            if path_exists(spark, os.path.join(folder, "_SUCCESS")):
                 continue
             # An uncommitted folder can only be this batch's own earlier attempt.
             df.write.mode("overwrite").parquet(folder)
@@ -116,7 +110,7 @@ def stored_output(spark: SparkSession, out: str, name: str = "logs") -> DataFram
         "quarantine": "arrival_seq BIGINT, arrived_at TIMESTAMP, body STRING, reject_reason STRING",
     }[name]
     folder = os.path.join(out, name)
-    if not _path_exists(spark, folder):
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     return spark.read.schema(schema).parquet(folder).select(*columns)
@@ -138,7 +132,7 @@ class LineFilesSink:
         start = earlier.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
         lines = materialize(lines)
         own = os.path.join(sizes, f"batch={batch_id}")
-        if not _path_exists(spark, os.path.join(own, "_SUCCESS")):
+        if not path_exists(spark, os.path.join(own, "_SUCCESS")):
             # An uncommitted folder can only be this batch's own earlier attempt.
             lines.select(F.col("_file").alias("file"), F.col("_size").alias("size")).distinct().write.mode("overwrite").parquet(own)
         self.sink(in_arrival_order(lines, start), batch_id)

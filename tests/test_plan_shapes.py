@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from parlance.jobs import conversations, dashboard, inference, ingest, providers, quality, telemetry, transcripts
+from parlance.jobs import conversations, dashboard, inference, ingest, providers, quality, repair, service, telemetry, transcripts
 
 def _takes_spark_and_root(fn) -> bool:
     params = list(inspect.signature(fn).parameters.values())
@@ -12,7 +12,7 @@ def _takes_spark_and_root(fn) -> bool:
     )
 
 
-MODULES = [conversations, dashboard, inference, ingest, providers, quality, telemetry, transcripts]
+MODULES = [conversations, dashboard, inference, ingest, providers, quality, repair, service, telemetry, transcripts]
 JOBS = sorted(
     (f"{m.__name__.rsplit('.', 1)[1]}.{name}", fn)
     for m in MODULES
@@ -28,6 +28,7 @@ PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapG
 WHOLE_INPUT_WINDOWS = {
     "dashboard.provider_mix", "dashboard.recent_logs", "dashboard.top_conversations_by_tokens",
     "conversations.list_conversations", "inference.append_assistant_messages",
+    "repair.recover_lost_telemetry", "repair.store_call_turns",
 }
 
 
