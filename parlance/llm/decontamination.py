@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from parlance.functions.jsonval import keep_where
+from parlance.llm.columns import keeping_others
 from parlance.llm.components import checkpointed
 
 WIDTH = 10
@@ -105,8 +106,12 @@ def report(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFra
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window."""
     windows = checkpointed(benchmark_windows(benchmark, width))
-    marked = with_hits(docs, windows).select(*docs.columns, (F.size("_hits") == 0).alias("_clean"))
-    return keep_where(marked, "_clean").drop("_clean")
+
+    def clean(rows: DataFrame) -> DataFrame:
+        marked = with_hits(rows, windows).select(*rows.columns, (F.size("_hits") == 0).alias("_clean"))
+        return keep_where(marked, "_clean").drop("_clean")
+
+    return keeping_others(docs, clean)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from parlance.llm.columns import keeping_others
 from parlance.llm.components import checkpointed, connected
 from parlance.llm.fingerprints import with_fingerprint
 
@@ -175,6 +176,10 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of every near-duplicate group, the one with the smallest doc_id."""
+    return keeping_others(docs, _one_of_each)
+
+
+def _one_of_each(docs: DataFrame) -> DataFrame:
     marked = with_fingerprint(docs, SHINGLE_WORDS, "_print")
     groups = components(marked.select("doc_id", F.col("_print").alias("fingerprint")))
     chosen = groups.groupBy("root").agg(

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from parlance.llm.columns import keeping_others
 from parlance.llm.components import checkpointed
 
 #: Kinds in reporting order. The guards ``(?:\G|(?<!...))`` and possessive
@@ -170,8 +171,11 @@ def mask(docs: DataFrame) -> DataFrame:
     A second look finds numbers that had run together with a neighbour, such
     as a card number right after an address.
     """
-    once = _replace(with_spans(with_mentions(docs)), "_spans").select(*docs.columns)
-    return _replace(with_mentions(once), "_known").select(*docs.columns)
+    def masked(rows: DataFrame) -> DataFrame:
+        once = _replace(with_spans(with_mentions(rows)), "_spans").select(*rows.columns)
+        return _replace(with_mentions(once), "_known").select(*rows.columns)
+
+    return keeping_others(docs, masked)
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:

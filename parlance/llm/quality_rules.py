@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from parlance.llm.buffers import mix, text_slices
+from parlance.llm.columns import keeping_others
 from parlance.llm.statistics import SYMBOLS, TextCounts
 
 BUCKETS = 1 << 16
@@ -114,7 +115,7 @@ def keep_documents(docs: DataFrame, ratios: np.ndarray, min_score: float = MIN_S
             for start, end, data, offsets in text_slices(batch, "text"):
                 yield batch.slice(start, end - start).filter(pa.array(_verdicts(data, offsets, table.value, min_score)["kept"]))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return keeping_others(docs, lambda rows: rows.mapInArrow(keep, rows.schema))
 
 
 def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
