@@ -98,10 +98,20 @@ def _digits_to_long(text: Column) -> Column:
     return digits.try_cast("bigint")
 
 
+# A JSON text's tokens: strings, numbers, and what stands between them.
+_TOKENS = r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++|-'
 
 
+def with_plain_numbers(text: Column) -> Column:
+    """JSON text in which every number with a fraction or an exponent is
+    spelled one way, whole ones as integers; strings stay as they are."""
+    def plain(token: Column) -> Column:
+        number = token.try_cast("double")
+        whole = number.try_cast("bigint")
+        return F.when(token.rlike("^-?[0-9]+[.eE]"), F.when(whole.cast("double") == number, whole.cast("string")).otherwise(
+            number.cast("string"))).otherwise(token)
 
-
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0)), plain), "")
 
 
 TOKEN_KEYS = ["prompt_tokens", "completion_tokens", "total_tokens"]

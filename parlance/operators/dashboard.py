@@ -90,34 +90,38 @@ def dashboard_summary(logs: DataFrame, k: int = RECENT_LOGS) -> DataFrame:
     """The whole dashboard as one row: totals, provider mix, hourly points
     and the ``k`` most recent logs.
 
-    One ``cube`` over (provider, hour) yields the totals, the per-provider
-    and the per-hour groups in a single scan with map-side partial
-    aggregation; a second aggregation over that small result assembles the
-    row. The recent logs are a top-k over the same table.
+    The logs are read once and summed per provider and hour; totals, mix and
+    hourly points all add up those few cells. The recent logs are a top-k
+    over the same table.
     """
-    cube = logs.cube("provider", hour_bucket(F.col("created_at")).alias("hour_bucket")).agg(
-        F.grouping_id().alias("gid"), *_totals_aggs()
+    cells = logs.groupBy("provider", hour_bucket(F.col("created_at")).alias("hour_bucket")).agg(
+        F.count(F.lit(1)).alias("logs"), F.sum("latency_ms").alias("latency"), F.count("latency_ms").alias("timed"),
+        _flag_sum(_is("success")).alias("successes"), _flag_sum(_is("error")).alias("errors"),
+        F.sum(F.coalesce(F.col("total_tokens"), F.lit(0))).alias("tokens"),
+    )
+    count, mean = F.sum("logs").alias("count"), F.try_divide(F.sum("latency"), F.sum("timed")).alias("avg_latency")
+    rolled = cells.cube("provider", "hour_bucket").agg(
+        F.grouping_id().alias("gid"), count, mean,
+        *[F.sum(c).cast("long").alias(c) for c in ("successes", "errors", "tokens")],
     )
     # grouping_id bits: provider rolled up = 2, hour rolled up = 1.
     by_provider, by_hour, everything = F.col("gid") == 1, F.col("gid") == 2, F.col("gid") == 3
+
+    def total(name: str) -> Column:
+        return F.max(F.when(everything, F.col(name)))
+
     totals = F.struct(
-        F.coalesce(F.max(F.when(everything, F.col("total_logs"))), F.lit(0)).cast("long").alias("total_logs"),
-        F.max(F.when(everything, F.col("successes"))).alias("successes"),
-        F.max(F.when(everything, F.col("errors"))).alias("errors"),
-        F.max(F.when(everything, F.col("avg_latency"))).alias("avg_latency"),
-        F.max(F.when(everything, F.col("total_tokens"))).alias("total_tokens"),
+        F.coalesce(total("count"), F.lit(0)).cast("long").alias("total_logs"), total("successes").alias("successes"),
+        total("errors").alias("errors"), total("avg_latency").alias("avg_latency"), total("tokens").alias("total_tokens"),
     )
     providers = F.transform(
         F.array_sort(F.collect_list(F.when(by_provider, F.struct(
-            (-F.col("total_logs")).alias("k1"), F.col("provider").alias("k2"),
-            F.struct("provider", F.col("total_logs").alias("count"), "avg_latency").alias("v"),
+            (-F.col("count")).alias("k1"), F.col("provider").alias("k2"), F.struct("provider", "count", "avg_latency").alias("v"),
         )))),
         lambda x: x["v"],
     )
-    points = F.array_sort(F.collect_list(F.when(by_hour, F.struct(
-        "hour_bucket", F.col("total_logs").alias("count"), "avg_latency"
-    ))))
-    summary = cube.agg(totals.alias("totals"), providers.alias("by_provider"), points.alias("latency_points"))
+    points = F.array_sort(F.collect_list(F.when(by_hour, F.struct("hour_bucket", "count", "avg_latency"))))
+    summary = rolled.agg(totals.alias("totals"), providers.alias("by_provider"), points.alias("latency_points"))
     recent = logs.select("id", *RECENT_COLUMNS).orderBy(F.col("id").desc()).limit(k).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct((-F.col("id")).alias("k"), F.struct(*RECENT_COLUMNS).alias("v")))),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from parlance.functions import jsonval as J
 from parlance.operators.parallel import spread
+from parlance.session import materialize
 
 REQUIRED_TEXT = ["request_id", "conversation_id", "session_id", "provider", "model", "status", "started_at", "finished_at"]
 OPTIONAL_INT = ["prompt_tokens", "completion_tokens", "total_tokens"]
@@ -201,20 +202,25 @@ def line_outcomes(parsed: DataFrame, logs: DataFrame) -> DataFrame:
 
 def _canonical(name: str) -> Column:
     """A comparable text form of a validated field; null and absent are equal."""
-    return F.coalesce(F.col(name).cast("string"), F.lit("\u0000null"))
+    value = J.with_plain_numbers(F.col(name)) if name == "raw_payload" else F.col(name).cast("string")
+    return F.coalesce(value, F.lit("\u0000null"))
 
 
 def payload_resend_conflicts(parsed: DataFrame) -> DataFrame:
     """Request ids whose valid lines disagree, with the fields that changed.
 
-    A field differs from the first arrival in some later arrival exactly when
-    its values are not all equal, so the changed fields are those whose
-    least and greatest canonical values differ; no join back to the first
-    arrival is needed. ``raw_payload`` compares as its normalised JSON text.
+    Ids are counted first, and only lines of ids sent more than once are
+    compared, so the payloads of all others are never shuffled. A field
+    differs from the first arrival in some later arrival exactly when its
+    values are not all equal, so the changed fields are those whose least and
+    greatest canonical values differ; no join back to the first arrival is
+    needed. ``raw_payload`` compares as JSON: 100, 100.0 and 1e2 are equal.
     """
-    valid = valid_lines(parsed)
-    canon = valid.select("request_id", *[_canonical(c).alias(c) for c in PAYLOAD_FIELDS if c != "request_id"])
+    valid = materialize(valid_lines(parsed.select("valid", *PAYLOAD_FIELDS)))
+    resent = valid.groupBy("request_id").agg(F.count(F.lit(1)).alias("arrivals")).filter(F.col("arrivals") > 1)
     compared = [c for c in PAYLOAD_FIELDS if c != "request_id"]
+    canon = valid.join(resent.select("request_id"), on="request_id", how="left_semi").select(
+        "request_id", *[_canonical(c).alias(c) for c in compared])
     # Versions are counted on a digest of the canonical payload, so the
     # distinct count shuffles 64 characters per line, not the payload.
     whole = F.sha2(F.to_json(F.array(*[F.col(c) for c in compared])), 256)

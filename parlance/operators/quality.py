@@ -30,28 +30,18 @@ DECLARED_CONSTRAINTS: dict[str, tuple[list[str], list[str]]] = {
 def constraint_violations(name: str, table: DataFrame) -> DataFrame:
     """(table_name, column_name, rule, violations) for one table.
 
-    The first uniqueness check groups the table by that column and carries
-    per-group null counts of the not-null columns, so one scan and one
-    shuffle answer both kinds of rule; each further unique column costs one
-    more aggregation. Rows whose value occurs more than once all count.
+    Nulls are counted in one aggregation that moves no rows. Each unique
+    column is then grouped on its own, so only its values are shuffled. Rows
+    whose value occurs more than once all count.
     """
     not_null, unique = DECLARED_CONSTRAINTS[name]
-    first, rest = unique[0], unique[1:]
-    per_value = table.groupBy(first).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"_null_{c}") for c in not_null],
-    )
-    totals = per_value.agg(
-        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).cast("long").alias(f"null|{c}") for c in not_null],
-        F.coalesce(F.sum(F.when(F.col(first).isNotNull() & (F.col("_n") > 1), F.col("_n"))), F.lit(0))
-        .cast("long").alias(f"unique|{first}"),
-    )
-    for c in rest:
-        dup = (
+    totals = table.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(f"null|{c}") for c in not_null])
+    for c in unique:
+        repeated = (
             table.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
             .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias(f"unique|{c}"))
         )
-        totals = totals.crossJoin(dup)
+        totals = totals.crossJoin(repeated)
     pairs = [(c, "not_null", f"null|{c}") for c in not_null] + [(c, "unique", f"unique|{c}") for c in unique]
     stacked = ", ".join(f"'{c}', '{rule}', `{col}`" for c, rule, col in pairs)
     return totals.selectExpr(f"stack({len(pairs)}, {stacked}) AS (column_name, rule, violations)").select(

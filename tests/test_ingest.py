@@ -117,8 +117,12 @@ def test_resend_conflicts(spark):
         json.dumps(_payload("b", latency_ms=1)),
         json.dumps(_payload("b", latency_ms=2, status="error")),
         json.dumps(_payload("b", latency_ms=1)),
+        *[json.dumps(_payload("c", raw_payload={"n": 0})).replace('{"n": 0}', '{"a-1": "1e2 \\" 1.0", "n": %s}' % n) for n in ("100", "1e2", "100.0")],
+        *[json.dumps(_payload("d", raw_payload={"n": 0})).replace('{"n": 0}', '{"n": %s}' % n) for n in ("-0.5", "-5e-1", "12345678900", "1.23456789e10")],
+        *[json.dumps(_payload("e", raw_payload={"n": n})) for n in ("1.0", "1")],
     ]
     got = {r["request_id"]: r for r in I.payload_resend_conflicts(I.parse_payloads(_lines(spark, bodies))).collect()}
-    assert set(got) == {"b"}
+    assert set(got) == {"b", "d", "e"}
+    assert (got["d"]["arrivals"], got["d"]["versions"], got["d"]["changed_fields"]) == (4, 2, ["raw_payload"])
     assert got["b"]["arrivals"] == 3 and got["b"]["versions"] == 2
     assert got["b"]["changed_fields"] == ["latency_ms", "status"]
