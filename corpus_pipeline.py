@@ -34,7 +34,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Assign every piece of every document to a training batch."""
+    """Assign every piece of every document, with its text, to a training batch."""
     return packing.pack(docs)
 
 

@@ -10,12 +10,14 @@ Batch numbers run without gaps through a bucket although no task ever sees a
 whole bucket: pieces are numbered within hashed shards of about SHARD_ROWS
 rows, and each shard starts where the shards before it end.
 
-A piece is given by code-point positions in its text; the pieces of a text
+Every row holds its piece's own text, so a batch can be trained on as it is.
+The code-point positions say where the piece stood; the pieces of a text
 follow each other without gap or overlap, so they concatenate to it exactly.
 
 Defined results: a null, empty or blank text is one piece of 0 tokens in the
-smallest bucket; repeated rows are packed as often as they occur; an empty
-table gives no batches; other columns are ignored.
+smallest bucket, and a null one's piece is empty; repeated rows are packed as
+often as they occur; an empty table gives no batches; other columns are
+ignored.
 """
 
 from __future__ import annotations
@@ -37,9 +39,10 @@ SHARD_ROWS = 5_000
 
 
 def cut_texts(docs: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """doc_id, piece, start, end and n_tokens of every piece of every text of ``docs``."""
+    """doc_id, piece, start, end, n_tokens and text of every piece of every text of ``docs``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            text_type = batch.column("text").type
             for row, _, data, offsets in text_slices(batch, "text"):
                 starts, _, text = word_bounds(data, offsets)
                 n_words = np.bincount(text, minlength=len(offsets) - 1)
@@ -50,13 +53,16 @@ def cut_texts(docs: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
                 points = np.concatenate([[0], np.cumsum(FIRST_BYTE[data])])
                 begin = np.where(piece == 0, offsets[:-1][own], np.append(starts, 0)[np.minimum(first_word, len(starts))])
                 end = np.where(piece == pieces[own] - 1, offsets[1:][own], np.append(begin[1:], 0))
+                # The pieces of a slice cover it without gaps, so each ends where the next begins.
+                edges = np.append(begin, len(data)).astype(np.int64 if pa.types.is_large_string(text_type) else np.int32)
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").take(pa.array(row + own)), "piece": piece,
                     "start": points[begin] - points[offsets[:-1][own]], "end": points[end] - points[offsets[:-1][own]],
-                    "n_tokens": np.minimum(n_words[own] - piece * max_tokens, max_tokens)})
+                    "n_tokens": np.minimum(n_words[own] - piece * max_tokens, max_tokens),
+                    "text": pa.Array.from_buffers(text_type, len(own), [None, pa.py_buffer(edges), pa.py_buffer(data)])})
 
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece long, start long, end long, n_tokens long")
+    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece long, start long, end long, n_tokens long, text string")
 
 
 def best_bounds(histogram: np.ndarray, buckets: int) -> list[int]:
@@ -85,7 +91,7 @@ def best_bounds(histogram: np.ndarray, buckets: int) -> list[int]:
 
 
 def pack(docs: DataFrame, max_tokens: int = MAX_TOKENS, batch_tokens: int = BATCH_TOKENS, buckets: int = BUCKETS) -> DataFrame:
-    """Every piece with its bucket's padded length and its batch's number in that bucket."""
+    """Every piece and its text with its bucket's padded length and its batch's number in that bucket."""
     pieces = checkpointed(cut_texts(docs, max_tokens))
     counted = pieces.groupBy("n_tokens").count().toPandas()
     if counted.empty:

@@ -35,3 +35,13 @@ def test_packing_takes_odd_rows(spark, tables):
     docs = spark.createDataFrame([(1, GOOD, 5), (None, None, 6), (1, GOOD, 5)], "doc_id long, text string, batch int")
     assert corpus_pipeline.pack_batches(spark, docs, tables).count() == 3
     assert corpus_pipeline.pack_batches(spark, docs.limit(0), tables).count() == 0
+
+
+def test_batches_hold_the_masked_text(spark, tables, tmp_path, monkeypatch):
+    # Made-up addresses; two rows share an id.
+    texts = [f"write to {name}@example.org soon {GOOD}" for name in ("ann", "bo")]
+    spark.createDataFrame([(1, text + " " + end * 40) for text, end in zip(texts, ("north ", "south "))], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r["text"] for r in rows} == {f"write to <email> soon {GOOD} " + end * 40 for end in ("north ", "south ")}
+    assert all(r["end"] - r["start"] == len(r["text"]) for r in rows)

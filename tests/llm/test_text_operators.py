@@ -177,6 +177,7 @@ def test_packed_pieces_rebuild_their_texts(docs, texts):
     for i, text in texts:
         if i != 7:  # stands twice
             assert "".join((text or "")[r["start"]:r["end"]] for r in pieces[i]) == (text or "")
+            assert all(r["text"] == (text or "")[r["start"]:r["end"]] for r in pieces[i])
             assert sum(r["n_tokens"] for r in pieces[i]) == len(re.findall(WORD, text or ""))
     batches = collections.Counter((r["bucket_tokens"], r["batch"]) for r in rows)
     assert all(size * bucket <= 256 for (bucket, _), size in batches.items()) and len({b for b, _ in batches}) <= 4
