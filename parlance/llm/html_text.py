@@ -8,6 +8,11 @@ the closer they are in the document tree; the cheapest labelling is the cut
 (:mod:`parlance.llm.mincut`). A one-word paragraph thus follows its
 neighbours, and a menu entry stays out however long it is.
 
+A class name can also speak of the page and not of the text, as "no-sidebar"
+does. Names on html and body therefore say nothing, and the article or main
+element with the fewest such names around it is judged without them. Articles
+in a sidebar or among comments have more around them and stay out.
+
 Defined results: a null or empty page, or one of boilerplate only, has the
 empty text; unclosed, stray and nested tags are read as browsers would
 roughly do; repeated rows are treated alike; columns other than the page's
@@ -17,6 +22,7 @@ html pass through.
 from __future__ import annotations
 
 import html
+import math
 import re
 from dataclasses import dataclass, field
 
@@ -55,6 +61,11 @@ class Element:
     parent: Element | None
     score: int
     depth: int
+    #: The score without what stands around the outermost article or main element, if there is one.
+    own_score: int = 0
+    #: Elements around that one whose names speak against their text; infinite within a nav, aside or the like.
+    doubts: float = 0
+    in_article: bool = False
 
 
 @dataclass
@@ -66,15 +77,31 @@ class Block:
 
 def _score(tag: str, attributes: str) -> int:
     own = [ELEMENT_SCORE.get(tag, 0)]
-    for value in _NAMES.findall(attributes) if "=" in attributes else ():
+    for value in _NAMES.findall(attributes) if "=" in attributes and tag not in ("html", "body") else ():
         own += [NAME_SCORE.get(word, 0) for word in _WORD.findall(re.sub("([a-z])([A-Z])", r"\1 \2", value).lower())]
-    return min(own) if min(own) < 0 else max(own)
+    return _joint(*own)
+
+
+def _joint(*scores: int) -> int:
+    return min(scores) if min(scores) < 0 else max(scores)
+
+
+def _inside(outer: Element, tag: str, score: int) -> Element:
+    """A new element in ``outer`` that has ``score`` by itself."""
+    starts = tag in ("article", "main") and score >= 0 and not outer.in_article
+    doubts = outer.doubts
+    if score < 0 and not outer.in_article:
+        doubts += math.inf if ELEMENT_SCORE.get(tag, 0) < 0 and tag != "form" else 1
+    return Element(tag, outer, _joint(outer.score, score), outer.depth + 1, score if starts else _joint(outer.own_score, score),
+                   doubts, starts or outer.in_article)
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's runs of text between block elements, in page order."""
     root = here = Element("", None, 0, 0)
     found, block, links, at = [], Block(root), 0, 0
+    # Open inline elements from the outermost one with an Element on: tag, the Element around it, whether it has its own.
+    inline: list[tuple[str, Element, bool]] = []
 
     def add(text: str) -> None:
         if text:
@@ -91,9 +118,29 @@ def blocks_of(page: str) -> list[Block]:
         if tag in INLINE:
             if tag == "a":
                 links = 0 if closing else 1
-            score = 0 if closing or not attributes else _score(tag, attributes)
-            if score >= 0:
-                continue
+            score = 0 if closing or not attributes or tag in VOID else _score(tag, attributes)
+            left = None
+            if inline and (closing or tag == "a"):  # a link also ends where the next one starts
+                last = next((i for i in reversed(range(len(inline))) if inline[i][0] == tag), None)
+                if last is not None:
+                    _, outer, has_element = inline[last]
+                    if has_element:
+                        left = outer
+                        del inline[last:]
+                    else:
+                        del inline[last]
+            if left or score < 0:
+                if block.parts:
+                    found.append(block)
+                here = left or here
+            if score < 0:
+                inline.append((tag, here, True))
+                here = _inside(here, tag, score)
+            elif inline and not closing and tag not in VOID:
+                inline.append((tag, here, False))
+            if left or score < 0:
+                block = Block(here)
+            continue
         if block.parts:
             found.append(block)
         if closing:
@@ -102,11 +149,15 @@ def blocks_of(page: str) -> list[Block]:
                 match = match.parent
             here = match.parent or here
         elif tag not in VOID:
-            if here.tag == tag and tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
-                here = here.parent
-            score = _score(tag, attributes)
-            inherited = here.score
-            here = Element(tag, here, min(inherited, score) if min(inherited, score) < 0 else max(inherited, score), here.depth + 1)
+            outer = here
+            while outer.tag in INLINE:
+                outer = outer.parent
+            if outer.tag == tag and tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
+                here = outer.parent
+        while inline and inline[-1][1].depth > here.depth:
+            inline.pop()
+        if not closing and tag not in VOID:
+            here = _inside(here, tag, _score(tag, attributes))
         block = Block(here)
     add(page[at:])
     return [*found, block] if block.parts else found
@@ -132,10 +183,12 @@ def article_text(page: str | None) -> str:
         if text:
             blocks.append(block)
             texts.append(text)
+    fewest = min((block.parent.doubts for block in blocks if block.parent.in_article), default=math.inf)
     gain, edges, last_child = [], [], {}
     for i, (block, text) in enumerate(zip(blocks, texts)):
         looks = min(len(text), 200) / 200 + (text[-1] in ".!?:") - 3 * min(1.0, block.linked / len(text)) - 0.5
-        gain.append(round(UNIT * (block.parent.score + looks)))
+        judged_alone = block.parent.in_article and block.parent.doubts == fewest < math.inf
+        gain.append(round(UNIT * ((block.parent.own_score if judged_alone else block.parent.score) + looks)))
         if i:
             edges.append((i - 1, i, round(UNIT * TIE / (1 + _steps(blocks[i - 1].parent, block.parent)))))
         family = id(block.parent.parent)

@@ -247,3 +247,17 @@ def test_article_text(spark):
     rows = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<nav>a</nav>")], "page_id int, html string")
     got = {r["page_id"]: r["text"] for r in html_text.with_article_text(rows).collect()}
     assert got == {1: "T Hello world a < b & c. Yes. Next link.", 2: "", 3: "", 4: ""}
+
+
+@pytest.mark.parametrize("page,text", [
+    ('<html class="has-menu"><body class="no-sidebar"><p>Hello there.</p></body></html>', "Hello there."),
+    ('<article>Read <a class="comment-link" href="#c">3 comments</a> and then the rest of it.<p>More.</p></article>', "Read and then the rest of it. More."),
+    ('<article><p>One <span class="ad"><span>buy</span> now</span> two.<p>A <a id="share">b<a href="/">c</a> d.</article>', "One two. A c d."),
+    ('<article><ul><li>One thing. <span class="share">Share<li>Another thing.</ul></article>', "One thing. Another thing."),
+    ('<div class="has-sidebar"><article><p>The text.</p><div class="comments"><article><p>Nice text.</p></article></div></article>'
+     '<div class="sidebar"><article><p>Another page.</p></article></div></div>', "The text."),
+    ('<form class="search-page"><main><p>The text.</p></main></form><aside><article><p>Another page.</p></article></aside>', "The text."),
+    ('<article><p>The text.</p></article><div class="related"><article><p>Another page.</p></article></div>', "The text."),
+])
+def test_names_that_speak_of_the_page_or_a_link_lose_no_text(page, text):
+    assert html_text.article_text(page) == text
