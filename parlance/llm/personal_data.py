@@ -3,9 +3,15 @@ r"""Find and mask personal data: fixed shapes first, then what stands in their p
 Emails, IP addresses, payment cards and phone numbers have shapes of their
 own. They are also the seeds for identifiers without a known shape: the two
 words before a mention are its pattern, and patterns and mentioned values
-form a graph that is scored in rounds. A pattern is trusted when nearly all
-values it introduces are known to be personal; values that trusted patterns
-introduce become known in turn and support further patterns.
+form a graph that is scored in rounds. A pattern is trusted when it introduces
+enough values known to be personal and hardly any that speak against it;
+values that trusted patterns introduce become known in turn and support
+further patterns.
+
+A value without a shape says nothing by itself: it may be just what is to be
+found. It speaks against a pattern when it mostly follows doubtful ones, which
+introduce several values and hardly any known one, as "order number" does. A
+doubtful pattern is never trusted, even if a few order numbers look like cards.
 
 Everything is a column expression. The graph holds one row per different
 (pattern, value) pair, so a phrase repeated a million times weighs once.
@@ -36,7 +42,8 @@ IDENTIFIER = r"(?<![0-9A-Za-z_-])(?=[A-Za-z_-]{0,20}[0-9])[0-9A-Za-z][0-9A-Za-z_
 IDENTIFIER_DIGITS = 4
 
 ROUNDS = 3
-#: Different known values a pattern must introduce, and their least share among all values it introduces.
+#: Different known values a pattern must introduce, and their least share among them and the values that speak against it.
+#: A pattern with as many values is doubtful when all but that share of them are unknown.
 MIN_SUPPORT, MIN_PRECISION = 5.0, 0.8
 #: Most rows of discovered contexts sent to every task; beyond it they are joined by a shuffle.
 BROADCAST_ROWS = 100_000
@@ -111,14 +118,23 @@ def trusted_patterns(mentions: DataFrame) -> DataFrame:
     seeds = F.when(F.col("rank") < len(KINDS), 1.0).otherwise(0.0)
     scored = pairs.withColumn("belief", seeds)
     for turn in range(ROUNDS):
-        patterns = scored.groupBy("pattern").agg(
-            F.sum("belief").alias("support"), F.avg("belief").alias("precision"),
-            F.mode(F.when(F.col("rank") < len(KINDS), F.col("rank")), True).alias("kind"))
-        patterns = checkpointed(patterns.where((F.col("support") >= MIN_SUPPORT) & (F.col("precision") >= MIN_PRECISION)))
+        patterns = checkpointed(scored.groupBy("pattern").agg(
+            F.sum("belief").alias("support"), F.avg("belief").alias("share"), F.count("*").alias("n"),
+            F.mode(F.when(F.col("rank") < len(KINDS), F.col("rank")), True).alias("kind")).where(F.col("n") >= MIN_SUPPORT))
+        doubtful = F.col("share") <= 1 - MIN_PRECISION
+        hopeful = patterns.where((F.col("support") >= MIN_SUPPORT) & ~doubtful).select("pattern", "support", "kind")
+        introduced = scored.join(hopeful.select("pattern"), "pattern")
+        opposed = checkpointed(
+            introduced.where("belief = 0").select("value").distinct().join(pairs, "value")
+            .join(patterns.where(doubtful).select("pattern", F.lit(1).alias("doubt")), "pattern", "left")
+            .groupBy("value").agg(F.count("doubt").alias("doubts"), F.count("*").alias("n")).where("2 * doubts > n").select("value"))
+        against = introduced.where("belief = 0").join(opposed, "value").groupBy("pattern").agg(F.count("*").alias("against"))
+        precision = F.col("support") / (F.col("support") + F.coalesce("against", F.lit(0)))
+        trusted = checkpointed(hopeful.join(against, "pattern", "left").withColumn("precision", precision).where(F.col("precision") >= MIN_PRECISION))
         if turn < ROUNDS - 1:
-            believed = pairs.join(patterns, "pattern").groupBy("value").agg(F.max("precision").alias("earned"))
+            believed = pairs.join(trusted, "pattern").join(opposed, "value", "left_anti").groupBy("value").agg(F.max("precision").alias("earned"))
             scored = pairs.join(believed, "value", "left").withColumn("belief", F.greatest(seeds, F.coalesce("earned", F.lit(0.0))))
-    return patterns.where("kind is not null").select("pattern", F.col("kind").alias("rank"))
+    return trusted.where("kind is not null").select("pattern", F.col("kind").alias("rank"))
 
 
 def with_spans(marked: DataFrame) -> DataFrame:

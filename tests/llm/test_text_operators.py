@@ -169,6 +169,19 @@ def test_personal_data_spans_and_masks(spark):
     assert masked[50] == "his badge: <ip> and 999.1.1.1" and masked[51] is None and masked[53] == "<ip> <card>"
 
 
+def test_unseen_identifiers_are_masked_unless_they_speak_against_their_phrase(spark):
+    # Made-up phone, order and card numbers and dates.
+    texts = [f"please call me +1 555 010 {i:04}" for i in range(20)] + [f"please call me 555-013-{i:04}" for i in range(20)]
+    texts += [f"my order number {i:08}" for i in range(60)] + [f"my order number +1 555 012 {i:04}" for i in range(6)]
+    dates = [f"2020-01-{i:02}" for i in range(10, 20)]
+    texts += [f"{phrase} {date}" for phrase in ("it was shipped on", "it was paid at", "she came again") for date in dates]
+    texts += [f"reached us since {date}" for date in dates] + [f"reached us since +1 555 014 {i:04}" for i in range(10)]
+    masked = [r["text"] for r in personal_data.mask(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)).collect()]
+    count = collections.Counter(masked)
+    assert count["please call me <phone>"] == 40
+    assert count["my order number <phone>"] == 6 and count["reached us since <phone>"] == 10
+
+
 def test_packed_pieces_rebuild_their_texts(docs, texts):
     rows = packing.pack(docs, max_tokens=64, batch_tokens=256, buckets=4).collect()
     pieces = collections.defaultdict(list)
