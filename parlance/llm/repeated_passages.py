@@ -40,8 +40,8 @@ ANCHOR = 32
 MAX_KINDS = 1000
 #: Text indexed at once.
 INDEX_BYTES = 1 << 20
-#: Most documents whose spans are sent to every task; beyond it they are joined by a shuffle.
-BROADCAST_DOCS = 500_000
+#: Spans of documents are sent to every executor up to this size, and joined by a shuffle beyond it.
+BROADCAST_BYTES = 64 << 20
 
 
 def find_spans(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> dict[str, np.ndarray]:
@@ -85,9 +85,9 @@ def _spans(docs: DataFrame) -> DataFrame:
     return docs.select("_id", "_text", "text").mapInArrow(find, "_id long, _text long, start long, strings long, anchor long, kind long")
 
 
-def _with_lists(docs: DataFrame, lists: DataFrame) -> DataFrame:
-    """``docs`` left-joined with one row per document of ``lists``."""
-    small = lists.count() <= BROADCAST_DOCS
+def _with_lists(docs: DataFrame, lists: DataFrame, column: str, entry_bytes: int) -> DataFrame:
+    """``docs`` left-joined with one row per document of ``lists``, whose ``column`` holds its spans."""
+    small = (lists.agg(F.sum(F.size(column) * entry_bytes + 48)).first()[0] or 0) <= BROADCAST_BYTES
     return docs.join(F.broadcast(lists) if small else lists, ["_id", "_text"], "left")
 
 
@@ -97,7 +97,7 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         F.collect_list(F.struct("start", "strings", "anchor", "kind", "frequent")).alias("spans")))
     begin = F.col("span.start").cast("int") + 1
     return (
-        _with_lists(docs.select("_id", "_text", F.col("text").cast("binary").alias("bytes")), lists).where("spans is not null")
+        _with_lists(docs.select("_id", "_text", F.col("text").cast("binary").alias("bytes")), lists, "spans", 40).where("spans is not null")
         .select("bytes", F.explode("spans").alias("span"))
         .select("span.anchor", "span.kind", "span.frequent", F.substring("bytes", begin, (F.col("span.strings") + LENGTH - 1).cast("int")).alias("bytes"))
         .dropDuplicates(["anchor", "kind"])
@@ -155,7 +155,23 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     parts = indexed.union(singles).join(alone, "kind").select("_id", "_text", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("end")).alias("end"))
     copies = spans.join(kinds.where("n > 1").select("anchor", "kind"), ["anchor", "kind"]).select(
         "_id", "_text", F.col("start").alias("first"), (F.col("start") + F.col("strings")).alias("end"))
-    return parts.union(copies).groupBy("_id", "_text").agg(F.collect_set(F.struct("first", "end")).alias("runs"))
+    runs = parts.union(copies).groupBy("_id", "_text").agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("runs"))
+    return runs.mapInArrow(_joined, runs.schema)
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted runs with those that touch made into one; a copied text is one run then, however long."""
+    for batch in batches:
+        joined = []
+        for runs in batch.column("runs").to_pylist():
+            own = runs[:1]
+            for run in runs[1:]:
+                if run["first"] <= own[-1]["end"]:
+                    own[-1]["end"] = max(own[-1]["end"], run["end"])
+                else:
+                    own.append(run)
+            joined.append(own)
+        yield batch.set_column(batch.schema.get_field_index("runs"), "runs", pa.array(joined, batch.schema.field("runs").type))
 
 
 def _cut(text: bytes, runs: list[dict] | None) -> tuple[bytes, int, int]:
@@ -189,12 +205,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     runs = checkpointed(repeated_runs(keyed))
     kind = dict(docs.dtypes)["doc_id"]
     return (
-        _with_lists(keyed, runs).select("doc_id", F.col("text").cast("binary").alias("bytes"), "runs")
+        _with_lists(keyed, runs, "runs", 16).select("doc_id", F.col("text").cast("binary").alias("bytes"), "runs")
         .mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
     )
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """What remains of every document of the ``documents`` table."""
+    """What remains of every document of the ``documents`` table.
+
+    ``text`` is the kept bytes as text; a character that a cut left incomplete shows as U+FFFD there.
+    """
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
