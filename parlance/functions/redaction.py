@@ -59,17 +59,27 @@ def java_pattern(pattern: str) -> str:
     return flags + body
 
 
+def from_run_start(pattern: str) -> str:
+    """The same matches for a pattern that opens with a run of one character class
+    followed by a character outside it, tried only where a run begins.
+
+    Java would try every character of a long run as a first one and walk to the
+    run's end each time. All these tries end at the same place, so the first one
+    decides. ``\\G`` admits the rest of a run whose beginning the previous match took.
+    """
+    run, rest = pattern.split("]+", 1)
+    run += "]"
+    return rf"(?:(?<!{run})|\G){run}++{rest}"
+
+
 JAVA_RULES: list[tuple[str, str, str]] = [
-    (name, java_pattern(pattern), replacement) for name, pattern, replacement in REDACTION_RULES
+    (name, java_pattern(from_run_start(pattern) if name == "email" else pattern), replacement)
+    for name, pattern, replacement in REDACTION_RULES
 ]
 
 
 def _guard(name: str, text: Column) -> Column:
-    """A cheap test that must hold for the rule to match at all.
-
-    The email rule backtracks over long unbroken runs, so skipping text
-    without an ``@`` keeps it off the slow path.
-    """
+    """A cheap test that must hold for the rule to match at all."""
     if name == "email":
         return text.contains("@")
     if name == "bearer_token":

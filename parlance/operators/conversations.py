@@ -59,10 +59,9 @@ def fold_events(events: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFram
     Adds ``created_before`` (the conversation exists: a create with a smaller
     seq, or a stored thread), ``first_create`` (this is the conversation's
     creating event), ``status_before`` (status after the applied events
-    before it, null before creation), ``last_switch_kind`` (kind of the
-    latest create, cancel or resume with a smaller seq, creates included) and
-    ``outcome`` for messages: 'invalid', 'not_found', 'cancelled' or
-    'accepted'.
+    before it, null before creation) and ``outcome`` for messages: 'invalid',
+    'not_found', 'cancelled' or 'accepted'. Creates after the first change
+    nothing, so they do not reopen a cancelled conversation.
     """
     return _fold(events, max_rows)[0]
 
@@ -85,7 +84,6 @@ def _fold(e: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     blocked = blocked.filter(~F.col("_copy")).drop("_copy")
     step1 = last_before(blocked, KEY, ORDER, {
         "_created": F.when(_kind("create"), F.lit(True)),
-        "last_switch_kind": F.when(F.col("kind").isin("create", "cancel", "resume"), F.col("kind")),
     }, split=hot is not None)
     created = F.coalesce(F.col("_created"), F.lit(False))
     if stored:
@@ -99,14 +97,10 @@ def _fold(e: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     step2 = last_before(step1, KEY, ORDER, {"status_before": applied_switch}, split=hot is not None)
     if stored:
         step2 = step2.withColumn("status_before", F.coalesce(F.col("status_before"), F.col("_stored_status")))
-    cancelled = F.col("last_switch_kind") == F.lit("cancel")
-    if stored:
-        # Without a switch event of its own, a stored thread keeps its stored status.
-        cancelled = F.coalesce(cancelled, F.col("_stored_status") == F.lit(CANCELLED))
     outcome = (
         F.when(F.col("content").isNull(), F.lit(INVALID))
         .when(~F.col("created_before"), F.lit(NOT_FOUND))
-        .when(F.coalesce(cancelled, F.lit(False)), F.lit(CANCELLED))
+        .when(F.col("status_before") == F.lit(CANCELLED), F.lit(CANCELLED))
         .otherwise(F.lit(ACCEPTED))
     )
     folded = step2.withColumn("outcome", F.when(_kind("message"), outcome)).drop(
@@ -120,13 +114,8 @@ def gate_messages(events: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFr
     return fold_events(events, max_rows).filter(_kind("message")).select(ORDER, KEY, "outcome")
 
 
-def _accepted_in_snapshot() -> Column:
-    """A message the snapshot stores: content given, conversation created and
-    not cancelled (later creates do not reopen it)."""
-    return (
-        _kind("message") & F.col("content").isNotNull() & F.col("created_before")
-        & (F.coalesce(F.col("status_before"), F.lit(ACTIVE)) != F.lit(CANCELLED))
-    )
+def _accepted() -> Column:
+    return F.coalesce(F.col("outcome") == F.lit(ACCEPTED), F.lit(False))
 
 
 def create_conversations(events: DataFrame) -> DataFrame:
@@ -181,7 +170,7 @@ def conversation_status(events: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) ->
 def stored_turns(folded: DataFrame, threads: DataFrame) -> DataFrame:
     """Accepted messages and replies to created conversations as stored
     turns: ``id`` is the event's seq (unique and rising with it)."""
-    is_user = _accepted_in_snapshot()
+    is_user = _accepted()
     is_reply = _kind("reply") & F.col("created_before")
     t = threads.select(F.col("id").alias(KEY), F.col("provider").alias("_tp"), F.col("model").alias("_tm"))
     turns = folded.filter(is_user | is_reply).join(t, on=KEY, how="left")
@@ -233,13 +222,13 @@ def _fold_into(threads: DataFrame, folded: DataFrame, turns: DataFrame, n: int,
                prior_turns: DataFrame | None = None, hot=True) -> DataFrame:
     """Apply the folded events to ``threads`` (one row per conversation)."""
     applies = F.col("created_before") & (
-        F.col("kind").isin("cancel", "resume", "reply") | _accepted_in_snapshot()
+        F.col("kind").isin("cancel", "resume", "reply") | _accepted()
     )
     switch = F.col("created_before") & F.col("kind").isin("cancel", "resume")
     changes = folded.filter(applies).groupBy(KEY).agg(
         F.max_by("ts", ORDER).alias("_updated_at"),
         F.max_by(F.when(_kind("cancel"), F.lit(CANCELLED)).otherwise(F.lit(ACTIVE)), F.when(switch, F.col(ORDER))).alias("_status"),
-        F.max_by("ts", F.when(_accepted_in_snapshot(), F.col(ORDER))).alias("_last_message_at"),
+        F.max_by("ts", F.when(_accepted(), F.col(ORDER))).alias("_last_message_at"),
     )
     summary_turns = turns.select(ORDER, KEY, "role", "content", F.lit(True).alias("_event"))
     if prior_turns is not None:
@@ -270,18 +259,22 @@ def apply_conversation_events(threads: DataFrame, messages: DataFrame, events: D
     carried in.
     """
     base, folded, hot, turns = _events_on_store(threads, events, max_rows)
+    return _fold_into(base, folded, turns, n, max_rows, prior_turns=prior_turns(threads, messages, folded, n), hot=hot)
+
+
+def prior_turns(threads: DataFrame, messages: DataFrame, folded: DataFrame, n: int) -> DataFrame:
+    """The last ``n`` stored turns of each stored conversation, ordered by id
+    and below every event of ``folded``."""
     min_seq = folded.agg(F.coalesce(F.min(ORDER), F.lit(0)).alias("_m"))
     newest = Window.partitionBy(KEY).orderBy(F.col("id").desc())
-    prior = (
+    return (
         messages.join(threads.select(F.col("id").alias(KEY)), on=KEY, how="left_semi")
         .select("id", KEY, "role", "content")
         .withColumn("_rn", F.row_number().over(newest))
         .filter(F.col("_rn") <= n)
         .crossJoin(F.broadcast(min_seq))
-        # Order stored turns below every event, keeping their id order.
         .select((F.col("_m") - F.col("_rn")).alias(ORDER), KEY, "role", "content")
     )
-    return _fold_into(base, folded, turns, n, max_rows, prior_turns=prior, hot=hot)
 
 
 def _events_on_store(threads: DataFrame, events: DataFrame, max_rows: int):

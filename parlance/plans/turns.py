@@ -1,20 +1,15 @@
-"""The whole message path for a table of pending turns.
-
-Incoming message events are gated against the stored conversations; each
-accepted message is stored as a user turn, its context (system prompt and
-the last ``n`` stored turns including it) goes to the conversation's model
-client, the call is logged as telemetry, a successful reply is stored as an
-assistant turn and the conversation's summary and times are updated.
-
-A reply is part of the next turn's context, so a conversation's turns run
-in order: each round gives every conversation a task that runs up to
-``per_task`` of its pending turns one after another, carrying its recent
-turns from the previous round. Tasks never hold more than ``per_task``
-turns of one conversation, and the number of rounds is the largest number
-of pending turns of one conversation divided by ``per_task``. Each round's
-results (with the recent turns) are written to the output folder before the
-next round reads them, which cuts the lineage and keeps a task retry from
-calling a model again for an earlier round.
+"""The whole message path for a log of conversation events.
+
+Message events are gated against the stored conversations; accepted messages
+and logged replies become stored turns. Every user turn that no reply follows
+is answered: its context (system prompt and the last ``n`` turns including it)
+goes to the conversation's model client, the call is logged as telemetry, a
+successful reply is stored right after its message, and the conversation's
+summary and times are updated. Messages that already have their reply are
+never sent to a model.
+
+The number of Spark jobs does not depend on the data (see
+``operators.answering`` for how turns that depend on each other are run).
 """
 
 from __future__ import annotations
@@ -22,210 +17,102 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping
 
-import pandas as pd
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlance.functions.routing import route
+from parlance.operators import answering
 from parlance.operators import conversations as conv_ops
 from parlance.operators import inference as inf_ops
 from parlance.operators import telemetry as tel_ops
-from parlance.operators.transcripts import CONTEXT_MESSAGES, SYSTEM_PROMPT, summary_text
-from parlance.operators.windows import DEFAULT_MAX_ROWS, positions
+from parlance.operators.transcripts import CONTEXT_MESSAGES, SYSTEM_PROMPT
+from parlance.operators.windows import DEFAULT_MAX_ROWS
 from parlance.sources import read_table
+from parlance.sources.tables import path_exists
 
 
-
-def _recent_from_messages(messages: DataFrame, n: int) -> DataFrame:
-    """The last ``n`` stored turns per conversation, ``pos`` rising with id."""
-    newest = Window.partitionBy("conversation_id").orderBy(F.col("id").desc())
-    return (
-        messages.select("conversation_id", "id", "role", "content")
-        .withColumn("_rn", F.row_number().over(newest))
-        .filter(F.col("_rn") <= n)
-        .select("conversation_id", (-F.col("_rn")).cast("long").alias("pos"), "role", "content")
-    )
-
-
-def _turn_array(recent: DataFrame) -> DataFrame:
-    return recent.groupBy("conversation_id").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("pos", "role", "content"))),
-            lambda t: F.struct(t["role"].alias("role"), t["content"].alias("content")),
-        ).alias("_turns")
-    )
+def process_turns(spark: SparkSession, root: str, out: str,
+                  clients: Mapping[str, Callable[[], inf_ops.ModelFn]],
+                  n: int = CONTEXT_MESSAGES, system_prompt: str = SYSTEM_PROMPT,
+                  max_rows: int = DEFAULT_MAX_ROWS) -> dict[str, DataFrame]:
+    """Process the conversation events under ``root`` against its stored
+    conversations; see ``answer_events``."""
+    return answer_events(*(read_table(spark, root, name) for name in ("chat_threads", "chat_messages", "conversation_events")),
+                         out, clients, n, system_prompt, max_rows)
 
 
-def process_turns(spark: SparkSession, root: str, out: str,
+def answer_events(threads: DataFrame, messages: DataFrame, events: DataFrame, out: str,
                   clients: Mapping[str, Callable[[], inf_ops.ModelFn]],
                   n: int = CONTEXT_MESSAGES, system_prompt: str = SYSTEM_PROMPT,
-                  per_task: int = 32, max_rows: int = DEFAULT_MAX_ROWS) -> dict[str, DataFrame]:
-    """Process the message events under ``root`` against its stored
-    conversations; writes under ``out`` and returns the new tables:
-    ``outcomes`` (gate result per message), ``calls`` (model results),
-    ``telemetry`` (payload lines), ``messages`` (new user and assistant
-    turns) and ``threads`` (the updated conversations).
+                  max_rows: int = DEFAULT_MAX_ROWS) -> dict[str, DataFrame]:
+    """Writes under ``out`` and returns the new tables: ``outcomes`` (gate
+    result per message), ``calls`` (model results with their message's
+    ``seq``), ``telemetry`` (payload lines), ``messages`` (new user and
+    assistant turns) and ``threads`` (the updated conversations).
 
     ``out`` belongs to the job. Every step commits its own folder; run again
-    with the same ``out`` after a failure, the job keeps the committed steps
-    (no model is called again for a committed round) and redoes only the
-    step that did not finish."""
-    threads = read_table(spark, root, "chat_threads")
-    messages = read_table(spark, root, "chat_messages")
-    events = read_table(spark, root, "conversation_events").filter(F.col("kind") != "reply")
-    base, folded, _, turns = conv_ops._events_on_store(threads, events, max_rows)
-    outcomes = folded.filter(F.col("kind") == "message").select("seq", "conversation_id", "outcome")
-    _write_once(spark, outcomes, os.path.join(out, "outcomes"))
+    with the same ``out``, the job keeps the committed steps, so it answers no
+    message twice, and redoes only the step that did not finish."""
+    spark = events.sparkSession
+    base, folded, hot, turns = conv_ops._events_on_store(threads, events, max_rows)
+    outcomes = _written(folded.filter(F.col("kind") == "message").select("seq", "conversation_id", "outcome"), out, "outcomes")
+    prior = conv_ops.prior_turns(threads, messages, folded, n)
+    history = turns.select("seq", "conversation_id", "role", "content", F.lit(True).alias("new")).unionByName(
+        prior.withColumn("new", F.lit(False)))
     routing = base.select(F.col("id").alias("conversation_id"), "provider", "model", route(F.col("provider")).alias("route"))
-    pending = positions(
-        turns.filter(F.col("role") == "user").select("seq", "conversation_id", "content", "created_at"),
-        "conversation_id", "seq", max_rows, name="round",
-    ).join(routing, on="conversation_id", how="inner")
-    pending_path = os.path.join(out, "pending")
-    _write_once(spark, pending, pending_path)
-    pending = spark.read.parquet(pending_path)
-    rounds = pending.agg(F.max("round")).first()[0] or 0
-
-    # A summary reads the n turns before a reply and the reply itself, so
-    # n + 1 recent turns are carried; a context uses the last n - 1 of them.
-    # Round r takes each conversation's pending turns numbered
-    # (r - 1) * per_task + 1 .. r * per_task and runs them in order inside one
-    # task, each call seeing the replies before it. A conversation in round
-    # r + 1 was also in round r, so round r's output carries its recent turns.
-    keep = n + 1
-    turn_type = "array<struct<role:string,content:string>>"
-    state = _turn_array(_recent_from_messages(messages, keep))
-    rounds = (rounds + per_task - 1) // per_task
-    step = _round_fn(dict(clients), n, keep, system_prompt)
-    import sys
-
-    from parlance.session import ship_by_value
-
-    ship_by_value(sys.modules[__name__])
-    ship_by_value(sys.modules[inf_ops.__name__])
-    for r in range(1, rounds + 1):
-        batch = pending.filter(F.col("round").between((r - 1) * per_task + 1, r * per_task))
-        if r > 1:
-            previous = spark.read.parquet(os.path.join(out, "rounds", f"round={r - 1}"))
-            state = previous.groupBy("conversation_id").agg(F.max_by("recent", "position").alias("_turns"))
-        work = batch.join(state, on="conversation_id", how="left").select(
-            inf_ops.request_id(F.col("conversation_id"), F.col("seq")).alias("request_id"),
-            "conversation_id", "provider", "model", "route", "seq", F.col("round").alias("position"), "content",
-            F.coalesce(F.col("_turns"), F.array().cast(turn_type)).alias("carry_turns"),
-        )
-        _write_once(spark, work.groupBy("conversation_id").applyInPandas(step, ROUND_SCHEMA),
-                    os.path.join(out, "rounds", f"round={r}"))
-
-    call_columns = [c.split()[0] for c in inf_ops.CALL_SCHEMA.split(", ")]
-    answered = (spark.read.parquet(os.path.join(out, "rounds")) if rounds else
-                spark.createDataFrame([], inf_ops.CALL_SCHEMA + ", seq long"))
-    calls = answered.select(*call_columns)
+    waiting = answering.waiting_turns(history, n, max_rows, hot=hot is not None).join(routing, on="conversation_id")
+    calls = _written(answering.answer(waiting, clients, n, system_prompt), out, "calls")
     telemetry = tel_ops.call_telemetry_lines(calls)
-    _write_once(spark, telemetry.select("line"), os.path.join(out, "telemetry"), text=True)
+    if not path_exists(spark, os.path.join(out, "telemetry", "_SUCCESS")):
+        # An uncommitted folder can only be this job's own unfinished write.
+        telemetry.select("line").write.mode("overwrite").text(os.path.join(out, "telemetry"))
     return {
-        "outcomes": spark.read.parquet(os.path.join(out, "outcomes")),
+        "outcomes": outcomes,
         "calls": calls,
         "telemetry": telemetry,
-        "messages": _new_messages(pending, answered, messages),
-        "threads": _updated_threads(base, folded, spark, out, n, rounds, calls),
+        "messages": _new_messages(turns, calls, messages),
+        "threads": _updated_threads(base, folded, prior, turns, calls, n, max_rows, hot),
     }
 
 
-def _write_once(spark: SparkSession, df: DataFrame, path: str, text: bool = False) -> None:
-    """Write ``df`` to ``path`` unless an earlier run already committed it
-    there; an uncommitted folder is this job's own unfinished write."""
-    from parlance.sources.tables import path_exists
+def _written(df: DataFrame, out: str, name: str) -> DataFrame:
+    """``df`` read back from its folder under ``out``, written there unless an
+    earlier run already did."""
+    spark, path = df.sparkSession, os.path.join(out, name)
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
+        # An uncommitted folder can only be this job's own unfinished write.
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
-    if path_exists(spark, os.path.join(path, "_SUCCESS")):
-        return
-    writer = df.write.mode("overwrite")
-    writer.text(path) if text else writer.parquet(path)
 
-
-def _new_messages(pending: DataFrame, answered: DataFrame, messages: DataFrame) -> DataFrame:
-    """User turns and the assistant turns of successful calls, in conversation
-    order: each event has two ids above the stored ones, the first for the
-    user's turn and the next for its reply."""
+def _new_messages(turns: DataFrame, calls: DataFrame, messages: DataFrame) -> DataFrame:
+    """Turns of the events and new replies, in conversation order: each event
+    has two ids above the stored ones, the second for the reply to it."""
     base = messages.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    first = pending.agg(F.min("seq").alias("_first"))
+    first = turns.agg(F.min("seq").alias("_first"))
     above = F.broadcast(base.crossJoin(first))
     own_id = F.col("_base") + 1 + 2 * (F.col("seq") - F.col("_first"))
-    users = pending.crossJoin(above).select(
+    logged = turns.crossJoin(above).select(
         own_id.alias("id"),
-        "conversation_id", F.lit("user").alias("role"), "content", "created_at",
-        F.lit(None).cast("string").alias("provider"), F.lit(None).cast("string").alias("model"),
+        "conversation_id", "role", "content", "created_at", "provider", "model",
         F.lit(None).cast("long").alias("token_count"), F.lit(None).cast("long").alias("latency_ms"),
         F.lit("{}").alias("metadata_json"),
     )
-    replies = inf_ops.reply_turns(answered, "seq").crossJoin(above).withColumn("id", own_id + 1).select(*users.columns)
-    return users.unionByName(replies)
-
-
-ROUND_SCHEMA = (
-    inf_ops.CALL_SCHEMA
-    + ", seq long, position long, recent array<struct<role:string,content:string>>"
-)
-
-
-def _round_fn(clients, n: int, keep: int, system_prompt: str):
-    """The per-conversation step of one round: the conversation's turns of
-    the round in order, each call's context built from the turns carried in
-    and the replies before it."""
-    made: dict = {}
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position")
-        first = pdf.iloc[0]
-        turns = [{"role": t["role"], "content": t["content"]} for t in first["carry_turns"]]
-        route, model = first["route"], first["model"]
-
-        def answer(messages: list, model: str):
-            if route not in made:
-                made[route] = clients[route]()
-            return made[route](messages, model)
-
-        out = []
-        for row in pdf.itertuples(index=False):
-            user = {"role": "user", "content": row.content}
-            context = [{"role": "system", "content": system_prompt}] + turns[-(n - 1):] + [user] if n > 1 else \
-                [{"role": "system", "content": system_prompt}, user]
-            result = inf_ops.call_model(answer, context, model)
-            turns = turns + [user]
-            if result["status"] == "success":
-                turns = turns + [{"role": "assistant", "content": result["output_text"]}]
-            turns = turns[-keep:]
-            out.append({
-                "request_id": row.request_id, "conversation_id": row.conversation_id,
-                "provider": row.provider, "model": row.model, "input_text": row.content,
-                **result, "seq": int(row.seq), "position": int(row.position), "recent": list(turns),
-            })
-        return pd.DataFrame(out)
-
-    return run
-
-
-def _updated_threads(base: DataFrame, folded: DataFrame, spark: SparkSession, out: str, n: int,
-                     rounds: int, calls: DataFrame) -> DataFrame:
-    """Threads with status and times from the events and, where a call
-    succeeded, the summary and time of the last reply, read from the recent
-    turns carried out of that reply's round."""
-    no_turns = spark.createDataFrame([], "seq long, conversation_id string, role string, content string")
-    folded_threads = conv_ops._fold_into(base, folded, no_turns, n, DEFAULT_MAX_ROWS, hot=None)
-    if not rounds:
-        return folded_threads
-    done = spark.read.parquet(os.path.join(out, "rounds")).filter(F.col("status") == "success")
-    last = done.groupBy("conversation_id").agg(
-        F.max_by(F.struct("recent", "finished_at"), "position").alias("_last")
-    ).select(
-        F.col("conversation_id").alias("id"),
-        summary_text(F.col("_last.recent")).alias("_summary"),
-        F.col("_last.finished_at").alias("replied_at"),
-    )
-    return folded_threads.join(last, on="id", how="left").select(
-        "id", "title", "provider", "model", "status",
-        F.coalesce(F.col("_summary"), F.col("summary")).alias("summary"),
-        "created_at",
-        F.greatest(F.col("updated_at"), F.col("replied_at")).alias("updated_at"),
-        "last_message_at",
-    )
+    replies = inf_ops.reply_turns(calls, "seq").crossJoin(above).withColumn("id", own_id + 1).select(*logged.columns)
+    return logged.unionByName(replies)
+
+
+def _updated_threads(base: DataFrame, folded: DataFrame, prior: DataFrame, turns: DataFrame, calls: DataFrame,
+                     n: int, max_rows: int, hot: DataFrame | None) -> DataFrame:
+    """Threads with the events applied, the summary after the last reply, old
+    or new, and the time of the last new one."""
+    replies = inf_ops.reply_turns(calls, "seq")
+    place = 2 * F.col("seq")
+    together = turns.select(place.alias("seq"), "conversation_id", "role", "content").unionByName(
+        replies.select((place + 1).alias("seq"), "conversation_id", "role", "content"))
+    updated = conv_ops._fold_into(base, folded, together, n, max_rows, prior_turns=prior.withColumn("seq", place),
+                                  hot=None if hot is None else True)
+    last = calls.filter(F.col("status") == "success").groupBy(F.col("conversation_id").alias("id")).agg(
+        F.max("finished_at").alias("_replied_at"))
+    return updated.join(last, on="id", how="left").withColumn(
+        "updated_at", F.greatest("updated_at", "_replied_at")).drop("_replied_at")

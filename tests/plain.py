@@ -97,7 +97,7 @@ def fold(events):
     for e in events:
         seen.setdefault(e["seq"], e)
     ordered = [seen[s] for s in sorted(seen)]
-    state, turns, outcomes, last_switch = {}, {}, {}, {}
+    state, turns, outcomes = {}, {}, {}
     for e in ordered:
         cid, kind, ts = e["conversation_id"], e["kind"], e["ts"]
         st = state.get(cid)
@@ -112,9 +112,7 @@ def fold(events):
                     "last_message_at": None,
                 }
                 turns[cid] = []
-            last_switch[cid] = "create"
         elif kind in ("cancel", "resume"):
-            last_switch[cid] = kind
             if st is not None:
                 st["status"] = "cancelled" if kind == "cancel" else "active"
                 st["updated_at"] = ts
@@ -123,7 +121,7 @@ def fold(events):
                 outcomes[e["seq"]] = "invalid"
             elif st is None:
                 outcomes[e["seq"]] = "not_found"
-            elif last_switch.get(cid) == "cancel":
+            elif st["status"] == "cancelled":
                 outcomes[e["seq"]] = "cancelled"
             else:
                 outcomes[e["seq"]] = "accepted"

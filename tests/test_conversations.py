@@ -119,9 +119,8 @@ def test_second_create_after_cancel(spark):
         (3, "c", "create", _t(3), "second", None, None, None),
         (4, "c", "message", _t(4), None, None, None, "hello"),
     ], SCHEMA)
-    # The gate treats the latest create as re-opening the conversation ...
-    assert {r["seq"]: r["outcome"] for r in C.gate_messages(events).collect()} == {4: "accepted"}
-    # ... while the snapshot ignores creates after the first, so it stays cancelled.
+    # Creates after the first are ignored, so the conversation stays cancelled.
+    assert {r["seq"]: r["outcome"] for r in C.gate_messages(events).collect()} == {4: "cancelled"}
     (snap,) = C.conversation_snapshot(events).collect()
     assert snap["title"] == "first" and snap["status"] == "cancelled" and snap["last_message_at"] is None
     assert C.messages_from_events(events).count() == 0

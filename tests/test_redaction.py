@@ -1,7 +1,10 @@
+import random
 import re
+import time
+
 from pyspark.sql import functions as F
 
-from parlance.functions.redaction import REDACTION_RULES, preview, redact
+from parlance.functions.redaction import REDACTION_RULES, apply_rule, preview, redact
 from parlance.operators import telemetry as TL
 from parlance.sources import read_table
 
@@ -92,3 +95,24 @@ def test_error_messages_grouped_after_redaction(spark, sf001):
     for r in got:
         assert counts[(r["provider"], r["error_type"], r["error_message"])] == r["calls"]
         assert 1 <= r["rank"] <= 5
+
+
+def test_addresses_match_where_python_finds_them(spark):
+    # Made-up fragments that put addresses next to each other and into longer runs.
+    rng = random.Random(5)
+    parts = ["a", "b1", "_", "@", "@", ".", ".co", ".com", "-", " ", "é", "%"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(5000)]
+    rule, marker = re.compile(REDACTION_RULES[0][1]), REDACTION_RULES[0][2]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", apply_rule("email", F.col("t")).alias("r")).collect()
+    assert sum(marker in r["r"] for r in rows) > 500
+    assert all(r["r"] == rule.sub(marker, r["t"]) for r in rows)
+
+
+def test_time_grows_with_length_only(spark):
+    # A pattern that tried every letter as a first one would need hours for this.
+    text = "a" * 2_000_000 + " someone@example.org"
+    df = spark.createDataFrame([(text,)], "t string")
+    start = time.monotonic()
+    (row,) = df.select(F.right(redact(F.col("t")), F.lit(17)).alias("end")).collect()
+    assert row["end"] == " [redacted-email]"
+    assert time.monotonic() - start < 60

@@ -1,7 +1,14 @@
 import datetime as dt
 import json
+import random
 import sys
 
+import pytest
+
+from parlance.functions.mock_model import mock_client
+from parlance.jobs.inference import answer_waiting_messages
+from parlance.operators.answering import answer, waiting_turns
+from parlance.operators.transcripts import SYSTEM_PROMPT
 from parlance.plans.store import write_new
 from parlance.plans.turns import process_turns
 from parlance.session import ship_by_value
@@ -24,11 +31,8 @@ def _t(i):
     return dt.datetime(2026, 3, 2, 0, 0, i)
 
 
-import pytest
-
-
-@pytest.mark.parametrize("per_task", [1, 2, 32])
-def test_turns_run_in_order_with_replies_in_context(spark, tmp_path, per_task):
+@pytest.mark.parametrize("max_rows", [2, 1000])
+def test_turns_run_in_order_with_replies_in_context(spark, tmp_path, max_rows):
     ship_by_value(sys.modules[__name__])
     root = str(tmp_path / "root")
     threads = spark.createDataFrame(
@@ -59,7 +63,7 @@ def test_turns_run_in_order_with_replies_in_context(spark, tmp_path, per_task):
     write_new(messages, root, "chat_messages")
     events.write.parquet(f"{root}/conversation_events.parquet")
     clients = {"openai": make_model, "anthropic": make_model, "mock": make_model}
-    out = process_turns(spark, root, str(tmp_path / "out"), clients, per_task=per_task)
+    out = process_turns(spark, root, str(tmp_path / "out"), clients, max_rows=max_rows)
     outcomes = {r["seq"]: r["outcome"] for r in out["outcomes"].collect()}
     assert outcomes == {10: "accepted", 11: "accepted", 12: "accepted", 13: "accepted", 15: "accepted",
                         17: "cancelled", 18: "not_found", 19: "cancelled"}
@@ -78,7 +82,7 @@ def test_turns_run_in_order_with_replies_in_context(spark, tmp_path, per_task):
     assert "re:c" in threads_out["s"]["summary"]
 
 
-def test_rerun_keeps_committed_rounds(spark, tmp_path):
+def test_rerun_calls_no_model(spark, tmp_path):
     ship_by_value(sys.modules[__name__])
     root = str(tmp_path / "root")
     threads = spark.createDataFrame(
@@ -99,7 +103,67 @@ def test_rerun_keeps_committed_rounds(spark, tmp_path):
     events.write.parquet(f"{root}/conversation_events.parquet")
     clients = {"openai": make_model, "anthropic": make_model, "mock": make_model}
     out = str(tmp_path / "out")
-    first = sorted((r["input_text"], r["finished_at"]) for r in process_turns(spark, root, out, clients, per_task=1)["calls"].collect())
-    again = sorted((r["input_text"], r["finished_at"]) for r in process_turns(spark, root, out, clients, per_task=1)["calls"].collect())
-    # The second run calls no model: every round was committed by the first.
+    first = sorted((r["input_text"], r["finished_at"]) for r in process_turns(spark, root, out, clients)["calls"].collect())
+    again = sorted((r["input_text"], r["finished_at"]) for r in process_turns(spark, root, out, clients)["calls"].collect())
+    # The second run calls no model: the first one committed its answers.
     assert first == again and len(first) == 4
+
+
+def answered_one_by_one(turns, n, generate):
+    """{seq: (context, reply)} of waiting turns, a conversation at a time."""
+    found = {}
+    for cid in {t[1] for t in turns}:
+        own, history = sorted(t for t in turns if t[1] == cid), []
+        for i, (seq, _, role, content, new) in enumerate(own):
+            history.append({"role": role, "content": content})
+            if new and role == "user" and (i + 1 == len(own) or own[i + 1][2] == "user"):
+                context = [{"role": "system", "content": SYSTEM_PROMPT}, *history[-n:]]
+                found[seq] = generate(context, "m")[0]
+                history.append({"role": "assistant", "content": found[seq]})
+    return found
+
+
+@pytest.mark.parametrize("n,max_rows", [(1, 1000), (3, 1000), (3, 4), (8, 10)])
+def test_waiting_turns_see_what_they_would_one_by_one(spark, n, max_rows):
+    ship_by_value(sys.modules[__name__])
+    rng = random.Random(n)
+    # Made-up turns; one conversation holds most of them.
+    turns = [(i, rng.choice("aaaab"), rng.choice(["user", "assistant"]), f"t{i}", i > 20) for i in range(150)]
+    df = spark.createDataFrame(turns, "seq long, conversation_id string, role string, content string, new boolean")
+    waiting = waiting_turns(df, n, max_rows).selectExpr("*", "'p' AS provider", "'m' AS model", "'mock' AS route")
+    rows = answer(waiting, {"mock": make_echo}, n).collect()
+    assert {r["seq"]: r["output_text"] for r in rows} == answered_one_by_one(turns, n, make_echo())
+    assert len(rows) > 10
+
+
+def make_echo():
+    # A made-up model for the test: its reply holds a digest of all it was given.
+    def generate(messages, model):
+        import hashlib
+
+        return hashlib.sha256(repr([(m["role"], m["content"]) for m in messages]).encode()).hexdigest()[:12], {}
+
+    return generate
+
+
+def test_answered_messages_are_not_sent_again(spark, sf001):
+    from parlance.sources import read_table
+    from tests import plain
+
+    events = [r.asDict() for r in read_table(spark, sf001, "conversation_events").collect()]
+    _, stored, _ = plain.fold(events)
+    turns = [(seq, cid, role, content, True) for cid, own in stored.items() for role, content, seq in own]
+    want = answered_one_by_one(turns, 8, mock_client())
+    got = answer_waiting_messages(spark, sf001).collect()
+    assert {r["seq"]: r["text"] for r in got} == want and len(got) == len(want) > 0
+    assert all(r["total_tokens"] - r["prompt_tokens"] - r["completion_tokens"] in (0, 1) for r in got)
+
+
+def test_mock_model_repeats_on_request():
+    def ask(*texts):
+        return mock_client()([{"role": "system", "content": "s"}, *({"role": "user", "content": t} for t in texts)], "m")[0]
+
+    assert ask("blue", "What did I JUST say?!") == "You said: blue"
+    assert ask("what did i just say") == ask("", "what did i just say") == "I don't see an earlier user message to repeat."
+    assert ask("") == ("I am a lightweight local mock model. You said: . I am keeping the last turns in context: none yet. "
+                       "Ask a follow-up and I will continue the thread.")
