@@ -46,4 +46,4 @@ def stream_conversations(spark: SparkSession, root: str) -> DataFrame:
     out = os.path.join(work, "out")
     q = conv_stream.start_stream_conversations(_stream(spark, root, "conversation_events"), out, os.path.join(work, "checkpoint"))
     q.awaitTermination()
-    return spark.read.schema(conv_stream.OUTPUT_SCHEMA).parquet(out)
+    return conv_stream.stored_contexts(spark, out)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlance.session import materialize
-from parlance.operators.transcripts import CONTEXT_MESSAGES, summary_of
+from parlance.operators.transcripts import CONTEXT_MESSAGES, SYSTEM_PROMPT, context_windows, summary_of
 from parlance.operators.windows import (
     BLOCK,
     DEFAULT_MAX_ROWS,
@@ -118,6 +118,17 @@ def _accepted() -> Column:
     return F.coalesce(F.col("outcome") == F.lit(ACCEPTED), F.lit(False))
 
 
+def message_contexts(events: DataFrame, n: int = CONTEXT_MESSAGES, system_prompt: str = SYSTEM_PROMPT,
+                     max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Per message event: its outcome and, when accepted, the model context."""
+    folded = materialize(fold_events(events.select(ORDER, KEY, "kind", "content"), max_rows))
+    turns = folded.filter(_accepted() | (_kind("reply") & F.col("created_before"))).select(
+        F.col(ORDER).alias("id"), KEY, F.when(_kind("reply"), F.lit("assistant")).otherwise(F.lit("user")).alias("role"),
+        F.coalesce("content", F.lit("")).alias("content"))
+    contexts = context_windows(turns, n, system_prompt, max_rows).select(F.col("id").alias(ORDER), "context")
+    return folded.filter(_kind("message")).select(ORDER, KEY, "outcome").join(contexts, on=ORDER, how="left")
+
+
 def create_conversations(events: DataFrame) -> DataFrame:
     """New active conversations from each id's first create event."""
     creates = distinct_events(events).filter(_kind("create"))

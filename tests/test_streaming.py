@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from parlance.operators import dashboard as D
@@ -83,11 +84,11 @@ def test_stream_dashboard_equals_batch(spark, sf001, tmp_path):
         assert got[("hour", r["hour_bucket"])]["count"] == r["count"]
 
 
-def test_stream_conversations_equals_fold(spark, sf001, tmp_path):
+@pytest.mark.parametrize("order", ["seq", "hash(seq)"])
+def test_stream_conversations_equals_fold(spark, sf001, tmp_path, order):
+    """In order and thoroughly shuffled, with copies of old events at the end."""
     events = read_table(spark, sf001, "conversation_events")
-    # Replay some events in a later file: copies must be ignored.
-    replayed = events.unionByName(events.orderBy("seq").limit(30))
-    root, target, staged = _stage(spark, tmp_path, "conversation_events", events, "seq", 3)
+    root, target, staged = _stage(spark, tmp_path, "conversation_events", events, F.expr(order), 3)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     _arrive(staged[0], target, 0)
     CS.start_stream_conversations(read_stream(spark, root, "conversation_events", 1), out, ckpt).awaitTermination()
@@ -97,19 +98,36 @@ def test_stream_conversations_equals_fold(spark, sf001, tmp_path):
     events.orderBy("seq").limit(30).coalesce(1).write.parquet(copies)
     _arrive(copies, target, 3)
     CS.start_stream_conversations(read_stream(spark, root, "conversation_events", 1), out, ckpt).awaitTermination()
-    got = {r["seq"]: r for r in spark.read.parquet(out).collect()}
-    rows = [r.asDict() for r in replayed.collect()]
-    outcomes, turns, _ = plain.fold(rows)
-    assert {s: r["outcome"] for s, r in got.items()} == outcomes
+    rows = CS.stored_contexts(spark, out).collect()
+    got = {r["seq"]: r for r in rows}
+    outcomes, turns, _ = plain.fold([r.asDict() for r in events.collect()])
+    assert len(rows) == len(got) and {s: r["outcome"] for s, r in got.items()} == outcomes
     for seq, r in got.items():
         if r["outcome"] != "accepted":
             assert r["context"] is None
             continue
-        cid = r["conversation_id"]
-        stored = [(role, content) for role, content, s in turns[cid] if s <= seq][-8:]
+        stored = [(role, content) for role, content, s in turns[r["conversation_id"]] if s <= seq][-8:]
         assert [(t["role"], t["content"]) for t in r["context"]] == [("system", plain.SYSTEM_PROMPT)] + stored
 
 
+def test_conversations_in_order_are_not_folded_again(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise AssertionError("no event was late")
+
+    monkeypatch.setattr(CS, "message_contexts", fail)
+    rows = [(1, "c", "create", None), (2, "c", "message", "a"), (2, "c", "message", "a"), (3, "d", "message", "b"), (4, "c", "message", None)]
+    for i, part in enumerate((rows[:2], rows[1:])):
+        spark.createDataFrame(part, CS.EVENT_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"p{i}"))
+    target = tmp_path / "events"
+    target.mkdir()
+    for i in (0, 1):
+        _arrive(str(tmp_path / f"p{i}"), str(target), i)
+        stream = spark.readStream.schema(CS.EVENT_SCHEMA).parquet(str(target))
+        CS.start_stream_conversations(stream, str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    got = {r["seq"]: r["outcome"] for r in CS.stored_contexts(spark, str(tmp_path / "out")).collect()}
+    assert got == {2: "accepted", 3: "not_found", 4: "invalid"}
+
+
 def test_stream_ingest_from_line_files(spark, sf001, tmp_path):
     import json
     import time
