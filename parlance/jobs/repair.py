@@ -26,3 +26,7 @@ def redact_chat_store(spark: SparkSession, root: str) -> DataFrame:
 
 def store_call_turns(spark: SparkSession, root: str) -> DataFrame:
     return ops.store_call_turns(read_table(spark, root, "model_calls"), read_table(spark, root, "chat_messages"))
+
+
+def repair_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    return ops.repair_ingest_audit(read_table(spark, root, "inference_logs"), read_table(spark, root, "ingest_events"))

@@ -130,3 +130,38 @@ def store_call_turns(calls: DataFrame, messages: DataFrame) -> DataFrame:
     return users.unionByName(replies).crossJoin(_above(messages)).select(
         "request_id", "role", (F.col("_base") + F.col("_place")).alias("id"), "conversation_id", "content", "created_at",
         "provider", "model", "token_count", "latency_ms", "metadata_json")
+
+
+def repair_ingest_audit(logs: DataFrame, audit: DataFrame) -> DataFrame:
+    """What it takes to have exactly one audit row for each stored request id.
+
+    ``action`` 'add': an id without an audit row (``audit_id`` null,
+    ``created_at`` of its first log). 'remove': an audit row whose id is null
+    or not stored, or that repeats the id of an earlier row.
+
+    Ids are reduced to one row on both sides before they meet, so one that
+    stands in a large share of the rows does not gather in a task.
+    """
+    stored = logs.filter(F.col("request_id").isNotNull()).groupBy("request_id").agg(F.min(F.struct("id", "created_at")).alias("_log"))
+    audited = audit.filter(F.col("request_id").isNotNull()).groupBy("request_id").agg(F.min("id").alias("_keep"))
+    both = stored.join(audited, on="request_id", how="full_outer")
+    added = both.filter(F.col("_keep").isNull()).select(
+        "request_id", F.lit(None).cast("long").alias("audit_id"), F.lit("add").alias("action"), F.col("_log.created_at").alias("created_at"))
+    kept = both.filter(F.col("_log").isNotNull() & F.col("_keep").isNotNull()).select(F.col("_keep").alias("id"))
+    removed = audit.join(kept, on="id", how="left_anti").select(
+        "request_id", F.col("id").alias("audit_id"), F.lit("remove").alias("action"), "created_at")
+    return added.unionByName(removed)
+
+
+# Reference SQL (DuckDB) over views named inference_logs and ingest_events.
+REPAIR_INGEST_AUDIT_SQL = """
+SELECT request_id, CAST(NULL AS BIGINT) AS audit_id, 'add' AS action, arg_min(created_at, id) AS created_at
+FROM inference_logs
+WHERE request_id IS NOT NULL AND request_id NOT IN (SELECT request_id FROM ingest_events WHERE request_id IS NOT NULL)
+GROUP BY request_id
+UNION ALL
+SELECT request_id, id, 'remove', created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY id) AS place FROM ingest_events)
+WHERE place > 1 OR request_id IS NULL
+   OR request_id NOT IN (SELECT request_id FROM inference_logs WHERE request_id IS NOT NULL)
+"""

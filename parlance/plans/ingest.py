@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlance.operators import ingest as ops
-from parlance.plans.store import append
+from parlance.plans.store import Run
 from parlance.session import materialize
-from parlance.sources import read_table, table_path
+from parlance.sources import read_table
 from parlance.sources.lines import numbered_lines, read_payload_lines
-from parlance.sources.tables import path_exists
 
 QUARANTINE = "telemetry_quarantine"
 FILE_QUARANTINE = "telemetry_file_quarantine"
@@ -20,29 +19,31 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame
     """Ingest raw lines (``arrival_seq``, ``arrived_at``, ``body``) into the
     tables under ``store`` and return the receipts.
 
-    Rejected lines go to the quarantine table with their reason; first valid
-    arrivals of ids not yet stored are appended to ``inference_logs``
-    (partitioned by ingest date, see ``plans.store``) and each gets one ``accepted`` row in
-    ``ingest_events``. The validated lines are written once to the
-    checkpoint folder and every output is derived from that copy. Running
-    again on the same lines appends no log or audit row.
+    First valid arrivals of ids not yet stored are added to ``inference_logs``
+    and each gets one ``accepted`` row in ``ingest_events``; rejected lines go
+    to the quarantine table with their reason. All three show at once (see
+    ``plans.store.Run``): after a stop at any point the job is run again.
+    Running it on lines already taken in adds nothing. The validated lines are
+    written once to the checkpoint folder and every output is derived from
+    that copy.
     """
     parsed = materialize(ops.parse_payloads(lines.select("arrival_seq", "arrived_at", "body")))
-    _append_new(spark, parsed, store)
-    ops.rejected_lines(parsed).write.mode("append").parquet(table_path(store, QUARANTINE))
+    known = read_table(spark, store, QUARANTINE).select("arrival_seq", "body")
+    _store(spark, parsed, ops.rejected_lines(parsed).join(known, on=["arrival_seq", "body"], how="left_anti"), QUARANTINE, store)
     return ops.ingest_receipts(parsed)
 
 
-def _append_new(spark: SparkSession, parsed: DataFrame, store: str) -> None:
-    """Append the logs of new ids and one audit row for each."""
+def _store(spark: SparkSession, parsed: DataFrame, rejected: DataFrame, quarantine: str, store: str) -> None:
+    """Add the logs of new ids, one audit row for each, and the rejected lines."""
     logs = read_table(spark, store, "inference_logs")
     audit = read_table(spark, store, "ingest_events")
     base_seq = parsed.agg(F.min("arrival_seq").alias("_base_seq"))
     fresh = materialize(ops.new_arrivals(parsed, logs))
-    new_logs = ops.log_rows(ops.assign_ids(fresh, logs.agg(ops.id_base(logs).alias("_base_id")), base_seq))
-    new_audit = ops.audit_rows(ops.assign_ids(fresh, audit.agg(ops.id_base(audit).alias("_base_id")), base_seq))
-    append(new_logs, store, "inference_logs")
-    append(new_audit, store, "ingest_events")
+    run = Run(spark, store)
+    run.add(ops.log_rows(ops.assign_ids(fresh, logs.agg(ops.id_base(logs).alias("_base_id")), base_seq)), "inference_logs")
+    run.add(ops.audit_rows(ops.assign_ids(fresh, audit.agg(ops.id_base(audit).alias("_base_id")), base_seq)), "ingest_events")
+    run.add(rejected, quarantine)
+    run.finish()
 
 
 def payload_file_outcomes(lines: DataFrame, parsed: DataFrame, logs: DataFrame) -> DataFrame:
@@ -71,11 +72,8 @@ def ingest_payload_files(spark: SparkSession, path: str, store: str) -> DataFram
     parsed = materialize(ops.parse_payloads(lines))
     outcomes = materialize(payload_file_outcomes(lines, parsed, read_table(spark, store, "inference_logs")))
     rejected = lines.select("arrival_seq", "file", "line_number").join(ops.rejected_lines(parsed), on="arrival_seq").drop("arrival_seq")
-    quarantine = table_path(store, FILE_QUARANTINE)
-    if path_exists(spark, quarantine):
-        rejected = rejected.join(spark.read.parquet(quarantine).select("file", "line_number"), on=["file", "line_number"], how="left_anti")
-    rejected.write.mode("append").parquet(quarantine)
-    _append_new(spark, parsed, store)
+    known = read_table(spark, store, FILE_QUARANTINE).select("file", "line_number")
+    _store(spark, parsed, rejected.join(known, on=["file", "line_number"], how="left_anti"), FILE_QUARANTINE, store)
     return outcomes
 
 
@@ -85,12 +83,7 @@ def ingest_telemetry(spark: SparkSession, lines_root: str, store: str) -> DataFr
 
 
 def quarantined(spark: SparkSession, store: str) -> DataFrame:
-    schema = "arrival_seq BIGINT, arrived_at TIMESTAMP, body STRING, reject_reason STRING"
-    path = table_path(store, QUARANTINE)
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return read_table(spark, store, QUARANTINE)
 
 
 def ingest_files(spark: SparkSession, path: str, store: str) -> DataFrame:

@@ -13,15 +13,15 @@ from parlance.functions import jsonval as J
 from parlance.functions.redaction import redact
 from parlance.operators import repair as ops
 from parlance.operators.ingest import ACCEPTED
-from parlance.plans.store import append, write_new
+from parlance.operators.windows import global_rank
+from parlance.plans.store import Run, append, write_new
 from parlance.session import materialize
 from parlance.sources import read_table
 
 
 def recover_logs(spark: SparkSession, calls: DataFrame, store: str) -> None:
-    """Append the log of every call that has none, and the accepted audit row
-    of each. Audit rows are written first: a run that stops in between leaves
-    the logs missing, so the next run finds them and skips the audited ones."""
+    """Add the log of every call that has none, and the accepted audit row of
+    each; both show at once."""
     audit = read_table(spark, store, "ingest_events")
     recovered = materialize(ops.recover_lost_telemetry(calls, read_table(spark, store, "inference_logs")))
     first = recovered.agg(F.min("id").alias("_first"))
@@ -30,8 +30,26 @@ def recover_logs(spark: SparkSession, calls: DataFrame, store: str) -> None:
     rows = unaudited.crossJoin(F.broadcast(first)).crossJoin(F.broadcast(base)).select(
         (F.col("_base") + 1 + F.col("id") - F.col("_first")).alias("id"), "request_id", F.lit(ACCEPTED).alias("status"),
         F.lit(None).cast("string").alias("error_message"), "created_at")
-    append(rows, store, "ingest_events")
-    append(recovered, store, "inference_logs")
+    run = Run(spark, store)
+    run.add(rows, "ingest_events")
+    run.add(recovered, "inference_logs")
+    run.finish()
+
+
+def repair_audit(spark: SparkSession, store: str) -> None:
+    """Bring ``ingest_events`` in step with the stored logs: missing rows are
+    added with new ids, and rows that match no log or repeat another go to the
+    table's quarantine. Both show at once; kept rows do not change."""
+    audit = read_table(spark, store, "ingest_events")
+    changes = materialize(ops.repair_ingest_audit(read_table(spark, store, "inference_logs"), audit))
+    missing = global_rank(changes.filter(F.col("action") == "add"), F.unix_micros("created_at"), ["request_id"])
+    base = audit.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    run = Run(spark, store)
+    run.add(missing.crossJoin(F.broadcast(base)).select(
+        (F.col("_base") + F.col("rank")).alias("id"), "request_id", F.lit(ACCEPTED).alias("status"),
+        F.lit(None).cast("string").alias("error_message"), "created_at"), "ingest_events")
+    run.remove(audit.join(changes.select(F.col("audit_id").alias("id")), on="id", how="left_semi"), "ingest_events")
+    run.finish()
 
 
 def restore_conversations(spark: SparkSession, store: str) -> None:

@@ -47,6 +47,9 @@ SCHEMAS: dict[str, str] = {
     "provider_responses": (
         "request_id STRING, provider STRING, model STRING, received_at TIMESTAMP, body STRING"
     ),
+    # Lines that no ingest can store, from the payload table and from files.
+    "telemetry_quarantine": "arrival_seq BIGINT, arrived_at TIMESTAMP, body STRING, reject_reason STRING",
+    "telemetry_file_quarantine": "file STRING, line_number BIGINT, arrived_at TIMESTAMP, body STRING, reject_reason STRING",
     # Shared tables used as stand-in inputs.
     "events": (
         "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, "
@@ -77,18 +80,49 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def run_path(root: str, name: str) -> str:
+    """Where runs (see ``plans.store.Run``) write their rows of table ``name``."""
+    return os.path.join(root, "runs", name)
+
+
+def finished_runs(spark: SparkSession, root: str) -> list[str]:
+    """Names of the runs under ``root`` that wrote all their tables."""
+    path = run_path(root, "finished")
+    return [r["run"] for r in spark.read.schema("run STRING").parquet(path).collect()] if path_exists(spark, path) else []
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan table ``name`` under ``root`` with its declared schema.
 
-    A missing table is empty rather than an error.
+    Besides the table's own files these are the rows of finished runs, without
+    the rows that finished runs removed. A missing table is empty rather than
+    an error.
     """
     prepare(spark)
     schema = SCHEMAS[name]
-    path = table_path(root, name)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
     # Partitioned tables add their partition columns; keep the declared ones.
-    return spark.read.schema(schema).parquet(path).select(*column_names(name))
+    parts = [spark.read.schema(schema).parquet(path).select(*column_names(name))
+             for path in [table_path(root, name)] if path_exists(spark, path)]
+    runs = finished_runs(spark, root)
+
+    def from_runs(table: str) -> list[DataFrame]:
+        if not runs or not path_exists(spark, run_path(root, table)):
+            return []
+        rows = spark.read.schema(schema + ", run STRING").parquet(run_path(root, table))
+        return [rows.where(rows["run"].isin(runs)).select(*column_names(name))]
+
+    parts += from_runs(name)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    for removed in from_runs(removed_name(name)):
+        rows = rows.join(removed.select("id"), on="id", how="left_anti").select(*column_names(name))
+    return rows
+
+
+def removed_name(name: str) -> str:
+    """The quarantine that rows taken out of table ``name`` are moved to."""
+    return f"{name}_removed"
 
 
 def column_names(name: str) -> list[str]:
@@ -114,6 +148,8 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if path_exists(spark, run_path(root, name)):
+        raise ValueError(f"{name} under {root} holds rows of runs, which show all at once and cannot be streamed")
     path = table_path(root, name)
     if _is_dir(spark, path):
         return reader.parquet(path).select(*column_names(name))

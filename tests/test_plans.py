@@ -1,6 +1,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from parlance.operators import ingest as I
@@ -39,6 +40,29 @@ def test_ingest_job_is_idempotent(spark, sf001, tmp_path):
     assert logs.select("request_id").distinct().count() == logs.count()
 
 
+def test_a_stopped_ingest_shows_nothing_and_is_made_good(spark, sf001, tmp_path, monkeypatch):
+    store = _store(spark, sf001, tmp_path, ["inference_logs", "ingest_events"])
+    tables = ("inference_logs", "ingest_events", ingest_plan.QUARANTINE)
+    before = [read_table(spark, store, t).count() for t in tables]
+    add = ingest_plan.Run.add
+    for stop in ("ingest_events", ingest_plan.QUARANTINE):
+        def stopped(run, df, name):
+            if name == stop:
+                raise KeyboardInterrupt
+            add(run, df, name)
+
+        monkeypatch.setattr(ingest_plan.Run, "add", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            ingest_plan.ingest_telemetry(spark, sf001, store)
+        assert [read_table(spark, store, t).count() for t in tables] == before
+    monkeypatch.setattr(ingest_plan.Run, "add", add)
+    for _ in range(2):
+        ingest_plan.ingest_telemetry(spark, sf001, store)
+        logs, audit, rejected = [read_table(spark, store, t).count() - n for t, n in zip(tables, before)]
+        assert logs == audit > 0 and rejected == sum(
+            not plain.validate(r["body"])[0] for r in read_table(spark, sf001, "telemetry_payloads").collect())
+
+
 def test_request_and_response_tables(spark, sf001, tmp_path):
     out = str(tmp_path / "out")
     outputs.write_request_tables(spark, sf001, out)

@@ -7,7 +7,8 @@ from parlance.operators import repair as R
 from parlance.plans import repair as plan
 from parlance.plans.ingest import FILE_QUARANTINE, ingest_payload_files
 from parlance.plans.store import write_new
-from parlance.sources import read_table, table_path
+from parlance.sources import read_table
+from parlance.sources.tables import removed_name, run_path
 from tests.test_service import _at, _rows
 
 
@@ -114,4 +115,24 @@ def test_payload_files_account_for_every_line(spark, tmp_path):
         rows = ingest_payload_files(spark, str(folder), store).select("file", "line_number", "outcome").collect()
         assert sorted(map(tuple, rows)) == sorted(rejected + [("a.jsonl", 1, fresh), ("a.jsonl", 2, "duplicate"), ("b.jsonl", 3, fresh)])
     assert read_table(spark, store, "inference_logs").count() == read_table(spark, store, "ingest_events").count() == 2
-    assert spark.read.parquet(table_path(store, FILE_QUARANTINE)).count() == 3
+    assert read_table(spark, store, FILE_QUARANTINE).count() == 3
+
+
+def test_audit_repair_leaves_one_row_per_log(spark, odd_dir, tmp_path):
+    logs, audit = (read_table(spark, odd_dir, name) for name in ("inference_logs", "ingest_events"))
+    first, ids = {}, {}
+    for r in logs.orderBy("id").collect():
+        first.setdefault(r["request_id"], r["created_at"])
+    for r in audit.orderBy("id").collect():
+        ids.setdefault(r["request_id"], []).append(r)
+    want = {(i, None, "add", at) for i, at in first.items() if i is not None and i not in ids}
+    want |= {(i, r["id"], "remove", r["created_at"]) for i, rows in ids.items() for r in rows[i in first and i is not None:]}
+    assert set(map(tuple, R.repair_ingest_audit(logs, audit).collect())) == want and want
+
+    store = _store(spark, odd_dir, tmp_path, "inference_logs", "ingest_events")
+    plan.repair_audit(spark, store)
+    after = read_table(spark, store, "ingest_events")
+    assert sorted(r["request_id"] for r in after.collect()) == sorted(i for i in first if i is not None)
+    assert after.select("id").distinct().count() == after.count()
+    assert R.repair_ingest_audit(logs, after).count() == 0
+    assert spark.read.parquet(run_path(store, removed_name("ingest_events"))).count() == sum(w[2] == "remove" for w in want)
