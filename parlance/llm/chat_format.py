@@ -34,16 +34,19 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _merge(turns: Column) -> Column:
-    """Neighbouring (role, text) structs of one role as one (role, texts) struct."""
-    def add(merged: Column, turn: Column) -> Column:
-        last = F.element_at(merged, -1)
-        longer = F.struct(last["role"].alias("role"), F.concat(last["texts"], F.array(turn["text"])).alias("texts"))
-        fresh = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        return F.when((F.size(merged) > 0) & (F.try_element_at(merged, F.lit(-1))["role"] == turn["role"]),
-                      F.concat(F.slice(merged, 1, F.size(merged) - 1), F.array(longer))).otherwise(F.concat(merged, F.array(fresh)))
+def _merged(conversations: DataFrame) -> DataFrame:
+    """``turns`` of (role, text) with neighbours of one role as one (role, texts) struct.
 
-    return F.aggregate(turns, F.expr("cast(array() as array<struct<role: string, texts: array<string>>>)"), add)
+    The places where the role changes are found first, so that each text is
+    copied once, however long the conversation.
+    """
+    changes = F.filter(F.transform("turns", lambda turn, i: F.when(
+        (i == 0) | (F.get("turns", i - 1)["role"] != turn["role"]), i + 1)), lambda start: start.isNotNull())
+    starts = conversations.withColumn("starts", changes)
+    spans = F.arrays_zip(F.col("starts").alias("start"), F.concat(F.slice("starts", 2, F.size("turns")), F.array(F.size("turns") + 1)).alias("end"))
+    return starts.withColumn("spans", spans).withColumn("turns", F.transform("spans", lambda span: F.struct(
+        F.get("turns", span["start"] - 1)["role"].alias("role"),
+        F.transform(F.slice("turns", span["start"], span["end"] - span["start"]), lambda turn: turn["text"]).alias("texts")))).drop("starts", "spans")
 
 
 def _run(chars: Column | int, trained: Column | bool) -> Column:
@@ -55,7 +58,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """conv_id, formatted and loss_runs of every conversation in ``turns`` (conv_id, turn, role, text)."""
     texts = turns.select("conv_id", "turn", escape(F.coalesce("role", F.lit(""))).alias("role"),
                          escape(F.coalesce("text", F.lit(""))).alias("text"))
-    merged = texts.groupBy("conv_id").agg(_merge(F.array_sort(F.collect_list(F.struct("turn", "role", "text")))).alias("turns"))
+    merged = _merged(texts.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
     return merged.select(
         "conv_id",
         F.array_join(F.transform("turns", lambda t: F.concat(
@@ -77,13 +80,24 @@ def read_turns(formatted: Column) -> Column:
 
 
 def read_trained(formatted: Column, loss_runs: Column) -> Column:
-    """All text under the loss mask, unescaped."""
-    start = F.struct(F.lit(1).alias("at"), F.expr("cast(array() as array<string>)").alias("texts"))
+    """All text under the loss mask, unescaped.
+
+    Runs are cut from the text at four bytes a character, where each is found
+    without counting from the start. A leading character keeps the decoder
+    from taking a text's first one for a byte order mark.
+    """
+    wide = F.encode(formatted, "UTF-32")
+    start = F.struct(F.lit(1).alias("at"), F.expr("cast(array() as array<string>)").alias("texts"), wide.alias("wide"))
+
+    def text(done: Column, run: Column) -> Column:
+        cut = F.concat(F.encode(F.lit("x"), "UTF-32"), F.substring(done["wide"], 4 * done["at"] - 3, 4 * run["chars"]))
+        return F.substring(F.decode(cut, "UTF-32"), F.lit(2), run["chars"])
+
     walked = F.aggregate(loss_runs, start, lambda done, run: F.struct(
         (done["at"] + run["chars"]).alias("at"),
-        F.when(run["trained"], F.concat(done["texts"], F.array(unescape(F.substring(formatted, done["at"], run["chars"])))))
-        .otherwise(done["texts"]).alias("texts")))
-    return F.array_join(walked["texts"], "")
+        F.when(run["trained"], F.concat(done["texts"], F.array(text(done, run)))).otherwise(done["texts"]).alias("texts"),
+        done["wide"].alias("wide")))
+    return unescape(F.array_join(walked["texts"], ""))
 
 
 def digest(formatted: DataFrame) -> DataFrame:

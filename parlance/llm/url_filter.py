@@ -11,7 +11,8 @@ positives. The filter has at most MAX_BLOCKS words however long the list is:
 a longer list lets more candidates through to the join and changes no result.
 
 Defined results: a null URL or one without ``://`` has an empty host and path
-and is allowed; repeated rows are judged alike; an empty list allows all.
+and is allowed; repeated rows are judged alike; an empty list allows all;
+columns named host, path, rule or verdict are replaced, all others are kept.
 """
 
 from __future__ import annotations
@@ -52,8 +53,17 @@ def bloom_filter(entries: DataFrame) -> np.ndarray:
     return words
 
 
+RESULTS = ["host", "path", "rule", "verdict"]
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """``pages`` with host, path, rule and verdict; ``rules`` has host, path and verdict."""
+    kept = [c for c in pages.columns if c.lower() not in RESULTS]
+    packed = pages.select("url", F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in kept]).alias("page"))
+    return _judge(packed, rules).select(*[F.col("page").getField(c).alias(c) for c in kept], *RESULTS)
+
+
+def _judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     rules = rules.select(F.translate("host", CAPITALS, SMALL).alias("host"), "path", "verdict").where("host is not null and path is not null")
     rules = rules.select(F.concat("host", "path").alias("rule"), F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "verdict")

@@ -1,9 +1,11 @@
 """Text operators against brute-force versions on small made-up rows."""
 
 import collections
+import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -229,6 +231,22 @@ def test_conversations_read_back(spark):
     assert back[1]["trained"] == r"<|end|>\<|turn|>" and back[None]["trained"] == "é" and back[2]["trained"] == ""
 
 
+def test_long_and_random_conversations_read_back(spark):
+    # Made-up turns of control strings, escapes and characters of every width.
+    rng = random.Random(4)
+    parts = ["<|turn|>", "<|text|>", "<|and|>", "<|end|>", "<|", "|>", "\\", "\n", " ", "a", "é", "\ufeff", "😀", "user"]
+    rows = [(c, t, rng.choice(["user", "assistant", "tool"]), "".join(rng.choices(parts, k=rng.randint(0, 6))) or None)
+            for c, n in enumerate([1, 2, 30, 300, 12_000]) for t in range(n)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(3)
+    got = {r["conv_id"]: r for r in chat_format.digest(chat_format.format_conversations(turns)).collect()}
+    for conv, row in got.items():
+        own = [(role, text or "") for c, _, role, text in rows if c == conv]
+        learnt = "".join(text for role, text in own if role == "assistant")
+        assert (row["n_turns"], row["loss_chars"]) == (len(own), len(learnt))
+        assert row["turns_sha256"] == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in own).encode()).hexdigest()
+        assert row["loss_sha256"] == hashlib.sha256(learnt.encode()).hexdigest()
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("Example.net", "/en/", "allow"), ("a.org", "/x", "block")], "host string, path string, verdict string")
     urls = ["http://Example.NET/en/1?x", "https://m.example.net/fr", "http://net", "x.net/", None, "", "http://b.a.org/xyz#q", "http://ba.org/x", "http://b.a.org/xyz#q"]
@@ -238,6 +256,10 @@ def test_url_rules(spark):
     assert got[2] == ("net", "", None, "allow") and got[3] == got[4] == got[5] == ("", "", None, "allow")
     assert got[6] == got[8] == ("b.a.org", "/xyz", "a.org/x", "block") and got[7][3] == "allow"
     assert {r["verdict"] for r in url_filter.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
+    clashing = pages.selectExpr("page_id", "url", "1 AS best", "2 AS page", "3 AS judged_url", "4 AS `a.b`", "5 AS host")
+    for judged in (url_filter.judge_urls(clashing, rules), url_filter.judge_urls(clashing, rules.limit(0))):
+        assert judged.columns == ["page_id", "url", "best", "page", "judged_url", "a.b", "host", "path", "rule", "verdict"]
+        assert {tuple(r)[2:6] for r in judged.collect()} == {(1, 2, 3, 4)}
 
 
 def test_minimum_cut_is_the_cheapest_labelling():
@@ -274,3 +296,24 @@ def test_article_text(spark):
 ])
 def test_names_that_speak_of_the_page_or_a_link_lose_no_text(page, text):
     assert html_text.article_text(page) == text
+
+
+HEAD, STORY = "<h1>The title of it</h1>", "<p>" + "A sentence that says something. " * 9 + "</p><p>Short</p><p>And this ends it.</p>"
+MENU, ADVERT, END = '<div id="topnav"><a href="/">Home</a> us</div>', '<div class="werbung">Buy this fine thing.</div>', '<div class="footer">All rights.</div>'
+REMARKS = '<div class="comments">' + "<p>I liked it a lot, thank you.</p>" * 40 + "</div>"
+
+
+@pytest.mark.parametrize("page", [
+    '<form id="aspnetForm">{menu}{advert}<div>{text}</div>{end}</form>', '{menu}<div class="content has-sidebar">{text}</div>{advert}{end}',
+    '<div class="page-with-nav">{menu}{text}{advert}</div>{end}', "<article>{menu}{text}{advert}</article>{remarks}",
+    '<div class="wrap with-banner">{menu}<div>{text}</div></div>{remarks}'])
+def test_names_around_most_of_the_page_lose_no_text(page):
+    parts = dict(menu=MENU, advert=ADVERT, end=END, remarks=REMARKS)
+    want = " ".join(re.sub("<[^>]*>", " ", HEAD + STORY).split())
+    assert html_text.article_text(page.format(text=HEAD + STORY, **parts)) == want
+
+
+def test_stray_end_tags_take_linear_time():
+    start = time.monotonic()
+    assert html_text.article_text("<div>" * 50_000 + "</p>" * 50_000 + "The text.") == "The text."
+    assert time.monotonic() - start < 20
