@@ -65,6 +65,27 @@ def cut_texts(docs: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece long, start long, end long, n_tokens long, text string")
 
 
+def _one_more(least: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``least`` with one more range, and where that range begins, for every length.
+
+    Longer lengths never want an earlier beginning. So the middle length's
+    choice halves what the lengths on either side of it have to try.
+    """
+    total, choice = np.empty_like(least), np.zeros(len(least), dtype=np.int64)
+    open_ranges = [(0, len(least) - 1, 0, len(least) - 1)]
+    while open_ranges:
+        low, high, first, last = open_ranges.pop()
+        if low > high:
+            continue
+        middle = (low + high) // 2
+        tried = slice(first, min(last, middle) + 1)
+        padded = least[tried] + middle * (below[middle] - below[tried])
+        best = int(padded.argmin())
+        total[middle], choice[middle] = padded[best], first + best
+        open_ranges += [(low, middle - 1, first, first + best), (middle + 1, high, first + best, last)]
+    return total, choice
+
+
 def best_bounds(histogram: np.ndarray, buckets: int) -> list[int]:
     """Upper bounds of at most ``buckets`` length ranges with the least padding.
 
@@ -79,10 +100,8 @@ def best_bounds(histogram: np.ndarray, buckets: int) -> list[int]:
     least = np.arange(top + 1) * below
     choices = []
     for _ in range(buckets - 1):
-        total = least[None, :] + np.arange(top + 1)[:, None] * (below[:, None] - below[None, :])
-        total[np.triu_indices(top + 1, 1)] = np.inf
-        choices.append(total.argmin(axis=1))
-        least = total.min(axis=1)
+        least, choice = _one_more(least, below)
+        choices.append(choice)
     bounds, at = [top], top
     for choice in reversed(choices):
         at = int(choice[at])
@@ -102,11 +121,13 @@ def pack(docs: DataFrame, max_tokens: int = MAX_TOKENS, batch_tokens: int = BATC
     shards = max(1, int(histogram.sum()) // SHARD_ROWS)
     bucket = F.element_at(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound >= F.col("n_tokens")), 1)
     placed = pieces.withColumns({
-        "bucket_tokens": bucket.cast("long"), "_shard": F.pmod(F.xxhash64("doc_id", "piece", "end"), F.lit(shards))})
+        "bucket_tokens": bucket.cast("long"), "_id": F.monotonically_increasing_id()})
+    # By the row's own number, so that equal rows spread too; it is stable, as the pieces are written.
+    placed = placed.withColumn("_shard", F.pmod(F.xxhash64("_id"), F.lit(shards)))
     before = Window.partitionBy("bucket_tokens").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy("bucket_tokens", "_shard").count().select(
         "bucket_tokens", "_shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("bucket_tokens", "_shard").orderBy("doc_id", "piece", "end")
+    inside = Window.partitionBy("bucket_tokens", "_shard").orderBy("doc_id", "piece", "end", "_id")
     per_batch = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("bucket_tokens")))
     return (
         placed.withColumn("_row", F.row_number().over(inside) - 1).join(offsets, ["bucket_tokens", "_shard"])
