@@ -16,6 +16,7 @@ from parlance.sources import read_table
 from parlance.sources.tables import read_stream
 from parlance.streaming import conversations as conv_stream
 from parlance.streaming import dashboard as dash_stream
+from parlance.streaming import hours
 from parlance.streaming import ingest as ingest_stream
 
 
@@ -47,3 +48,10 @@ def stream_conversations(spark: SparkSession, root: str) -> DataFrame:
     q = conv_stream.start_stream_conversations(_stream(spark, root, "conversation_events"), out, os.path.join(work, "checkpoint"))
     q.awaitTermination()
     return conv_stream.stored_contexts(spark, out)
+
+
+def stream_call_hours(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_path(spark, "stream-hours")
+    out = os.path.join(work, "out")
+    hours.start_stream_hours(_stream(spark, root, "inference_logs"), out, os.path.join(work, "checkpoint")).awaitTermination()
+    return hours.published_hours(spark, out)

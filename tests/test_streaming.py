@@ -9,6 +9,7 @@ from parlance.sources import read_table
 from parlance.sources.tables import read_stream
 from parlance.streaming import conversations as CS
 from parlance.streaming import dashboard as DS
+from parlance.streaming import hours as HS
 from parlance.streaming import ingest as IS
 from tests import plain
 
@@ -166,3 +167,44 @@ def test_stream_of_a_partitioned_store_table(spark, sf001, tmp_path):
     DS.start_stream_dashboard(stream, cells, ckpt).awaitTermination()
     totals = [r for r in DS.sections(DS.latest_cells(spark, cells)).collect() if r["section"] == "totals"]
     assert totals[0]["count"] == read_table(spark, sf001, "inference_logs").count()
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_each_hour_is_published_once_and_all_logs_are_accounted_for(spark, odd_dir, tmp_path, parts):
+    import datetime as dt
+    import re
+    from collections import defaultdict
+
+    soon = F.when(F.col("id") % 37 == 0, "soon").otherwise(F.col("finished_at"))
+    logs = read_table(spark, odd_dir, "inference_logs").withColumn("finished_at", soon)
+    root, target, staged = _stage(spark, tmp_path, "inference_logs", logs, F.struct("created_at", "id"), parts)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i in range(parts):
+        _arrive(staged[i], target, i)
+        if i % 2 == 0:
+            HS.start_stream_hours(read_stream(spark, root, "inference_logs", 1), out, ckpt).awaitTermination()
+
+    shape = re.compile(r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?", re.ASCII)
+    hour, grace, utc = dt.timedelta(hours=1), dt.timedelta(hours=1), dt.timezone.utc
+    hours, aside = defaultdict(list), {}
+    rows = logs.select("*", F.unix_seconds("created_at").alias("stored")).collect()
+    for r in rows:
+        stored = dt.datetime.fromtimestamp(r["stored"], utc)
+        try:
+            assert shape.fullmatch(r["finished_at"] or "")
+            at = dt.datetime.fromisoformat(r["finished_at"])
+            at = (at if at.tzinfo else at.replace(tzinfo=utc)).astimezone(utc).replace(minute=0, second=0, microsecond=0)
+        except (AssertionError, ValueError):
+            aside[r["id"]] = "unparseable"
+            continue
+        if stored >= at + hour + grace:
+            aside[r["id"]] = "late"
+        else:
+            hours[at].append(r)
+    last = dt.datetime.fromtimestamp(max(r["stored"] for r in rows), utc)
+    want = {f"{at:%Y-%m-%d %H}": (len(own), sum(r["status"] == "error" for r in own), sum(r["total_tokens"] or 0 for r in own),
+                                  round(sum(r["latency_ms"] for r in own) / len(own), 6)) for at, own in hours.items() if at + hour + grace <= last}
+    got = HS.published_hours(spark, out).collect()
+    assert {r["hour_bucket"]: (r["calls"], r["errors"], r["total_tokens"], round(r["avg_latency"], 6)) for r in got} == want
+    assert len(got) == len(want) > 0
+    assert {r["id"]: r["reason"] for r in HS.logs_set_aside(spark, out).collect()} == aside and len(set(aside.values())) == 2
