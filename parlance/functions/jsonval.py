@@ -21,10 +21,11 @@ def json_object(text: Column) -> Column:
     byte-order mark, or any other top-level value gives null. The parser
     stops after the first value, so the text is parsed inside ``[...]``: a
     trailing token then breaks the array or adds a second element. Text that
-    closes the array itself breaks ``{"v": ...}``, which must parse as well.
+    closes the array itself breaks ``{"v": ...}``, which must parse as well
+    wherever an object's end is followed by that of an array.
     """
     arr = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    closed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    closed = F.when(text.rlike(r"\}\s*\]"), F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()).otherwise(True)
     single = F.try_variant_get(arr, "$[1]", "variant").isNull() & closed
     first = F.try_variant_get(F.when(single, arr), "$[0]", "variant")
     return F.when(F.coalesce(type_name(first).startswith("OBJECT"), F.lit(False)), first)

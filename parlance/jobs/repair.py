@@ -30,3 +30,8 @@ def store_call_turns(spark: SparkSession, root: str) -> DataFrame:
 
 def repair_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     return ops.repair_ingest_audit(read_table(spark, root, "inference_logs"), read_table(spark, root, "ingest_events"))
+
+
+def recover_archived_replies(spark: SparkSession, root: str) -> DataFrame:
+    found = ops.recover_archived_replies(*(read_table(spark, root, name) for name in ("model_calls", "provider_responses", "chat_messages")))
+    return found.select("request_id", "conversation_id", "content", "created_at", "provider", "model", "token_count", "latency_ms")

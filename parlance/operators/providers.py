@@ -163,8 +163,19 @@ def parse_anthropic_responses(responses: DataFrame) -> DataFrame:
 def normalise_archived_responses(responses: DataFrame) -> DataFrame:
     """One normalised result per archived request: route, ok, text and token
     counts read from the usage (provider usage names are not mapped)."""
+    out = archived_results(responses).withColumn("_usage_obj", J.json_object(F.col("usage")))
+    counts = J.usage_counts(F.col("_usage_obj"))
+    return out.select(
+        "request_id", "route", "ok", "text",
+        *[F.when(F.col("ok"), c) for c in counts],
+    ).toDF("request_id", "route", "ok", "text", *J.TOKEN_KEYS)
+
+
+def archived_results(responses: DataFrame) -> DataFrame:
+    """Per archived request: ``received_at``, ``route``, whether it holds a
+    reply (``ok``), its ``text`` and its ``usage`` as JSON text."""
     rows = _dedup_archive(responses).select(
-        "request_id", route(F.col("provider")).alias("route"), J.json_object(F.col("body")).alias("_obj")
+        "request_id", "received_at", route(F.col("provider")).alias("route"), J.json_object(F.col("body")).alias("_obj")
     )
     r = F.col("route")
     o_ok, o_text, o_usage = _openai_parse(F.col("_obj"))
@@ -172,10 +183,4 @@ def normalise_archived_responses(responses: DataFrame) -> DataFrame:
     ok = F.when(r == "openai", o_ok).when(r == "anthropic", a_ok).otherwise(F.lit(False))
     text = F.when(r == "openai", o_text).when(r == "anthropic", a_text)
     usage = F.when(r == "openai", o_usage).when(r == "anthropic", a_usage)
-    out = rows.select("request_id", "route", ok.alias("ok"), text.alias("text"), usage.alias("_usage"))
-    out = out.withColumn("_usage_obj", J.json_object(F.col("_usage")))
-    counts = J.usage_counts(F.col("_usage_obj"))
-    return out.select(
-        "request_id", "route", "ok", "text",
-        *[F.when(F.col("ok"), c) for c in counts],
-    ).toDF("request_id", "route", "ok", "text", *J.TOKEN_KEYS)
+    return rows.select("request_id", "received_at", "route", ok.alias("ok"), text.alias("text"), usage.alias("usage"))

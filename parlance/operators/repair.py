@@ -15,6 +15,7 @@ from parlance.functions.redaction import redact
 from parlance.operators.inference import reply_turns
 from parlance.operators.ingest import LOG_COLUMNS
 from parlance.operators.parallel import spread
+from parlance.operators.providers import archived_results
 from parlance.operators.service import reply_request_ids
 from parlance.operators.telemetry import build_telemetry, error_telemetry
 from parlance.operators.transcripts import CONTEXT_MESSAGES, latest_summaries
@@ -132,6 +133,21 @@ def store_call_turns(calls: DataFrame, messages: DataFrame) -> DataFrame:
         "provider", "model", "token_count", "latency_ms", "metadata_json")
 
 
+def recover_archived_replies(calls: DataFrame, responses: DataFrame, messages: DataFrame) -> DataFrame:
+    """The assistant turn of every call that is recorded as failed although the
+    archive holds its reply, unless a stored turn already has it. Ids are above
+    the stored ones, in order of arrival."""
+    known = reply_request_ids(messages.filter(F.col("role") == "assistant")).select("request_id").filter(F.col("request_id").isNotNull())
+    failed = calls.filter(~F.col("status").eqNullSafe(F.lit("success"))).select("request_id", "conversation_id", "provider", "model", "latency_ms")
+    found = failed.join(archived_results(responses).filter("ok"), on="request_id").join(known, on="request_id", how="left_anti")
+    ranked = global_rank(found, F.col("received_at"), ["request_id"]).withColumn("_usage", J.json_object(F.col("usage")))
+    return ranked.crossJoin(_above(messages)).select(
+        "request_id", (F.col("_base") + F.col("rank")).alias("id"), "conversation_id", F.lit("assistant").alias("role"),
+        F.col("text").alias("content"), F.date_trunc("second", "received_at").alias("created_at"), "provider", "model",
+        J.usage_counts(F.col("_usage"))[2].alias("token_count"), "latency_ms",
+        F.to_json(F.struct("request_id", F.col("_usage").alias("usage"))).alias("metadata_json"))
+
+
 def repair_ingest_audit(logs: DataFrame, audit: DataFrame) -> DataFrame:
     """What it takes to have exactly one audit row for each stored request id.
 

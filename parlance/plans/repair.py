@@ -64,6 +64,12 @@ def append_call_turns(spark: SparkSession, calls: DataFrame, store: str) -> None
     append(ops.store_call_turns(calls, read_table(spark, store, "chat_messages")), store, "chat_messages")
 
 
+def append_archived_replies(spark: SparkSession, root: str, store: str) -> None:
+    """Append the replies that only the archive under ``root`` still holds."""
+    calls, responses = (read_table(spark, root, name) for name in ("model_calls", "provider_responses"))
+    append(ops.recover_archived_replies(calls, responses, read_table(spark, store, "chat_messages")), store, "chat_messages")
+
+
 def fill_token_counts(spark: SparkSession, root: str, out: str) -> None:
     """``inference_logs`` with missing token counts filled in, under ``out``."""
     parsed = read_table(spark, root, "inference_logs").withColumn("_raw", J.json_object(F.col("raw_payload")))

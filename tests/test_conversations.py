@@ -158,3 +158,15 @@ def test_append_user_messages_layout(spark, sf001):
     contents = {(r["conversation_id"], r["content"]) for r in rows}
     for (cid, content) in contents:
         assert cid in stored or any(g["conversation_id"] == cid and g["kind"] == "create" for g in gate.values())
+
+
+def test_one_conversation_by_id(spark, sf001):
+    from parlance.jobs.conversations import get_conversation
+    from parlance.sources import read_table
+
+    rows = read_table(spark, sf001, "chat_threads").collect()
+    for want in (rows[0], rows[-1]):
+        assert get_conversation(spark, sf001, want["id"]).collect() == [want]
+    assert get_conversation(spark, sf001, "no such id").collect() == []
+    newest = min(rows, key=lambda r: (-r["updated_at"].timestamp(), r["id"]))
+    assert get_conversation(spark, sf001).collect() == [newest]

@@ -136,3 +136,29 @@ def test_audit_repair_leaves_one_row_per_log(spark, odd_dir, tmp_path):
     assert after.select("id").distinct().count() == after.count()
     assert R.repair_ingest_audit(logs, after).count() == 0
     assert spark.read.parquet(run_path(store, removed_name("ingest_events"))).count() == sum(w[2] == "remove" for w in want)
+
+
+def test_replies_are_recovered_from_the_archive_once(spark, sf001, tmp_path):
+    def body(text, **usage):
+        return json.dumps({"choices": [{"message": {"content": text}}]} | ({"usage": usage} if usage else {}))
+
+    calls = _rows(spark, "model_calls", [
+        {"request_id": i, "conversation_id": "c", "provider": "openai", "model": "m", "status": s, "latency_ms": 5}
+        for i, s in [("lost", "error"), ("fine", "success"), ("stored", "error"), ("empty", "timeout"), ("broken", "error"), ("never", "error")]])
+    archive = _rows(spark, "provider_responses", [
+        {"request_id": i, "provider": "OpenAI", "received_at": _at(n), "body": b} for n, (i, b) in enumerate([
+            ("empty", body(None)), ("lost", body("Hello", total_tokens=7, other=[{"a": 1}])), ("lost", body("Hello", total_tokens=7, other=[{"a": 1}])),
+            ("fine", body("x")), ("stored", body("x")), ("broken", "{")])])
+    messages = _rows(spark, "chat_messages", [
+        {"id": 9, "role": "assistant", "metadata_json": '{"request_id":"stored"}'}, {"id": 4, "role": "user", "metadata_json": '{"request_id":"lost"}'}])
+    got = R.recover_archived_replies(calls, archive, messages).orderBy("id").collect()
+    assert [(r["request_id"], r["id"], r["content"], r["token_count"], r["role"]) for r in got] == [
+        ("empty", 10, "", None, "assistant"), ("lost", 11, "Hello", 7, "assistant")]
+    assert [json.loads(r["metadata_json"])["usage"] for r in got] == [{}, {"total_tokens": 7, "other": [{"a": 1}]}]
+
+    store = _store(spark, sf001, tmp_path, "chat_messages")
+    before = read_table(spark, store, "chat_messages").count()
+    for _ in range(2):
+        plan.append_archived_replies(spark, sf001, store)
+        assert read_table(spark, store, "chat_messages").count() - before == R.recover_archived_replies(
+            *(read_table(spark, sf001, t) for t in ("model_calls", "provider_responses", "chat_messages"))).count() > 0

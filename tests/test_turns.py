@@ -167,3 +167,24 @@ def test_mock_model_repeats_on_request():
     assert ask("what did i just say") == ask("", "what did i just say") == "I don't see an earlier user message to repeat."
     assert ask("") == ("I am a lightweight local mock model. You said: . I am keeping the last turns in context: none yet. "
                        "Ask a follow-up and I will continue the thread.")
+
+
+def test_bulk_calls_keep_going_after_failures(spark):
+    from parlance.operators.inference import batch_infer
+
+    ship_by_value(sys.modules[__name__])
+
+    def unreachable():
+        raise ConnectionError("no such provider")
+
+    rows = [(1, "c", "OpenAI", "m", "openai", ["hello"]), (2, "c", "OpenAI", "m", "openai", ["hello", "please fail"]),
+            (3, "d", "mock", "m", "mock", ["hello"])]
+    contexts = spark.createDataFrame(
+        [(*r[:5], [("system", "s"), *(("user", t) for t in r[5])]) for r in rows],
+        "id long, conversation_id string, provider string, model string, route string, context array<struct<role:string,content:string>>")
+    got = {(r["conversation_id"], r["input_text"]): r for r in batch_infer(contexts, {"openai": make_model, "mock": unreachable}).collect()}
+    fine, failed, unmade = got["c", "hello"], got["c", "please fail"], got["d", "hello"]
+    assert (fine["status"], fine["output_text"], json.loads(fine["usage"]), fine["error_type"]) == ("success", "re:hello|saw:-", {"total_tokens": 2}, None)
+    assert (failed["status"], failed["output_text"], failed["error_message"], failed["error_type"]) == ("error", "", "model failed", "RuntimeError")
+    assert (unmade["status"], unmade["error_type"], unmade["provider"]) == ("error", "ConnectionError", "mock")
+    assert all(r["finished_at"] >= r["started_at"] and r["latency_ms"] >= 0 for r in got.values()) and len({r["request_id"] for r in got.values()}) == 3
