@@ -180,12 +180,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
 
 def _one_of_each(docs: DataFrame) -> DataFrame:
-    marked = with_fingerprint(docs, SHINGLE_WORDS, "_print")
-    groups = components(marked.select("doc_id", F.col("_print").alias("fingerprint")))
-    chosen = groups.groupBy("root").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")).alias("best"))
-    chosen = chosen.select(F.col("best.doc_id").alias("_id"), F.col("best.fingerprint").alias("_chosen"))
-    return (
-        marked.join(chosen, marked["doc_id"].eqNullSafe(chosen["_id"]) & (marked["_print"] == chosen["_chosen"]), "left_semi")
-        .dropDuplicates(["doc_id", "_print"]).drop("_print")
-    )
+    # Written once, so that a row's number means the same row in both places.
+    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = components(with_fingerprint(rows.select("_row", "doc_id", "text"), SHINGLE_WORDS).drop("text"))
+    chosen = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("best"))
+    return rows.join(chosen.select("best._row"), "_row", "left_semi").drop("_row")
