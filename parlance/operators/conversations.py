@@ -301,6 +301,36 @@ def _events_on_store(threads: DataFrame, events: DataFrame, max_rows: int):
     return base, folded, hot, stored_turns(folded, base)
 
 
+def continue_snapshot(state: DataFrame, events: DataFrame, n: int = CONTEXT_MESSAGES,
+                      max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """The snapshot after ``events``, from the snapshot before them.
+
+    Besides the thread columns a row of ``state`` carries what later events may
+    depend on: ``last_seq``, the last event applied, and ``turns``, the last
+    ``n`` stored turns, oldest first. Events up to ``last_seq`` are already in
+    the state and change nothing, so the same events may be given again.
+    """
+    applied = state.select(F.col("id").alias(KEY), "last_seq")
+    fresh = events.join(applied, on=KEY, how="left").filter(F.col("last_seq").isNull() | (F.col(ORDER) > F.col("last_seq"))).drop("last_seq")
+    messages = state.select(F.col("id").alias(KEY), F.posexplode("turns").alias("id", "_turn")).select("id", KEY, "_turn.*")
+    base, folded, hot, turns = _events_on_store(state, fresh, max_rows)
+    before = prior_turns(state, messages, folded, n)
+    threads = _fold_into(base, folded, turns, n, max_rows, prior_turns=before, hot=hot)
+    newest = Window.partitionBy(KEY).orderBy(F.col(ORDER).desc())
+    tails = (
+        before.unionByName(turns.select(ORDER, KEY, "role", "content"))
+        .withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= n)
+        .groupBy(KEY).agg(F.array_sort(F.collect_list(F.struct(ORDER, "role", "content"))).alias("_turns"))
+        .select(F.col(KEY).alias("id"), F.transform("_turns", lambda t: F.struct(t["role"].alias("role"), t["content"].alias("content"))).alias("turns"))
+    )
+    last = folded.groupBy(F.col(KEY).alias("id")).agg(F.max(ORDER).alias("_last"))
+    return (
+        threads.join(tails, on="id", how="left").join(last, on="id", how="left").join(state.select("id", "last_seq"), on="id", how="left")
+        .select(*THREAD_COLUMNS, F.coalesce("_last", "last_seq").alias("last_seq"),
+                F.coalesce("turns", F.array().cast("array<struct<role:string,content:string>>")).alias("turns"))
+    )
+
+
 def event_turns(threads: DataFrame, events: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Turns the events store for stored or newly created conversations
     (``id`` = the event's seq)."""
