@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parlance.operators import ingest as ops
+from parlance.session import materialize
 from parlance.sources import read_table
 
 
@@ -51,3 +52,8 @@ def payload_resend_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return ops.audit_reconciliation(read_table(spark, root, "inference_logs"), read_table(spark, root, "ingest_events"))
+
+
+def reingest_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """The calls that rejected lines still tell of (see ``plans.ingest`` to store them)."""
+    return ops.reingest_dead_letters(materialize(_parsed(spark, root)), read_table(spark, root, "inference_logs"))

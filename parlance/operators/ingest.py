@@ -33,6 +33,14 @@ LOG_COLUMNS = ["id", *PAYLOAD_FIELDS, "created_at"]
 ACCEPTED = "accepted"
 
 
+def _v(name: str) -> Column:
+    return F.col(f"_v_{name}")
+
+
+def _t(name: str) -> Column:
+    return F.col(f"_t_{name}")
+
+
 def parse_payloads(raw: DataFrame) -> DataFrame:
     """Every raw line with its typed payload fields, ``valid`` and
     ``reject_reason`` (null when valid). ``request_id`` is the parsed value
@@ -41,41 +49,43 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
     The body is parsed once and each field extracted once, in separate
     projections, so the type checks read columns instead of re-parsing.
     """
+    return _checked(_fields(raw))
+
+
+def _fields(raw: DataFrame) -> DataFrame:
+    """Raw lines with each payload field's JSON value and its type."""
     objs = spread(raw).select("arrival_seq", "arrived_at", "body", J.json_object(F.col("body")).alias("_obj"))
-    fields = objs.select(
+    return objs.select(
         "arrival_seq", "arrived_at", "body", "_obj",
         *[J.field(F.col("_obj"), name).alias(f"_v_{name}") for name in PAYLOAD_FIELDS],
-    ).select("*", *[J.type_name(F.col(f"_v_{name}")).alias(f"_t_{name}") for name in PAYLOAD_FIELDS])
+    ).select("*", *[J.type_name(_v(name)).alias(f"_t_{name}") for name in PAYLOAD_FIELDS])
 
-    def v(name: str) -> Column:
-        return F.col(f"_v_{name}")
-
-    def t(name: str) -> Column:
-        return F.col(f"_t_{name}")
 
+def _checked(fields: DataFrame) -> DataFrame:
+    """The typed values of ``_fields`` and whether they make a valid payload."""
     values: dict[str, Column] = {
-        name: F.when(t(name) == "STRING", F.try_variant_get(v(name), "$", "string"))
+        name: F.when(_t(name) == "STRING", F.try_variant_get(_v(name), "$", "string"))
         for name in REQUIRED_TEXT + OPTIONAL_TEXT
     }
     for name in ["latency_ms", *OPTIONAL_INT]:
-        values[name] = J.lenient_integer(v(name), t(name))
-    values["raw_payload"] = F.when(t("raw_payload").startswith("OBJECT"), F.to_json(v("raw_payload")))
+        values[name] = J.lenient_integer(_v(name), _t(name))
+    values["raw_payload"] = F.when(_t("raw_payload").startswith("OBJECT"), F.to_json(_v("raw_payload")))
     typed = fields.select("*", *[values[name].alias(name) for name in PAYLOAD_FIELDS])
 
     def given(name: str) -> Column:
-        return v(name).isNotNull() & (t(name) != "VOID")
+        return _v(name).isNotNull() & (_t(name) != "VOID")
 
     checks: list[tuple[Column, str]] = [(F.col("_obj").isNull(), "not a single JSON object")]
     for name in REQUIRED_TEXT:
-        checks.append((v(name).isNull(), f"{name} missing"))
-        checks.append((t(name) != "STRING", f"{name} not a string"))
-    checks.append((v("latency_ms").isNull(), "latency_ms missing"))
+        checks.append((_v(name).isNull(), f"{name} missing"))
+        checks.append((_t(name) != "STRING", f"{name} not a string"))
+    checks.append((_v("latency_ms").isNull(), "latency_ms missing"))
     checks.append((F.col("latency_ms").isNull(), "latency_ms not an integer"))
     for name in OPTIONAL_INT:
         checks.append((given(name) & F.col(name).isNull(), f"{name} not an integer"))
     for name in OPTIONAL_TEXT:
-        checks.append((given(name) & (t(name) != "STRING"), f"{name} not a string"))
-    checks.append((v("raw_payload").isNull(), "raw_payload missing"))
+        checks.append((given(name) & (_t(name) != "STRING"), f"{name} not a string"))
+    checks.append((_v("raw_payload").isNull(), "raw_payload missing"))
     checks.append((F.col("raw_payload").isNull(), "raw_payload not an object"))
 
     # The first failing check names the reason; a flat coalesce keeps the
@@ -91,6 +101,52 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
     )
 
 
+# Fields a rejected line may lack that its raw payload repeats under the same names.
+REPEATED_TEXT = ["provider", "model", "status"]
+
+
+def repaired_payloads(raw: DataFrame) -> DataFrame:
+    """``parse_payloads`` with values taken from the raw payload where the
+    line's own are no use.
+
+    Provider, model, status and latency that are missing or of a wrong type
+    come from the raw payload, token counts of a wrong type from its usage (no
+    count when there is none). A line that is valid as it stands is unchanged.
+    """
+    def kept_or(name: str, usable: Column, path: str) -> Column:
+        return F.when(F.coalesce(usable, F.lit(False)), _v(name)).otherwise(F.try_variant_get(_v("raw_payload"), path, "variant"))
+
+    def integer(value: Column) -> Column:
+        return J.lenient_integer(value).isNotNull()
+
+    values = {name: kept_or(name, _t(name) == "STRING", f"$.{name}") for name in REPEATED_TEXT}
+    values["latency_ms"] = kept_or("latency_ms", integer(_v("latency_ms")), "$.latency_ms")
+    for name in OPTIONAL_INT:
+        no_count = _v(name).isNull() | (_t(name) == "VOID")
+        values[name] = kept_or(name, no_count | integer(_v(name)), f"$.usage.{name}")
+    repaired = _fields(raw).withColumns({f"_v_{name}": value for name, value in values.items()})
+    # A count that is no integer there either is left out.
+    repaired = repaired.withColumns({f"_v_{name}": F.when(integer(_v(name)), _v(name)) for name in OPTIONAL_INT})
+    return _checked(repaired.withColumns({f"_t_{name}": J.type_name(_v(name)) for name in values}))
+
+
+def dead_letters(parsed: DataFrame, logs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(repaired lines, lines beyond repair) among the rejected ones.
+
+    A repaired line counts only when no valid line carries its request id and
+    ``logs`` does not hold it; copies of an id are all returned.
+    """
+    repaired = materialize(repaired_payloads(rejected_lines(parsed)))
+    known = stored_ids(parsed.filter("valid")).unionByName(stored_ids(logs))
+    return valid_lines(repaired).join(known, on="request_id", how="left_anti"), rejected_lines(repaired)
+
+
+def reingest_dead_letters(parsed: DataFrame, logs: DataFrame) -> DataFrame:
+    """The calls that repairing rejected lines saves, each from its first line."""
+    return first_valid_arrivals(dead_letters(parsed, logs)[0]).select(
+        "request_id", "arrival_seq", "conversation_id", *REPEATED_TEXT, "latency_ms", *OPTIONAL_INT)
+
+
 def validate_payloads(raw: DataFrame) -> DataFrame:
     """arrival_seq, parsed request_id, valid and reject_reason per line."""
     return parse_payloads(raw).select("arrival_seq", "request_id", "valid", "reject_reason")

@@ -46,6 +46,16 @@ def _store(spark: SparkSession, parsed: DataFrame, rejected: DataFrame, quaranti
     run.finish()
 
 
+def reingest_dead_letters(spark: SparkSession, lines: DataFrame, store: str) -> None:
+    """Repair rejected lines from the raw payload they carry and add the calls
+    that ``store`` lacks, each with its audit row. Lines beyond repair go to
+    the quarantine table, where ingest may have put them already."""
+    parsed = materialize(ops.parse_payloads(lines.select("arrival_seq", "arrived_at", "body")))
+    repaired, hopeless = ops.dead_letters(parsed, read_table(spark, store, "inference_logs"))
+    known = read_table(spark, store, QUARANTINE).select("arrival_seq", "body")
+    _store(spark, repaired, hopeless.join(known, on=["arrival_seq", "body"], how="left_anti"), QUARANTINE, store)
+
+
 def payload_file_outcomes(lines: DataFrame, parsed: DataFrame, logs: DataFrame) -> DataFrame:
     """``file``, ``line_number``, ``request_id`` and ``outcome`` (see
     ``operators.ingest.line_outcomes``) of every line."""
