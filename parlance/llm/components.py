@@ -1,8 +1,8 @@
-"""Connected components of a graph held as a table of links."""
+"""Intermediate results of the training-data jobs, written once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from parlance.session import ensure_checkpoint_dir
 
@@ -11,24 +11,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, without its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def connected(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of ``links`` (a, b); the root is the component's smallest node.
-
-    Each step gives a node the smallest root among its neighbours' and then
-    follows that root's own root, so labels travel twice as far every step.
-    """
-    both = checkpointed(links.select("a", "b").union(links.select("b", "a")).toDF("node", "other").distinct())
-    roots = checkpointed(both.groupBy("node").agg(F.min("other").alias("other"))
-                         .select("node", F.least("node", "other").alias("root")))
-    while True:
-        near = both.join(roots.withColumnRenamed("node", "other"), "other").select("node", "root")
-        lowest = near.union(roots).groupBy("node").agg(F.min("root").alias("root"))
-        jumps = roots.select(F.col("node").alias("root"), F.col("root").alias("further"))
-        moved = checkpointed(
-            lowest.join(jumps, "root").select("node", F.least("root", "further").alias("next"))
-            .join(roots, "node").select("node", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("changed")))
-        roots = moved.select("node", "root")
-        if moved.where("changed").isEmpty():
-            return roots
