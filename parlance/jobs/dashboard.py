@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parlance.operators import dashboard as ops
+from parlance.operators import forecast
 from parlance.sources import read_table
 
 
@@ -74,3 +75,7 @@ def latency_percentiles_by_model_day(spark: SparkSession, root: str) -> DataFram
 
 def session_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
     return ops.session_mismatch_report(_logs(spark, root))
+
+
+def forecast_hourly_calls(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_hourly_calls(_logs(spark, root))
