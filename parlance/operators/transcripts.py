@@ -238,55 +238,42 @@ def conversation_messages(messages: DataFrame, conversation_id: str, max_rows: i
     return positions(one, KEY, ORDER, max_rows).select(*messages.columns, "position")
 
 
-def _next_role(max_rows: int, messages: DataFrame) -> DataFrame:
-    m = messages.select(ORDER, KEY, "role", "created_at")
-    # The next row's role, read as the previous row's role of each row, plus
-    # each conversation's last row, keeps the look-back bounded at one row.
-    w = key_window(KEY, ORDER)
-    prev = own_rows(
-        split_hot_keys(m, KEY, ORDER, 1, max_rows)
-        .withColumn("_prev_id", F.lag(ORDER).over(w))
-    ).filter(F.col("_prev_id").isNotNull()).select(F.col("_prev_id").alias(ORDER), F.col("role").alias("next_role"))
-    return m.join(prev, on=ORDER, how="left")
+def _with_next_role(messages: DataFrame, max_rows: int) -> DataFrame:
+    """``messages`` with ``next_role``, the role of the conversation's next turn.
+
+    Read from the last turn back, the next turn is the one before, which is
+    what blocks of a busy conversation carry over.
+    """
+    blocked = split_hot_keys(messages.withColumn("_back", -F.col(ORDER)), KEY, "_back", 1, max_rows)
+    return own_rows(blocked.withColumn("next_role", F.lag("role").over(key_window(KEY, "_back")))).drop("_back")
+
+
+def _unanswered() -> Column:
+    return (F.col("role") == "user") & (F.col("next_role").isNull() | (F.col("next_role") != "assistant"))
 
 
 def unanswered_user_turns(messages: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """User turns whose next turn is not an assistant turn, or that are last."""
-    nxt = _next_role(max_rows, messages)
-    return (
-        nxt.filter((F.col("role") == "user") & (F.col("next_role").isNull() | (F.col("next_role") != "assistant")))
-        .select(ORDER, KEY, "created_at", "next_role")
-    )
+    turns = _with_next_role(messages.select(ORDER, KEY, "role", "created_at"), max_rows)
+    return turns.filter(_unanswered()).select(ORDER, KEY, "created_at", "next_role")
 
 
 def conversation_activity_stats(messages: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Per conversation: turn counts, unanswered user turns, time span,
     tokens and mean reply latency."""
-    unanswered = (
-        unanswered_user_turns(messages, max_rows).groupBy(KEY).agg(F.count(F.lit(1)).alias("unanswered_user_turns"))
-    )
+    turns = _with_next_role(messages.select(ORDER, KEY, "role", "created_at", "token_count", "latency_ms"), max_rows)
     is_user = F.col("role") == "user"
     is_reply = F.col("role") == "assistant"
-    stats = messages.groupBy(KEY).agg(
+    return turns.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(is_user, 1)).alias("user_turns"),
         F.count(F.when(is_reply, 1)).alias("assistant_turns"),
+        F.count(F.when(_unanswered(), 1)).alias("unanswered_user_turns"),
         F.min("created_at").alias("first_at"),
         F.max("created_at").alias("last_at"),
         F.sum(F.coalesce(F.col("token_count"), F.lit(0))).cast("long").alias("total_tokens"),
         F.avg(F.when(is_reply, F.col("latency_ms"))).alias("mean_latency_ms"),
     )
-    return stats.join(unanswered, on=KEY, how="left").select(
-        KEY,
-        "messages",
-        "user_turns",
-        "assistant_turns",
-        F.coalesce(F.col("unanswered_user_turns"), F.lit(0)).cast("long").alias("unanswered_user_turns"),
-        "first_at",
-        "last_at",
-        "total_tokens",
-        "mean_latency_ms",
-    )
 
 
 def chunk_messages(messages: DataFrame, size: int = 32) -> DataFrame:
